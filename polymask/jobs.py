@@ -24,6 +24,7 @@ from polymask.plans import quality, reports, spatial_reports
 from polymask.plans.clean import CleanConfig, candidate_reason, clean_by_mask, destination_of, measure_current, stage_alerts
 from polymask.plans.mask import prepare_mask
 from polymask.session import checkpoint_dir, ensure, fresh_dir
+from polymask.sources import shapefile
 from polymask.sources.tables import check_unique_key, scan_features, write_table
 
 CFG = CleanConfig()
@@ -522,3 +523,38 @@ def duplicate_alert_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of alerts covering exactly the same ground."""
     _setup(spark)
     return spatial_reports.duplicate_shapes(_alerts(spark, data_dir))
+
+
+# ---------------------------------------------------------------------------- shapefile deliveries
+
+def _ingest(spark: SparkSession, archives: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Writes the features of readable archives and the quarantine list; returns both."""
+    base = fresh_dir(spark, "ingest")
+    inv = shapefile.archive_inventory(archives)
+    write_table(shapefile.quarantine(inv), base + "/mask_archive_quarantine")
+    write_table(shapefile.read_mask_archives(archives), base + "/mask_features")
+    return spark.read.parquet(base + "/mask_features"), spark.read.parquet(base + "/mask_archive_quarantine")
+
+
+def ingest_mask_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Features of every readable zipped shapefile delivery, written as a mask table."""
+    _setup(spark)
+    feats, _ = _ingest(spark, table(spark, data_dir, "mask_archives"))
+    return feats
+
+
+def mask_archive_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivered archive: problem, encoding and record counts."""
+    return shapefile.archive_inventory(table(spark, data_dir, "mask_archives"))
+
+
+def clean_from_shapefile_mask(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The annual clean with the raw mask loaded from the shapefile deliveries."""
+    _setup(spark)
+    archives = table(spark, data_dir, "mask_archives")
+    if archives.limit(1).count() == 0:
+        raise FileNotFoundError("no mask archive is present")
+    feats, _ = _ingest(spark, archives)
+    raw = feats.select(F.struct("path", "record_no").alias("gid"), "class_name", "geom")
+    r = clean_by_mask(spark, _alerts(spark, data_dir), raw, _targets(spark, data_dir), fresh_dir(spark, "clean"), CFG)
+    return r.routing
