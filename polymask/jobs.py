@@ -25,6 +25,8 @@ from polymask.plans.clean import CleanConfig, candidate_reason, clean_by_mask, d
 from polymask.plans.mask import prepare_mask
 from polymask.session import checkpoint_dir, ensure, fresh_dir
 from polymask.sources import shapefile
+from polymask.streaming import intake
+from polymask.streaming.routing import route_stream, routed_so_far
 from polymask.sources.tables import check_unique_key, scan_features, write_table
 
 CFG = CleanConfig()
@@ -558,3 +560,52 @@ def clean_from_shapefile_mask(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = feats.select(F.struct("path", "record_no").alias("gid"), "class_name", "geom")
     r = clean_by_mask(spark, _alerts(spark, data_dir), raw, _targets(spark, data_dir), fresh_dir(spark, "clean"), CFG)
     return r.routing
+
+
+# ---------------------------------------------------------------------------- streams
+
+def _alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return intake.stream_parquet(spark, data_dir, "alerts.parquet")
+
+
+def stream_late_alert_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts flagged as they arrive when published more than 30 days after their image."""
+    _setup(spark)
+    base = fresh_dir(spark, "stream-late")
+    intake.append_to_parquet(intake.late_alerts(_alert_stream(spark, data_dir)), base + "/late", base + "/_checkpoint")
+    return spark.read.parquet(base + "/late")
+
+
+def stream_alert_intake_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First arrival of each uuid (rows without uuid always pass), deduplicated at intake."""
+    _setup(spark)
+    base = fresh_dir(spark, "stream-dedup")
+    intake.append_to_parquet(intake.first_arrivals(_alert_stream(spark, data_dir)), base + "/passed", base + "/_checkpoint")
+    return spark.read.parquet(base + "/passed")
+
+
+def stream_daily_alert_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running alert counts and stored area per state and image day, updated by late rows."""
+    _setup(spark)
+    base = fresh_dir(spark, "stream-daily")
+    intake.upsert_batches(intake.daily_area(_alert_stream(spark, data_dir)), base + "/totals", base + "/_checkpoint")
+    return intake.latest_rows(spark, base + "/totals", ["uf", "image_day"])
+
+
+def stream_mask_archive_intake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Features of mask deliveries decoded as the archives arrive, each file once."""
+    _setup(spark)
+    base = fresh_dir(spark, "stream-archives")
+    archives = intake.stream_parquet(spark, data_dir, "mask_archives.parquet")
+    intake.archive_batches(archives, base, base + "/_checkpoint")
+    return spark.read.parquet(base + "/features").drop("batch_id")
+
+
+def stream_route_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts routed continuously against the 2023 prepared mask; returns every routed alert."""
+    _setup(spark)
+    base = fresh_dir(spark, "stream-route")
+    write_table(prepare_mask(_mask(spark, data_dir), 2023), base + "/mask")
+    mask = spark.read.parquet(base + "/mask")
+    route_stream(spark, _alert_stream(spark, data_dir), mask, base + "/out", base + "/_checkpoint")
+    return routed_so_far(spark, base + "/out")

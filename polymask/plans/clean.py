@@ -172,8 +172,7 @@ def completed_attempt(spark: SparkSession, year_dir: str) -> str | None:
 
 
 def clean_by_mask(spark: SparkSession, alerts: DataFrame, raw_mask: DataFrame, targets: dict[str, DataFrame],
-                  out_dir: str, cfg: CleanConfig = CleanConfig(), resume: bool = False,
-                  stop_after: str | None = None) -> CleanResult:
+                  out_dir: str, cfg: CleanConfig = CleanConfig(), resume: bool = False) -> CleanResult:
     """Runs the yearly clean and writes its outputs under ``out_dir/year=<year>/``.
 
     Tables written into a fresh ``attempt=<id>`` folder: the prepared ``mask``, ``routed`` (all
@@ -185,8 +184,7 @@ def clean_by_mask(spark: SparkSession, alerts: DataFrame, raw_mask: DataFrame, t
     A year already marked complete raises, unless ``resume`` is set, in which case the
     completed outputs are returned untouched. Folders of attempts that never completed are
     ignored (never read, never reused), so re-running after a stop yields the same tables as one
-    uninterrupted run. ``stop_after`` names a table after which to stop without publishing,
-    which simulates an interrupted run.
+    uninterrupted run.
     """
     ensure(spark)
     checkpoint_dir(spark)
@@ -199,14 +197,9 @@ def clean_by_mask(spark: SparkSession, alerts: DataFrame, raw_mask: DataFrame, t
     attempt = uuidlib.uuid4().hex[:12]
     adir = f"{year_dir}/attempt={attempt}"
 
-    def step(name: str) -> bool:
-        return stop_after == name
-
     check_unique_key(alerts, cfg.key)
     mask = prepare_mask(raw_mask, cfg.year, cfg.mask_geom, cfg.mask_class, cfg.mask_key, cfg.min_part_m2)
     write_table(mask, f"{adir}/mask")
-    if step("mask"):
-        return CleanResult(spark, year_dir, adir)
     mask = spark.read.parquet(f"{adir}/mask")
 
     staged = stage_alerts(alerts, cfg)
@@ -215,23 +208,17 @@ def clean_by_mask(spark: SparkSession, alerts: DataFrame, raw_mask: DataFrame, t
     measured = spark.read.parquet(f"{adir}/measured")
     routed = route(staged, measured, cfg)
     write_table(routed, f"{adir}/routed", partition_by=["destination"])
-    if step("routed"):
-        return CleanResult(spark, year_dir, adir)
     routed = spark.read.parquet(f"{adir}/routed")
     cols = staged.columns
 
     write_table(routed.select(cfg.key, "reason", "destination"), f"{adir}/routing")
     write_table(routed.filter(F.col("destination") == "removed").select(*cols, "reason"), f"{adir}/removed")
-    if step("removed"):
-        return CleanResult(spark, year_dir, adir)
     write_table(routed.filter(F.col("destination") == "masked").select(*cols), f"{adir}/masked")
     kept = routed.filter(F.col("destination") == "kept").select(*cols, "reason")
     write_table(kept, f"{adir}/kept")
     kept = spark.read.parquet(f"{adir}/kept")
     for name, target in targets.items():
         write_table(not_in_survivors(target, kept, cfg.uuid_col), f"{adir}/targets/{name}")
-        if step(f"targets/{name}"):
-            return CleanResult(spark, year_dir, adir)
 
     marker = spark.createDataFrame([(attempt, dt.datetime.now(dt.timezone.utc).isoformat())], "attempt string, finished string")
     marker.coalesce(1).write.mode("errorifexists").json(f"{year_dir}/_COMPLETE")

@@ -12,6 +12,7 @@ import datetime as dt
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from polymask.operators.filters import expired_flag
 from polymask.operators.keys import not_in_survivors
@@ -204,7 +205,7 @@ def heavy_hitters(df: DataFrame, col: str, share: float = 0.01) -> DataFrame:
 ISSUES = ("null_geocode", "unknown_geocode", "null_county", "case_or_blanks", "mismatch")
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _fold(s: pd.Series) -> pd.Series:
     import unicodedata
 
