@@ -81,12 +81,13 @@ def _replicate(df: DataFrame, prefix: str, base: float, other_levels: list[int])
 
 
 def bbox_join(left: DataFrame, right: DataFrame, left_prefix: str = "l_", right_prefix: str = "r_",
-              cell_size: float | None = None) -> DataFrame:
+              cell_size: float | None = None, partitions: int | None = None) -> DataFrame:
     """All (left, right) row pairs whose boxes overlap as closed intervals on both axes.
 
     Both sides must carry box columns ``{prefix}xmin .. {prefix}ymax`` (see :func:`with_bbox`)
     and otherwise disjoint column names. Each overlapping pair is returned once, with all
-    columns of both sides.
+    columns of both sides. ``partitions`` (default ``spark.sql.shuffle.partitions``) sets how
+    many tasks the pairs are spread over.
     """
     base = cell_size or estimate_cell_size((left, left_prefix), (right, right_prefix))
     lp, rp = left_prefix, right_prefix
@@ -95,18 +96,35 @@ def bbox_join(left: DataFrame, right: DataFrame, left_prefix: str = "l_", right_
     # Distinct levels per side: a handful of small integers.
     l_levels = sorted(r[0] for r in left.select(lp + "lvl").distinct().collect())
     r_levels = sorted(r[0] for r in right.select(rp + "lvl").distinct().collect())
+    # Geometry predicates on the pairs cost far more CPU than their bytes suggest, so both sides
+    # are hash-partitioned on the cell key into a fixed number of partitions (which adaptive
+    # execution does not coalesce); the join then needs no further exchange and its pairs spread
+    # over that many tasks whatever the input file layout.
+    n = partitions or int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     lc = _replicate(left, lp, base, r_levels)
     rc = _replicate(right, rp, base, l_levels)
-    lvl = F.greatest(lc[lp + "lvl"], rc[rp + "lvl"])
-    size = _cell_size(lvl, base)
-    cond = ((lc[lp + "clvl"] == rc[rp + "clvl"]) & (lc[lp + "cx"] == rc[rp + "cx"]) & (lc[lp + "cy"] == rc[rp + "cy"])
-            & (lc[lp + "clvl"] == lvl)
-            & (lc[lp + "xmin"] <= rc[rp + "xmax"]) & (rc[rp + "xmin"] <= lc[lp + "xmax"])
-            & (lc[lp + "ymin"] <= rc[rp + "ymax"]) & (rc[rp + "ymin"] <= lc[lp + "ymax"])
-            & (_cell(F.greatest(lc[lp + "xmin"], rc[rp + "xmin"]), size) == lc[lp + "cx"])
-            & (_cell(F.greatest(lc[lp + "ymin"], rc[rp + "ymin"]), size) == lc[lp + "cy"]))
-    helper = [lp + n for n in ("lvl", "clvl", "cx", "cy")] + [rp + n for n in ("lvl", "clvl", "cx", "cy")]
-    return lc.join(rc, cond, "inner").drop(*helper)
+    lc = lc.repartition(n, lp + "clvl", lp + "cx", lp + "cy")
+    rc = rc.repartition(n, rp + "clvl", rp + "cx", rp + "cy")
+
+    def pairs(lsub: DataFrame, rsub: DataFrame) -> DataFrame:
+        lvl = F.greatest(lsub[lp + "lvl"], rsub[rp + "lvl"])
+        size = _cell_size(lvl, base)
+        cond = ((lsub[lp + "clvl"] == rsub[rp + "clvl"]) & (lsub[lp + "cx"] == rsub[rp + "cx"])
+                & (lsub[lp + "cy"] == rsub[rp + "cy"])
+                & (lsub[lp + "xmin"] <= rsub[rp + "xmax"]) & (rsub[rp + "xmin"] <= lsub[lp + "xmax"])
+                & (lsub[lp + "ymin"] <= rsub[rp + "ymax"]) & (rsub[rp + "ymin"] <= lsub[lp + "ymax"])
+                & (_cell(F.greatest(lsub[lp + "xmin"], rsub[rp + "xmin"]), size) == lsub[lp + "cx"])
+                & (_cell(F.greatest(lsub[lp + "ymin"], rsub[rp + "ymin"]), size) == lsub[lp + "cy"]))
+        return lsub.join(rsub, cond, "inner")
+
+    # A pair is compared at the coarser of its two levels. Copies of a finer box at a coarser
+    # level exist only to meet boxes that live there, so two copies never meet each other:
+    # (left at its own level x any right row) + (left copy x right at its own level).
+    l_own = F.col(lp + "clvl") == F.col(lp + "lvl")
+    r_own = F.col(rp + "clvl") == F.col(rp + "lvl")
+    out = pairs(lc.filter(l_own), rc).unionByName(pairs(lc.filter(~l_own), rc.filter(r_own)))
+    helper = [lp + c for c in ("lvl", "clvl", "cx", "cy")] + [rp + c for c in ("lvl", "clvl", "cx", "cy")]
+    return out.drop(*helper)
 
 
 def spatial_join(left: DataFrame, right: DataFrame, left_geom: str, right_geom: str,
