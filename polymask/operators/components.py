@@ -7,25 +7,69 @@ geometrically. Labels only ever decrease and always name a vertex of the same co
 fixpoint labels every vertex with the smallest id of its component. Each round's labels are
 checkpointed to the session's checkpoint folder to cut lineage.
 
-Ids may be of any orderable type, structs included.
+Ids may be of any orderable type, structs included. With ``group_col`` (say, the grid cell
+where two shapes meet), a local pass first runs union-find inside each group of edges (bounded
+by the density of one cell) and replaces the edges by stars around each group's smallest id;
+components lying inside one cell are then settled before the first round. Local passes need
+integer ids.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from polymask.session import checkpoint_dir
 
 
+def _local_stars(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Union-find over one group's edges: each vertex with the smallest id of its local tree."""
+    ids, inv = np.unique(np.concatenate([pdf["u"].to_numpy(), pdf["v"].to_numpy()]), return_inverse=True)
+    parent = np.arange(len(ids))
+
+    def find(x: int) -> int:
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+    n = len(pdf)
+    for a, b in zip(inv[:n], inv[n:]):
+        ra, rb = find(a), find(b)
+        if ra != rb:
+            parent[max(ra, rb)] = min(ra, rb)
+    roots = np.array([find(i) for i in range(len(ids))])
+    # ids are sorted, so a root (the smallest index of its tree) is also its smallest id
+    return pd.DataFrame({"u": ids, "v": ids[roots]})
+
+
+def local_stars(edges: DataFrame, group_col: str) -> DataFrame:
+    """Edges (u, v) replaced by (vertex, smallest id of its tree) per group: same components."""
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        return _local_stars(pdf)
+    stars = edges.groupBy(group_col).applyInPandas(run, "u long, v long")
+    return stars.filter(F.col("u") != F.col("v"))
+
+
 def connected_components(vertices: DataFrame, edges: DataFrame, id_col: str = "id",
-                         src: str = "src", dst: str = "dst", max_rounds: int = 100) -> DataFrame:
+                         src: str = "src", dst: str = "dst", max_rounds: int = 100,
+                         group_col: str | None = None) -> DataFrame:
     """Returns ``(id, component)`` for every vertex, ``component`` being the smallest id among
     the vertices connected to it (itself included) through ``edges`` in either direction."""
     checkpoint_dir(vertices.sparkSession)
+    if group_col:
+        edges = local_stars(edges.select(F.col(group_col), F.col(src).alias("u"), F.col(dst).alias("v")), group_col)
+        src, dst = "u", "v"
     e = edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).filter(F.col("u") != F.col("v"))
     e = e.union(e.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct().checkpoint()
-    labels = vertices.select(F.col(id_col).alias("id")).distinct().withColumn("label", F.col("id")).checkpoint()
+    labels = vertices.select(F.col(id_col).alias("id")).distinct().withColumn("label", F.col("id"))
+    if group_col:
+        # start from the local trees' smallest ids: components inside one group are settled
+        first = e.groupBy("u").agg(F.min("v").alias("_m"))
+        labels = (labels.join(first, labels["id"] == first["u"], "left")
+                        .select("id", F.least(F.col("label"), F.coalesce(F.col("_m"), F.col("label"))).alias("label")))
+    labels = labels.checkpoint()
     for _ in range(max_rounds):
         from_neighbours = e.join(labels.withColumnRenamed("id", "u"), "u").select(F.col("v").alias("id"), "label")
         own = labels.select("id", "label", F.col("label").alias("old"))

@@ -22,9 +22,12 @@ BOX = ("xmin", "ymin", "xmax", "ymax")
 
 def with_bbox(df: DataFrame, geom_col: str, prefix: str = "") -> DataFrame:
     """Adds ``{prefix}xmin .. {prefix}ymax`` from the shape's stored points; rows with a NULL or
-    empty shape are dropped, since they overlap nothing."""
-    b = G.bbox(geom_col)
-    out = df.withColumn("_bb", b).filter(F.col("_bb").isNotNull())
+    empty shape are dropped, since they overlap nothing.
+
+    The box is produced by a generator over a one-element array, so the optimizer cannot copy
+    the decoding call into the pushed-down NULL checks: each shape is decoded once here.
+    """
+    out = df.select("*", F.explode(F.array(G.bbox(geom_col))).alias("_bb")).filter(F.col("_bb").isNotNull())
     for i, n in enumerate(BOX):
         out = out.withColumn(prefix + n, F.col("_bb")[i])
     return out.drop("_bb")
@@ -81,13 +84,17 @@ def _replicate(df: DataFrame, prefix: str, base: float, other_levels: list[int])
 
 
 def bbox_join(left: DataFrame, right: DataFrame, left_prefix: str = "l_", right_prefix: str = "r_",
-              cell_size: float | None = None, partitions: int | None = None) -> DataFrame:
-    """All (left, right) row pairs whose boxes overlap as closed intervals on both axes.
+              cell_size: float | None = None, partitions: int | None = None,
+              predicate: Column | None = None) -> DataFrame:
+    """All (left, right) row pairs whose boxes overlap as closed intervals on both axes, and
+    that satisfy ``predicate`` when given.
 
     Both sides must carry box columns ``{prefix}xmin .. {prefix}ymax`` (see :func:`with_bbox`)
     and otherwise disjoint column names. Each overlapping pair is returned once, with all
-    columns of both sides. ``partitions`` (default ``spark.sql.shuffle.partitions``) sets how
-    many tasks the pairs are spread over.
+    columns of both sides. ``predicate`` (an exact geometry test, say) is evaluated inside the
+    join, after the cheap box and cell tests, so it runs once per distinct overlapping pair.
+    ``partitions`` (default ``spark.sql.shuffle.partitions``) sets how many tasks the pairs are
+    spread over.
     """
     base = cell_size or estimate_cell_size((left, left_prefix), (right, right_prefix))
     lp, rp = left_prefix, right_prefix
@@ -96,35 +103,39 @@ def bbox_join(left: DataFrame, right: DataFrame, left_prefix: str = "l_", right_
     # Distinct levels per side: a handful of small integers.
     l_levels = sorted(r[0] for r in left.select(lp + "lvl").distinct().collect())
     r_levels = sorted(r[0] for r in right.select(rp + "lvl").distinct().collect())
-    # Geometry predicates on the pairs cost far more CPU than their bytes suggest, so both sides
-    # are hash-partitioned on the cell key into a fixed number of partitions (which adaptive
-    # execution does not coalesce); the join then needs no further exchange and its pairs spread
-    # over that many tasks whatever the input file layout.
-    n = partitions or int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     lc = _replicate(left, lp, base, r_levels)
     rc = _replicate(right, rp, base, l_levels)
-    lc = lc.repartition(n, lp + "clvl", lp + "cx", lp + "cy")
-    rc = rc.repartition(n, rp + "clvl", rp + "cx", rp + "cy")
-
-    def pairs(lsub: DataFrame, rsub: DataFrame) -> DataFrame:
-        lvl = F.greatest(lsub[lp + "lvl"], rsub[rp + "lvl"])
-        size = _cell_size(lvl, base)
-        cond = ((lsub[lp + "clvl"] == rsub[rp + "clvl"]) & (lsub[lp + "cx"] == rsub[rp + "cx"])
-                & (lsub[lp + "cy"] == rsub[rp + "cy"])
-                & (lsub[lp + "xmin"] <= rsub[rp + "xmax"]) & (rsub[rp + "xmin"] <= lsub[lp + "xmax"])
-                & (lsub[lp + "ymin"] <= rsub[rp + "ymax"]) & (rsub[rp + "ymin"] <= lsub[lp + "ymax"])
-                & (_cell(F.greatest(lsub[lp + "xmin"], rsub[rp + "xmin"]), size) == lsub[lp + "cx"])
-                & (_cell(F.greatest(lsub[lp + "ymin"], rsub[rp + "ymin"]), size) == lsub[lp + "cy"]))
-        return lsub.join(rsub, cond, "inner")
-
     # A pair is compared at the coarser of its two levels. Copies of a finer box at a coarser
-    # level exist only to meet boxes that live there, so two copies never meet each other:
-    # (left at its own level x any right row) + (left copy x right at its own level).
+    # level exist only to meet boxes living there, so two copies must never meet: a role key
+    # lets a left box at its own level (role 0) meet every right row, and a left copy (role 1)
+    # meet right boxes at their own level only (right own-level rows carry both roles).
     l_own = F.col(lp + "clvl") == F.col(lp + "lvl")
     r_own = F.col(rp + "clvl") == F.col(rp + "lvl")
-    out = pairs(lc.filter(l_own), rc).unionByName(pairs(lc.filter(~l_own), rc.filter(r_own)))
-    helper = [lp + c for c in ("lvl", "clvl", "cx", "cy")] + [rp + c for c in ("lvl", "clvl", "cx", "cy")]
-    return out.drop(*helper)
+    lc = lc.withColumn(lp + "role", F.when(l_own, F.lit(0)).otherwise(F.lit(1)))
+    rc = rc.withColumn(rp + "role", F.explode(F.when(r_own, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))))
+    # Geometry predicates on the pairs cost far more CPU than their bytes suggest, so both sides
+    # are hash-partitioned on the join key into a fixed number of partitions (which adaptive
+    # execution does not coalesce): the join needs no further exchange and its pairs spread
+    # over that many tasks whatever the input file layout.
+    n = partitions or int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lkey = [lp + c for c in ("clvl", "cx", "cy", "role")]
+    rkey = [rp + c for c in ("clvl", "cx", "cy", "role")]
+    lc = lc.repartition(n, *lkey)
+    rc = rc.repartition(n, *rkey)
+    lvl = F.greatest(lc[lp + "lvl"], rc[rp + "lvl"])
+    size = _cell_size(lvl, base)
+    cond = None
+    for a, b in zip(lkey, rkey):
+        cond = (lc[a] == rc[b]) if cond is None else cond & (lc[a] == rc[b])
+    cond = (cond
+            & (lc[lp + "xmin"] <= rc[rp + "xmax"]) & (rc[rp + "xmin"] <= lc[lp + "xmax"])
+            & (lc[lp + "ymin"] <= rc[rp + "ymax"]) & (rc[rp + "ymin"] <= lc[lp + "ymax"])
+            & (_cell(F.greatest(lc[lp + "xmin"], rc[rp + "xmin"]), size) == lc[lp + "cx"])
+            & (_cell(F.greatest(lc[lp + "ymin"], rc[rp + "ymin"]), size) == lc[lp + "cy"]))
+    if predicate is not None:
+        cond = cond & predicate
+    helper = [lp + c for c in ("lvl", "clvl", "cx", "cy", "role")] + [rp + c for c in ("lvl", "clvl", "cx", "cy", "role")]
+    return lc.join(rc, cond, "inner").drop(*helper)
 
 
 def spatial_join(left: DataFrame, right: DataFrame, left_geom: str, right_geom: str,
@@ -132,8 +143,7 @@ def spatial_join(left: DataFrame, right: DataFrame, left_geom: str, right_geom:
     """Inner join of rows whose shapes share at least one point (touching included)."""
     lb = with_bbox(left, left_geom, left_prefix)
     rb = with_bbox(right, right_geom, right_prefix)
-    pairs = bbox_join(lb, rb, left_prefix, right_prefix, cell_size)
-    return pairs.filter(G.intersects(left_geom, right_geom))
+    return bbox_join(lb, rb, left_prefix, right_prefix, cell_size, predicate=G.intersects(left_geom, right_geom))
 
 
 def shrunk_hits(alerts: DataFrame, mask: DataFrame, key: str, geom_col: str, mask_geom: str,

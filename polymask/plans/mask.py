@@ -40,7 +40,8 @@ def prepare_mask(raw: DataFrame, year: int, geom_col: str = "geom", class_col: s
     pieces are checkpointed once, since the dissolve reads them several times.
     """
     pieces = mask_pieces(raw, year, geom_col, class_col, key, min_part_m2)
-    pieces = pieces.withColumn("_pid", F.struct(key, "part_no", "sub_no")).select("_pid", class_col, geom_col).checkpoint()
+    # ids are fixed by the checkpoint, so a recomputed task cannot renumber pieces
+    pieces = pieces.withColumn("_pid", F.monotonically_increasing_id()).select("_pid", class_col, geom_col).checkpoint()
     merged = dissolve_parts(pieces, class_col, geom_col, "_pid", cell_size)
     repaired = merged.withColumn(geom_col, G.make_valid(geom_col))
     single = explode_parts(repaired.select(class_col, geom_col), geom_col)

@@ -31,9 +31,9 @@ def touching_pairs(alerts: DataFrame, mask: DataFrame, key: str, geom_col: str,
     and any other alert columns passed in ``alerts``."""
     a = with_bbox(alerts.withColumnRenamed(geom_col, "_ag"), "_ag", "a_")
     m = with_bbox(mask.select(F.col(mask_geom).alias("_mg"), *mask_cols), "_mg", "m_")
-    pairs = bbox_join(a, m, "a_", "m_", cell_size)
+    pairs = bbox_join(a, m, "a_", "m_", cell_size, predicate=G.intersects("_ag", "_mg"))
     box = [p + n for p in ("a_", "m_") for n in ("xmin", "ymin", "xmax", "ymax")]
-    return pairs.filter(G.intersects("_ag", "_mg")).drop(*box)
+    return pairs.drop(*box)
 
 
 def measure_alerts(alerts: DataFrame, mask: DataFrame, key: str, geom_col: str, eps: float = 1e-9,

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from polymask.functions import geometry as G
-from polymask.operators.aggregates import dissolve_parts, explode_parts
+from polymask.operators.aggregates import dissolve_parts, explode_parts, meeting_cell
 from polymask.operators.components import connected_components
 from polymask.operators.spatial_join import bbox_join, with_bbox
 from polymask.plans.mask import mask_pieces
@@ -27,7 +27,7 @@ def repaired_pairs(alerts: DataFrame, mask: DataFrame, mask_key: str = "gid") ->
     """(object_id, _ag, gid, _mg) whose repaired shapes share at least one point."""
     a = with_bbox(alerts.select("object_id", G.make_valid("ogr_geometry").alias("_ag")), "_ag", "a_")
     m = with_bbox(mask.select(mask_key, G.make_valid("geom").alias("_mg")), "_mg", "m_")
-    return bbox_join(a, m, "a_", "m_").filter(G.intersects("_ag", "_mg")).select("object_id", "_ag", mask_key, "_mg")
+    return bbox_join(a, m, "a_", "m_", predicate=G.intersects("_ag", "_mg")).select("object_id", "_ag", mask_key, "_mg")
 
 
 def covered_pairs(alerts: DataFrame, mask: DataFrame) -> DataFrame:
@@ -54,13 +54,13 @@ def overlapping_alert_pairs(alerts: DataFrame) -> DataFrame:
                     *[F.col(c).alias("a_" + c) for c in ("xmin", "ymin", "xmax", "ymax")])
     right = a.select(F.col("object_id").alias("object_id_b"), F.col("g").alias("gb"),
                      *[F.col(c).alias("b_" + c) for c in ("xmin", "ymin", "xmax", "ymax")])
-    pairs = bbox_join(left, right, "a_", "b_").filter(F.col("object_id_a") < F.col("object_id_b"))
-    pairs = pairs.filter(G.intersects("ga", "gb"))
+    pairs = bbox_join(left, right, "a_", "b_",
+                      predicate=(F.col("object_id_a") < F.col("object_id_b")) & G.intersects("ga", "gb"))
     out = pairs.select("object_id_a", "object_id_b", G.overlap_area("ga", "gb").alias("overlap_m2"))
     return out.filter(F.col("overlap_m2") > 0)
 
 
-def alert_clusters(alerts: DataFrame) -> DataFrame:
+def alert_clusters(alerts: DataFrame, local_cell: float = 0.25) -> DataFrame:
     """Connected groups of alerts whose repaired shapes touch or overlap, transitively:
     (object_id, cluster_id = smallest object_id, cluster_size)."""
     a = alerts.select("object_id", G.make_valid("ogr_geometry").alias("g"))
@@ -69,27 +69,30 @@ def alert_clusters(alerts: DataFrame) -> DataFrame:
                     *[F.col(c).alias("a_" + c) for c in ("xmin", "ymin", "xmax", "ymax")])
     right = a.select(F.col("object_id").alias("ib"), F.col("g").alias("gb"),
                      *[F.col(c).alias("b_" + c) for c in ("xmin", "ymin", "xmax", "ymax")])
-    edges = (bbox_join(left, right, "a_", "b_").filter(F.col("ia") < F.col("ib"))
-             .filter(G.intersects("ga", "gb")).select(F.col("ia").alias("src"), F.col("ib").alias("dst")))
-    comp = connected_components(a.select(F.col("object_id").alias("id")), edges)
+    edges = (bbox_join(left, right, "a_", "b_", predicate=(F.col("ia") < F.col("ib")) & G.intersects("ga", "gb"))
+             .select(F.col("ia").alias("src"), F.col("ib").alias("dst"), meeting_cell("a_", "b_", local_cell)))
+    comp = connected_components(a.select(F.col("object_id").alias("id")), edges, group_col="cell")
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
     return comp.join(sizes, "component").select(F.col("id").alias("object_id"), F.col("component").alias("cluster_id"),
                                                 "cluster_size")
 
 
-def mask_components(raw: DataFrame, year: int = 2023) -> DataFrame:
+def mask_components(raw: DataFrame, year: int = 2023, local_cell: float = 0.25) -> DataFrame:
     """(gid, component_id): connected groups of same-class mask pieces that the dissolve merges,
     component_id being the smallest gid among the component's pieces."""
-    pieces = mask_pieces(raw, year).withColumn("_pid", F.struct("gid", "part_no", "sub_no")).checkpoint()
+    pieces = mask_pieces(raw, year).withColumn("_pid", F.monotonically_increasing_id()).checkpoint()
     p = with_bbox(pieces.select("_pid", "class_name", "geom"), "geom", "")
     left = p.select(F.col("_pid").alias("ia"), F.col("class_name").alias("ca"), F.col("geom").alias("ga"),
                     *[F.col(c).alias("a_" + c) for c in ("xmin", "ymin", "xmax", "ymax")])
     right = p.select(F.col("_pid").alias("ib"), F.col("class_name").alias("cb"), F.col("geom").alias("gb"),
                      *[F.col(c).alias("b_" + c) for c in ("xmin", "ymin", "xmax", "ymax")])
-    edges = (bbox_join(left, right, "a_", "b_").filter((F.col("ia") < F.col("ib")) & F.col("ca").eqNullSafe(F.col("cb")))
-             .filter(G.intersects("ga", "gb")).select(F.col("ia").alias("src"), F.col("ib").alias("dst")))
-    comp = connected_components(pieces.select(F.col("_pid").alias("id")), edges)
-    return comp.select(F.col("id.gid").alias("gid"), F.col("component.gid").alias("component_id")).distinct()
+    same = (F.col("ia") < F.col("ib")) & F.col("ca").eqNullSafe(F.col("cb"))
+    edges = (bbox_join(left, right, "a_", "b_", predicate=same & G.intersects("ga", "gb"))
+             .select(F.col("ia").alias("src"), F.col("ib").alias("dst"), meeting_cell("a_", "b_", local_cell)))
+    comp = connected_components(pieces.select(F.col("_pid").alias("id")), edges, group_col="cell")
+    tagged = comp.join(pieces.select(F.col("_pid").alias("id"), "gid"), "id")
+    first_gid = tagged.groupBy("component").agg(F.min("gid").alias("component_id"))
+    return tagged.join(first_gid, "component").select("gid", "component_id").distinct()
 
 
 def dissolve_by_class(raw: DataFrame) -> DataFrame:
@@ -100,7 +103,7 @@ def dissolve_by_class(raw: DataFrame) -> DataFrame:
     summed, so no class is ever gathered into one task."""
     feats = raw.groupBy("class_name").agg(F.count(F.lit(1)).alias("num_features"))
     pieces = explode_parts(raw.select("gid", "class_name", G.make_valid("geom").alias("geom")), "geom", "part_no")
-    pieces = pieces.withColumn("_pid", F.struct("gid", "part_no")).checkpoint()
+    pieces = pieces.withColumn("_pid", F.monotonically_increasing_id()).checkpoint()
     merged = dissolve_parts(pieces.select("_pid", "class_name", "geom"), "class_name", "geom", "_pid")
     stats = merged.groupBy("class_name").agg(F.count(F.lit(1)).alias("num_polygons"),
                                              F.sum(G.geodesic_area("geom")).alias("area_m2"))

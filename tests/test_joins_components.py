@@ -76,3 +76,14 @@ def test_components_on_struct_ids(spark):
     e = spark.createDataFrame([((3, 1), (1, 2))], "src struct<g:long,p:long>, dst struct<g:long,p:long>")
     got = {tuple(r["id"]): tuple(r["component"]) for r in connected_components(v, e).collect()}
     assert got == {(3, 1): (1, 2), (1, 2): (1, 2), (2, 0): (2, 0)}
+
+
+def test_local_pass_gives_the_same_components(spark):
+    rng = random.Random(5)
+    ids = list(range(1, 300))
+    edges = [(rng.choice(ids), rng.choice(ids), rng.randrange(4)) for _ in range(200)]
+    edges += [(i, i + 1, i % 7) for i in range(200, 290)]  # a chain crossing groups
+    v = spark.createDataFrame([(i,) for i in ids], "id long")
+    e = spark.createDataFrame(edges, "src long, dst long, cell int")
+    got = {r["id"]: r["component"] for r in connected_components(v, e, group_col="cell").collect()}
+    assert got == union_find(ids, [(a, b) for a, b, _ in edges])
