@@ -95,3 +95,25 @@ def test_dump_and_bbox(spark):
     g = multipolygon([[box(0, 0, 1, 1)], [box(5, 5, 6, 7)]])
     assert len(one(spark, G.dump("g0"), g)) == 2
     assert one(spark, G.bbox("g0"), g) == [0, 0, 6, 7]
+
+
+def test_unreadable_bytes_give_null_not_failure(spark):
+    junk = b"\x01\x03\x00\x00\x00\xff\xff"  # made-up truncated bytes for the test
+    df = spark.createDataFrame([(junk,)], "g binary")
+    row = df.select(G.is_valid("g").alias("v"), G.make_valid("g").alias("m"), G.geodesic_area("g").alias("a"),
+                    G.bbox("g").alias("b"), G.readable("g").alias("r")).first()
+    assert (row["v"], row["m"], row["a"], row["b"], row["r"]) == (None, None, None, None, False)
+
+
+def test_validation_lists_every_problem(spark):
+    from polymask.plans.quality import alert_problems
+
+    # made-up alert rows for the test
+    rows = [(1, "u1", None, None, None), (2, "u1", "A", None, b"\x01\x03\x00"),
+            (3, None, "B", None, polygon([])), (4, "u2", "C", None, polygon([[(0, 0), (1, 0), (2, 0), (0, 0)]]))]
+    df = spark.createDataFrame(rows, "object_id long, uuid string, class_name string, data_img timestamp_ntz, ogr_geometry binary")
+    got = {(r[0], r[1]) for r in alert_problems(df).collect()}
+    assert got == {(1, "null_shape"), (1, "null_date"), (1, "null_class"), (1, "repeated_uuid"),
+                   (2, "unreadable_shape"), (2, "null_date"), (2, "repeated_uuid"),
+                   (3, "empty_shape"), (3, "null_date"), (3, "null_uuid"),
+                   (4, "zero_area"), (4, "invalid_shape"), (4, "null_date")}
