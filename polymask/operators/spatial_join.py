@@ -34,8 +34,8 @@ def with_bbox(df: DataFrame, geom_col: str, prefix: str = "") -> DataFrame:
 
 
 def estimate_cell_size(*sides: tuple[DataFrame, str]) -> float:
-    """Base cell size: twice the median box extent over the given sides (a small, bounded
-    quantile computation); at least 1e-6 degrees."""
+    """Base cell size: twice the largest of the sides' median box extents (approximate
+    quantiles, a single bounded aggregation per side); at least 1e-6 degrees."""
     ext = []
     for df, prefix in sides:
         e = df.select(F.greatest(F.col(prefix + "xmax") - F.col(prefix + "xmin"),
@@ -89,6 +89,9 @@ def bbox_join(left: DataFrame, right: DataFrame, left_prefix: str = "l_", right_
     """All (left, right) row pairs whose boxes overlap as closed intervals on both axes, and
     that satisfy ``predicate`` when given.
 
+    Without ``cell_size`` the base cell is estimated from the right side, which should be the
+    smaller (build) side, typically a materialised table such as the prepared mask.
+
     Both sides must carry box columns ``{prefix}xmin .. {prefix}ymax`` (see :func:`with_bbox`)
     and otherwise disjoint column names. Each overlapping pair is returned once, with all
     columns of both sides. ``predicate`` (an exact geometry test, say) is evaluated inside the
@@ -96,7 +99,7 @@ def bbox_join(left: DataFrame, right: DataFrame, left_prefix: str = "l_", right_
     ``partitions`` (default ``spark.sql.shuffle.partitions``) sets how many tasks the pairs are
     spread over.
     """
-    base = cell_size or estimate_cell_size((left, left_prefix), (right, right_prefix))
+    base = cell_size or estimate_cell_size((right, right_prefix))
     lp, rp = left_prefix, right_prefix
     left = left.withColumn(lp + "lvl", _level(lp, base))
     right = right.withColumn(rp + "lvl", _level(rp, base))

@@ -175,7 +175,9 @@ def clean_by_mask(spark: SparkSession, alerts: DataFrame, raw_mask: DataFrame, t
                   out_dir: str, cfg: CleanConfig = CleanConfig(), resume: bool = False) -> CleanResult:
     """Runs the yearly clean and writes its outputs under ``out_dir/year=<year>/``.
 
-    Tables written into a fresh ``attempt=<id>`` folder: the prepared ``mask``, ``routed`` (all
+    Tables written into a fresh ``attempt=<id>`` folder: the prepared ``mask``, the working
+    table ``staged`` (alerts with invalid shapes repaired), ``measured`` (overlay measurements),
+    ``routed`` (all
     alert columns, reason, destination; partitioned by destination), ``routing`` (key, reason,
     destination), ``removed`` and ``kept`` (alert columns plus reason), ``masked`` (alert
     columns), and ``targets/<name>`` for each pruned production table. The year's
@@ -202,7 +204,10 @@ def clean_by_mask(spark: SparkSession, alerts: DataFrame, raw_mask: DataFrame, t
     write_table(mask, f"{adir}/mask")
     mask = spark.read.parquet(f"{adir}/mask")
 
-    staged = stage_alerts(alerts, cfg)
+    # The working table is written once: every later step reads repaired shapes from it
+    # instead of repairing again on each scan.
+    write_table(stage_alerts(alerts, cfg), f"{adir}/staged")
+    staged = spark.read.parquet(f"{adir}/staged")
     measured = measure_current(staged, mask, cfg)
     write_table(measured, f"{adir}/measured")
     measured = spark.read.parquet(f"{adir}/measured")
