@@ -77,3 +77,16 @@ def dissolve_parts(pieces: DataFrame, by: str, geom_col: str, id_col: str,
     partial = _union_groups(tagged, [by, "component", "_cx", "_cy"], geom_col)
     whole = _union_groups(partial, [by, "component"], geom_col)
     return whole.select(by, "component", F.explode(G.dump(geom_col)).alias(geom_col))
+
+
+def dissolve(df: DataFrame, by: str, geom_col: str, id_col: str, cell_size: float | None = None) -> DataFrame:
+    """Geometric union per value of ``by`` (NULL one group), one row per group with the union
+    as a multipolygon; other attributes are dropped.
+
+    The union itself runs per connected component (:func:`dissolve_parts`); only the final
+    gathering of a group's disjoint polygons into one value happens per group. When the caller
+    needs polygons, counts or areas rather than one value per group, use
+    :func:`dissolve_parts` and aggregate its rows instead.
+    """
+    parts = dissolve_parts(explode_parts(df.select(id_col, by, geom_col), geom_col), by, geom_col, id_col, cell_size)
+    return parts.groupBy(by).agg(G.collect_polygons(F.collect_list(geom_col)).alias(geom_col))

@@ -50,3 +50,13 @@ def ratio_anti_join(candidates: DataFrame, stats: DataFrame, key: str, op: str,
     st = stats.select(F.col(key).alias("_sk"), F.col(outside_col).alias("_out"), F.col(total_col).alias("_tot"))
     cond = (candidates[key] == st["_sk"]) & ratio_condition(st["_out"], st["_tot"], op, ratio)
     return candidates.join(st, cond, "left_anti")
+
+
+def retain_by_key(target: DataFrame, survivors: DataFrame, key: str = "uuid") -> DataFrame:
+    """The production-table prune: ``target`` rows kept by ``key NOT IN (survivors.key)``."""
+    return not_in_survivors(target, survivors, key)
+
+
+def attach_by_key(features: DataFrame, derived: DataFrame, key: str) -> DataFrame:
+    """Inner equi-join putting derived columns (a clipped shape, say) beside the features."""
+    return features.join(derived, key, "inner")

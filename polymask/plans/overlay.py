@@ -61,3 +61,21 @@ def measure_alerts(alerts: DataFrame, mask: DataFrame, key: str, geom_col: str,
     return per.select(key, "candidate", "inside_ha", "num_pieces", "total_ha", "outside",
                       (G.geodesic_area("outside") / 10000.0).alias("outside_ha"),
                       G.num_polygons("outside").cast("long").alias("num_fractions"))
+
+
+def clip_to_mask(candidates: DataFrame, mask: DataFrame, key: str, geom_col: str, eps: float = 1e-9,
+                 mask_geom: str = "geom", cell_size: float | None = None) -> DataFrame:
+    """``candidates`` plus ``geom_inter``: the inside pieces of each alert gathered (not merged)
+    into one multipolygon. Alerts touching no mask polygon get an empty multipolygon."""
+    pairs = touching_pairs(candidates.select(key, geom_col), mask, key, geom_col, mask_geom, cell_size=cell_size)
+    pieces = pairs.select(key, G.clip_piece("_ag", "_mg", eps).alias("_piece"))
+    inter = pieces.groupBy(key).agg(G.collect_polygons(F.collect_list("_piece")).alias("geom_inter"))
+    out = candidates.join(inter, key, "left")
+    empty = G.collect_polygons(F.array().cast("array<binary>"))
+    return out.withColumn("geom_inter", F.coalesce(F.col("geom_inter"), empty))
+
+
+def erase_mask(clipped: DataFrame, geom_col: str, eps: float = 1e-9) -> DataFrame:
+    """``clipped`` (from :func:`clip_to_mask`) plus ``geom_diff``: the polygons of (alert grown
+    by eps) minus (its inside part grown by eps), as a multipolygon."""
+    return clipped.withColumn("geom_diff", G.erase(geom_col, F.array("geom_inter"), eps))
