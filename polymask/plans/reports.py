@@ -24,8 +24,10 @@ SECONDS_PER_DAY = 86400.0
 
 
 def lag_days(published: str = "published_at", image: str = "data_img"):
-    """(published_at - data_img) in fractional days; NULL when either is NULL."""
-    return (F.unix_micros(F.col(published).cast("timestamp")) - F.unix_micros(F.col(image).cast("timestamp"))) / (SECONDS_PER_DAY * 1e6)
+    """(published_at - data_img) in fractional days (86,400 s each); NULL when either is NULL.
+    Computed on the wall-clock values, so the session time zone plays no part."""
+    micros = F.expr(f"timestampdiff(MICROSECOND, `{image}`, `{published}`)")
+    return micros / F.lit(SECONDS_PER_DAY * 1e6)
 
 
 # ---------------------------------------------------------------------------- date split
