@@ -59,6 +59,11 @@ def dissolve_parts(pieces: DataFrame, by: str, geom_col: str, id_col: str,
     partial results are unioned after, keeping each union's input bounded.
     ``pieces`` should be materialised (it is read several times) and ``id_col`` an integer id.
     """
+    # Identical pieces of one class (repeated features) change nothing in the union: only one
+    # of each enters the spatial join and the union, however often it is repeated.
+    keyed = pieces.select(id_col, by, geom_col, G.shape_key(geom_col).alias("_k"))
+    firsts = keyed.groupBy(by, "_k").agg(F.min(id_col).alias(id_col))
+    pieces = keyed.join(firsts.select(id_col), id_col, "left_semi").select(id_col, by, geom_col).checkpoint()
     p = with_bbox(pieces.select(id_col, by, geom_col), geom_col, "")
     a = p.select(F.col(id_col).alias("a_id"), F.col(by).alias("a_by"), F.col(geom_col).alias("a_g"),
                  *[F.col(c).alias("a_" + c) for c in ("xmin", "ymin", "xmax", "ymax")])

@@ -62,26 +62,42 @@ def overlapping_alert_pairs(alerts: DataFrame) -> DataFrame:
 
 def alert_clusters(alerts: DataFrame, local_cell: float = 0.25) -> DataFrame:
     """Connected groups of alerts whose repaired shapes touch or overlap, transitively:
-    (object_id, cluster_id = smallest object_id, cluster_size)."""
-    a = alerts.select("object_id", G.make_valid("ogr_geometry").alias("g"))
-    a = with_bbox(a, "g", "").checkpoint()
-    left = a.select(F.col("object_id").alias("ia"), F.col("g").alias("ga"),
-                    *[F.col(c).alias("a_" + c) for c in ("xmin", "ymin", "xmax", "ymax")])
-    right = a.select(F.col("object_id").alias("ib"), F.col("g").alias("gb"),
-                     *[F.col(c).alias("b_" + c) for c in ("xmin", "ymin", "xmax", "ymax")])
+    (object_id, cluster_id = smallest object_id, cluster_size).
+
+    Alerts with identical shapes (re-published copies, say) always share a cluster, so each
+    distinct shape enters the spatial join once, represented by its smallest object_id; a shape
+    repeated by a third of all rows thus adds no pairs. Copies are mapped back afterwards.
+    """
+    a = alerts.select("object_id", G.make_valid("ogr_geometry").alias("g")).filter(G.bbox("g").isNotNull())
+    a = a.withColumn("_k", G.shape_key("g")).checkpoint()
+    reps = a.groupBy("_k").agg(F.min("object_id").alias("rep"))
+    member = a.select("object_id", "_k").join(reps, "_k").select("object_id", "rep")
+    shapes = with_bbox(a.join(reps.select(F.col("rep").alias("object_id")), "object_id", "left_semi"), "g", "")
+    left = shapes.select(F.col("object_id").alias("ia"), F.col("g").alias("ga"),
+                         *[F.col(c).alias("a_" + c) for c in ("xmin", "ymin", "xmax", "ymax")])
+    right = shapes.select(F.col("object_id").alias("ib"), F.col("g").alias("gb"),
+                          *[F.col(c).alias("b_" + c) for c in ("xmin", "ymin", "xmax", "ymax")])
     edges = (bbox_join(left, right, "a_", "b_", predicate=(F.col("ia") < F.col("ib")) & G.intersects("ga", "gb"))
              .select(F.col("ia").alias("src"), F.col("ib").alias("dst"), meeting_cell("a_", "b_", local_cell)))
-    comp = connected_components(a.select(F.col("object_id").alias("id")), edges, group_col="cell")
-    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return comp.join(sizes, "component").select(F.col("id").alias("object_id"), F.col("component").alias("cluster_id"),
-                                                "cluster_size")
+    comp = connected_components(shapes.select(F.col("object_id").alias("id")), edges, group_col="cell")
+    labelled = member.join(comp.withColumnRenamed("id", "rep"), "rep").select("object_id", F.col("component").alias("cluster_id"))
+    sizes = labelled.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return labelled.join(sizes, "cluster_id").select("object_id", "cluster_id", "cluster_size")
 
 
 def mask_components(raw: DataFrame, year: int = 2023, local_cell: float = 0.25) -> DataFrame:
     """(gid, component_id): connected groups of same-class mask pieces that the dissolve merges,
-    component_id being the smallest gid among the component's pieces."""
-    pieces = mask_pieces(raw, year).withColumn("_pid", F.monotonically_increasing_id()).checkpoint()
-    p = with_bbox(pieces.select("_pid", "class_name", "geom"), "geom", "")
+    component_id being the smallest gid among the component's pieces.
+
+    Identical pieces of one class enter the spatial join once (their copies share its
+    component), so repeated features add no pairs."""
+    pieces = mask_pieces(raw, year).withColumn("_pid", F.monotonically_increasing_id())
+    pieces = pieces.withColumn("_k", G.shape_key("geom")).checkpoint()
+    reps = pieces.groupBy("class_name", "_k").agg(F.min("_pid").alias("_rep"))
+    member = pieces.join(reps, pieces["class_name"].eqNullSafe(reps["class_name"]) & (pieces["_k"] == reps["_k"]))
+    member = member.select("gid", "_rep")
+    p = with_bbox(pieces.join(reps.select(F.col("_rep").alias("_pid")), "_pid", "left_semi")
+                        .select("_pid", "class_name", "geom"), "geom", "")
     left = p.select(F.col("_pid").alias("ia"), F.col("class_name").alias("ca"), F.col("geom").alias("ga"),
                     *[F.col(c).alias("a_" + c) for c in ("xmin", "ymin", "xmax", "ymax")])
     right = p.select(F.col("_pid").alias("ib"), F.col("class_name").alias("cb"), F.col("geom").alias("gb"),
@@ -89,8 +105,8 @@ def mask_components(raw: DataFrame, year: int = 2023, local_cell: float = 0.25)
     same = (F.col("ia") < F.col("ib")) & F.col("ca").eqNullSafe(F.col("cb"))
     edges = (bbox_join(left, right, "a_", "b_", predicate=same & G.intersects("ga", "gb"))
              .select(F.col("ia").alias("src"), F.col("ib").alias("dst"), meeting_cell("a_", "b_", local_cell)))
-    comp = connected_components(pieces.select(F.col("_pid").alias("id")), edges, group_col="cell")
-    tagged = comp.join(pieces.select(F.col("_pid").alias("id"), "gid"), "id")
+    comp = connected_components(p.select(F.col("_pid").alias("id")), edges, group_col="cell")
+    tagged = member.join(comp.select(F.col("id").alias("_rep"), "component"), "_rep")
     first_gid = tagged.groupBy("component").agg(F.min("gid").alias("component_id"))
     return tagged.join(first_gid, "component").select("gid", "component_id").distinct()
 

@@ -96,3 +96,31 @@ def test_approximate_reports_within_their_error(spark):
             exact_rank = math.ceil(q * len(v))
             ranks = [i + 1 for i, x in enumerate(v) if abs(x - got_v) <= 1e-9]
             assert ranks and min(abs(k - exact_rank) for k in ranks) <= 0.01 * len(v) + 1e-9
+
+
+def test_mask_components_equal_brute_force(spark):
+    from polymask.plans.mask import mask_pieces
+    from polymask.plans.spatial_reports import mask_components
+
+    raw = jobs.table(spark, data_dir("odd"), "mask_polygons")
+    got = sorted(tuple(r) for r in mask_components(raw).collect())
+    p = mask_pieces(raw, 2023).withColumn("pid", F.monotonically_increasing_id()).checkpoint()
+    rows = p.select("pid", "gid").collect()
+    x = p.alias("x").crossJoin(p.alias("y")).filter(
+        (F.col("x.pid") < F.col("y.pid")) & F.col("x.class_name").eqNullSafe(F.col("y.class_name")))
+    pairs = x.filter(G.intersects("x.geom", "y.geom")).select("x.pid", "y.pid").collect()
+    parent = {r[0]: r[0] for r in rows}
+
+    def find(v):
+        while parent[v] != v:
+            v = parent[v]
+        return v
+    for a, b in pairs:
+        ra, rb = find(a), find(b)
+        if ra != rb:
+            parent[max(ra, rb)] = min(ra, rb)
+    first = {}
+    for pid, gid in rows:
+        c = find(pid)
+        first[c] = min(first.get(c, gid), gid)
+    assert got == sorted({(gid, first[find(pid)]) for pid, gid in rows})
