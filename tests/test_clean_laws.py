@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from polymask import jobs
 from polymask.functions import geometry as G
 from polymask.operators.spatial_join import bbox_join, with_bbox
-from polymask.plans.clean import CleanConfig, DESTINATIONS, clean_by_mask
+from polymask.plans.clean import DESTINATIONS, clean_by_mask
 from polymask.session import fresh_dir
 from tests.conftest import data_dir
 

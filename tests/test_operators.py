@@ -6,7 +6,7 @@ from polymask.operators.aggregates import dissolve, fragment_stats
 from polymask.operators.filters import split_by_date
 from polymask.plans.clean import CleanConfig, measure_current
 from polymask.plans.overlay import clip_to_mask, erase_mask
-from tests.conftest import box, grid_box, multipolygon, polygon
+from tests.conftest import box, grid_box, polygon
 
 
 def test_dissolve_merges_shared_edges_and_keeps_null_class(spark):

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from polymask.plans.clean import CleanConfig, measure_current, route
-from tests.conftest import grid_box, multipolygon, polygon
+from tests.conftest import grid_box, polygon
 
 ALERT = polygon([grid_box(0, 0, 100, 100)])
 CFG = CleanConfig()

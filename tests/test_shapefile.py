@@ -2,7 +2,6 @@ import io
 import struct
 import zipfile
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
