@@ -77,14 +77,25 @@ def build_jar() -> str:
     prebuilt = os.environ.get("POLYMASK_JAR")
     if prebuilt:
         return prebuilt
-    cache = os.environ.get("POLYMASK_CACHE") or os.path.join(os.path.expanduser("~"), ".cache", "polymask")
-    jar = os.path.join(cache, f"polymask-geom-{_source_hash()}.jar")
-    if os.path.exists(jar):
-        return jar
+    name = f"polymask-geom-{_source_hash()}.jar"
+    candidates = [os.environ.get("POLYMASK_CACHE"), os.path.join(os.path.expanduser("~"), ".cache", "polymask"),
+                  os.path.join(tempfile.gettempdir(), "polymask-cache")]
+    for cache in [c for c in candidates if c]:
+        if os.path.exists(os.path.join(cache, name)):
+            return os.path.join(cache, name)
     javac, jar_tool = shutil.which("javac"), shutil.which("jar")
     if not javac or not jar_tool:
         raise RuntimeError("javac and jar are needed to build the geometry functions; or set POLYMASK_JAR")
-    os.makedirs(cache, exist_ok=True)
+    for cache in [c for c in candidates if c]:
+        try:
+            os.makedirs(cache, exist_ok=True)
+            if os.access(cache, os.W_OK):
+                break
+        except OSError:
+            continue
+    else:
+        raise RuntimeError("no writable folder to build the geometry functions in; set POLYMASK_CACHE")
+    jar = os.path.join(cache, name)
     work = tempfile.mkdtemp(prefix="build-", dir=cache)
     classes = os.path.join(work, "classes")
     os.makedirs(classes)

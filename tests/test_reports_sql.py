@@ -37,7 +37,7 @@ def rows_key(rows):
     return sorted((tuple(norm(x) for x in r) for r in rows), key=repr)
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 @pytest.mark.parametrize("fn,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_query_matches_sql(spark, scale, fn, sql):
     d = data_dir(scale)
