@@ -135,9 +135,12 @@ def backlog_clean_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     _setup(spark)
     out_dir = fresh_dir(spark, "backlog")
     alerts, raw, targets = _alerts(spark, data_dir), _mask(spark, data_dir), _targets(spark, data_dir)
+    check_unique_key(alerts, CFG.key)
+    write_table(stage_alerts(alerts, CFG), out_dir + "/staged")
+    staged = spark.read.parquet(out_dir + "/staged")
     out = None
     for year in (2019, 2020, 2021, 2022, 2023):
-        r = clean_by_mask(spark, alerts, raw, targets, out_dir, CleanConfig(year=year))
+        r = clean_by_mask(spark, alerts, raw, targets, out_dir, CleanConfig(year=year), staged=staged)
         y = r.routing.select(F.lit(year).alias("year"), "object_id", "reason", "destination")
         out = y if out is None else out.unionByName(y)
     return out

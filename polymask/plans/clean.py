@@ -172,7 +172,8 @@ def completed_attempt(spark: SparkSession, year_dir: str) -> str | None:
 
 
 def clean_by_mask(spark: SparkSession, alerts: DataFrame, raw_mask: DataFrame, targets: dict[str, DataFrame],
-                  out_dir: str, cfg: CleanConfig = CleanConfig(), resume: bool = False) -> CleanResult:
+                  out_dir: str, cfg: CleanConfig = CleanConfig(), resume: bool = False,
+                  staged: DataFrame | None = None) -> CleanResult:
     """Runs the yearly clean and writes its outputs under ``out_dir/year=<year>/``.
 
     Tables written into a fresh ``attempt=<id>`` folder: the prepared ``mask``, the working
@@ -187,6 +188,9 @@ def clean_by_mask(spark: SparkSession, alerts: DataFrame, raw_mask: DataFrame, t
     completed outputs are returned untouched. Folders of attempts that never completed are
     ignored (never read, never reused), so re-running after a stop yields the same tables as one
     uninterrupted run.
+
+    ``staged`` may pass an already written working table (see :func:`stage_alerts`) so that
+    several cleans of the same alerts, one per mask year, repair the shapes only once.
     """
     ensure(spark)
     checkpoint_dir(spark)
@@ -199,15 +203,17 @@ def clean_by_mask(spark: SparkSession, alerts: DataFrame, raw_mask: DataFrame, t
     attempt = uuidlib.uuid4().hex[:12]
     adir = f"{year_dir}/attempt={attempt}"
 
-    check_unique_key(alerts, cfg.key)
+    if staged is None:
+        check_unique_key(alerts, cfg.key)
     mask = prepare_mask(raw_mask, cfg.year, cfg.mask_geom, cfg.mask_class, cfg.mask_key, cfg.min_part_m2)
     write_table(mask, f"{adir}/mask")
     mask = spark.read.parquet(f"{adir}/mask")
 
     # The working table is written once: every later step reads repaired shapes from it
     # instead of repairing again on each scan.
-    write_table(stage_alerts(alerts, cfg), f"{adir}/staged")
-    staged = spark.read.parquet(f"{adir}/staged")
+    if staged is None:
+        write_table(stage_alerts(alerts, cfg), f"{adir}/staged")
+        staged = spark.read.parquet(f"{adir}/staged")
     measured = measure_current(staged, mask, cfg)
     write_table(measured, f"{adir}/measured")
     measured = spark.read.parquet(f"{adir}/measured")

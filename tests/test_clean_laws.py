@@ -82,3 +82,11 @@ def test_dedup_stream_keeps_first_arrival_per_uuid(spark):
     w = Window.partitionBy("uuid").orderBy("published_at", "object_id")
     expected = alerts.withColumn("r", F.row_number().over(w)).filter((F.col("r") == 1) | F.col("uuid").isNull())
     assert sorted(r[0] for r in got.select("object_id").collect()) == sorted(r[0] for r in expected.select("object_id").collect())
+
+
+def test_backlog_year_2023_equals_the_clean(spark, result):
+    b = jobs.backlog_clean_by_year(spark, D)
+    assert b.select("year").distinct().count() == 5
+    assert b.groupBy("year").count().filter(F.col("count") != result.routing.count()).count() == 0
+    y = b.filter(F.col("year") == 2023).drop("year")
+    assert y.join(result.routing, ["object_id", "reason", "destination"], "left_anti").count() == 0
