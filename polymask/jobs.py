@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from polymask.functions import geometry as G
 from polymask.operators.aggregates import fragment_stats
-from polymask.operators.filters import expired_flag, filter_mask_year
+from polymask.operators.filters import current_condition, filter_mask_year
 from polymask.operators.keys import ratio_condition
 from polymask.operators.ordering import global_position
 from polymask.plans import quality, reports, spatial_reports
@@ -296,7 +296,7 @@ def candidate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def alerts_clear_of_mask(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current alerts that are not candidates (kept without measurement): (object_id)."""
     staged, m = _measured(spark, data_dir)
-    current = staged.filter(~expired_flag("data_img", CFG.cutoff_date)).select("object_id")
+    current = staged.filter(current_condition("data_img", CFG.cutoff_date)).select("object_id")
     return current.join(m.filter(F.col("candidate")), "object_id", "left_anti")
 
 
@@ -351,7 +351,7 @@ def alert_mask_overlap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per current alert: candidate flag, total, inside and outside area, share outside and
     fragment count (the audit sheet behind the routing)."""
     staged, m = _measured(spark, data_dir)
-    current = staged.filter(~expired_flag("data_img", CFG.cutoff_date)).select(
+    current = staged.filter(current_condition("data_img", CFG.cutoff_date)).select(
         "object_id", (G.geodesic_area("ogr_geometry") / 10000.0).alias("_own_ha"))
     j = current.join(m, "object_id", "left")
     cand = F.coalesce(F.col("candidate"), F.lit(False))

@@ -14,18 +14,31 @@ from pyspark.sql import functions as F
 from polymask.functions import geometry as G
 
 
+def _cutoff(cutoff) -> dt.date:
+    return cutoff if isinstance(cutoff, dt.date) else dt.date.fromisoformat(str(cutoff))
+
+
+def expired_condition(date_col: str, cutoff) -> Column:
+    """Calendar date of ``date_col`` on or before ``cutoff``; NULL for a NULL date. As a filter
+    it reaches the Parquet scan (the optimizer turns it into ``date_col < next day``)."""
+    return F.to_date(F.col(date_col)) <= F.lit(_cutoff(cutoff))
+
+
+def current_condition(date_col: str, cutoff) -> Column:
+    """The NULL-safe complement of :func:`expired_condition`: later dates and NULL dates."""
+    return ~expired_condition(date_col, cutoff) | F.col(date_col).isNull()
+
+
 def expired_flag(date_col: str, cutoff) -> Column:
     """TRUE when the calendar date of ``date_col`` is on or before ``cutoff``; FALSE otherwise,
     including for a NULL date."""
-    cut = cutoff if isinstance(cutoff, dt.date) else dt.date.fromisoformat(str(cutoff))
-    return F.coalesce(F.to_date(F.col(date_col)) <= F.lit(cut), F.lit(False))
+    return F.coalesce(expired_condition(date_col, cutoff), F.lit(False))
 
 
 def split_by_date(df: DataFrame, date_col: str, cutoff) -> tuple[DataFrame, DataFrame]:
     """(expired, current): rows dated on or before the cut-off, and all others (NULL dates stay
     current)."""
-    flag = expired_flag(date_col, cutoff)
-    return df.filter(flag), df.filter(~flag)
+    return df.filter(expired_condition(date_col, cutoff)), df.filter(current_condition(date_col, cutoff))
 
 
 def year_class(class_col: str, year: int) -> Column:

@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from polymask.operators.filters import expired_flag, repair_geometries
+from polymask.operators.filters import current_condition, expired_flag, repair_geometries
 from polymask.operators.keys import not_in_survivors
 from polymask.plans.mask import prepare_mask
 from polymask.plans.overlay import measure_alerts
@@ -112,7 +112,7 @@ def stage_alerts(alerts: DataFrame, cfg: CleanConfig) -> DataFrame:
 
 def measure_current(staged: DataFrame, mask: DataFrame, cfg: CleanConfig) -> DataFrame:
     """Overlay measurements of the alerts that are not expired (see :mod:`polymask.plans.overlay`)."""
-    current = staged.filter(~expired_flag(cfg.date_col, cfg.cutoff_date)).select(cfg.key, cfg.geom_col)
+    current = staged.filter(current_condition(cfg.date_col, cfg.cutoff_date)).select(cfg.key, cfg.geom_col)
     return measure_alerts(current, mask, cfg.key, cfg.geom_col, cfg.eps, cfg.mask_geom)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from polymask.operators.filters import expired_flag
+from polymask.operators.filters import expired_condition, expired_flag
 from polymask.operators.keys import not_in_survivors
 
 #: Classes of the production mask, compared exactly.
@@ -54,7 +54,7 @@ GROUP BY ALL
 
 def expired_by_month(alerts: DataFrame, cutoff: dt.date = dt.date(2023, 7, 31)) -> DataFrame:
     """Volume of alerts removed by date, per image month and state."""
-    e = alerts.filter(expired_flag("data_img", cutoff))
+    e = alerts.filter(expired_condition("data_img", cutoff))
     return (e.groupBy(F.trunc(F.to_date("data_img"), "month").alias("image_month"), "uf")
              .agg(F.count(F.lit(1)).alias("alert_count"), F.sum("area_total_km").alias("area_km_sum")))
 

@@ -47,3 +47,22 @@ def test_overlay_plan_has_no_python_and_no_nested_loop(spark):
     plan = measure_current(alerts, mask, CleanConfig())._jdf.queryExecution().executedPlan().toString()
     for bad in ("BatchEvalPython", "ArrowEvalPython", "NestedLoop", "Cartesian"):
         assert bad not in plan
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_date_filters_reach_the_scan_and_columns_are_pruned(spark):
+    from polymask import jobs
+    from tests.conftest import data_dir
+
+    d = data_dir("sf0.001")
+    p = _plan(jobs.expired_alerts_by_month(spark, d))
+    assert "LessThan(data_img,2023-08-01T00:00)" in p
+    assert "ogr_geometry" not in p
+    st = jobs.table(spark, d, "alerts")
+    mask = jobs.table(spark, d, "mask_polygons").select("geom")
+    p = _plan(measure_current(st, mask, CleanConfig()))
+    assert "Or(GreaterThanOrEqual(data_img,2023-08-01T00:00),IsNull(data_img))" in p
+    assert "ReadSchema: struct<object_id:bigint,data_img:timestamp_ntz,ogr_geometry:binary>" in p
