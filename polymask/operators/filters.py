@@ -42,9 +42,15 @@ def split_by_date(df: DataFrame, date_col: str, cutoff) -> tuple[DataFrame, Data
 
 
 def year_class(class_col: str, year: int) -> Column:
-    """Mask rows of ``year``: class ending with the year (ignoring case, blanks count) or NULL."""
+    """Mask rows of ``year``: class ending with the year (ignoring case, blanks count) or NULL.
+
+    A year is written in digits, which have no case, so the suffix test needs no lower-casing
+    and reaches the Parquet scan as a pushed-down ``StringEndsWith`` filter."""
     c = F.col(class_col)
-    return c.isNull() | F.lower(c).endswith(str(year).lower())
+    suffix = str(year)
+    if suffix.lower() != suffix.upper():
+        return c.isNull() | F.lower(c).endswith(suffix.lower())
+    return c.isNull() | c.endswith(suffix)
 
 
 def filter_mask_year(df: DataFrame, year: int, class_col: str = "class_name") -> DataFrame:
