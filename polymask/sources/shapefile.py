@@ -51,21 +51,26 @@ class ArchiveError(Exception):
 # ---------------------------------------------------------------------------- ZIP members
 
 def open_members(content: bytes) -> tuple[dict[str, bytes], str | None]:
-    """The ``.shp``, ``.shx``, ``.dbf`` bytes of an archive and its ``.cpg`` text (trimmed)."""
+    """The ``.shp``, ``.shx``, ``.dbf`` bytes present in an archive and its ``.cpg`` text
+    (trimmed; None without a ``.cpg``)."""
     try:
         zf = zipfile.ZipFile(io.BytesIO(content))
         names = {n.lower().rsplit(".", 1)[-1]: n for n in zf.namelist() if "." in n and not n.endswith("/")}
         members = {ext: zf.read(names[ext]) for ext in ("shp", "shx", "dbf", "cpg") if ext in names}
     except (zipfile.BadZipFile, EOFError, OSError, ValueError, zlib.error) as e:
         raise ArchiveError("unreadable_zip", str(e)) from e
-    for ext in ("shp", "shx", "dbf"):
-        if ext not in members:
-            raise ArchiveError(f"missing_{ext}")
     cpg = members.pop("cpg", None)
     encoding = cpg.decode("ascii", errors="replace").strip() if cpg is not None else None
     return members, encoding or None
 
 
+def check_members(members: dict[str, bytes]) -> None:
+    """Raises the first missing member as the archive's problem."""
+    for ext in ("shp", "shx", "dbf"):
+        if ext not in members:
+            raise ArchiveError(f"missing_{ext}")
+
+
 # ---------------------------------------------------------------------------- .shp
 
 def shp_records(shp: bytes) -> list[tuple[int, bytes | None]]:
@@ -207,6 +212,7 @@ def decode_archive(path: str, content: bytes, fields: dict[str, str] = MASK_FIEL
     try:
         members, encoding = open_members(content)
         inv["encoding"] = encoding
+        check_members(members)
         recs = shp_records(members["shp"])
         attrs, deleted = dbf_records(members["dbf"], encoding)
         feats = []

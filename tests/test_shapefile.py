@@ -96,5 +96,8 @@ def test_broken_archives_are_quarantined(spark):
         [shp_polygon([CW_SHELL])], [(False, ["d2023", "AM", "20230105", "1", "x"])], drop=("dbf",)))],
         "path string, content binary")
     assert shapefile.read_mask_archives(df).count() == 0
+    inv = {r["path"]: r for r in shapefile.archive_inventory(df).collect()}
+    assert inv["nodbf.zip"]["encoding"] == "UTF-8" and inv["cut.zip"]["encoding"] is None
+    assert inv["nodbf.zip"]["num_records"] is None
     q = {r["path"]: r["cause"] for r in shapefile.quarantine(shapefile.archive_inventory(df)).collect()}
     assert q == {"cut.zip": "unreadable_zip", "nodbf.zip": "missing_dbf"}
