@@ -27,7 +27,7 @@ from polymask.session import checkpoint_dir, ensure, fresh_dir
 from polymask.sources import shapefile
 from polymask.streaming import intake
 from polymask.streaming.routing import route_stream, routed_so_far
-from polymask.sources.tables import check_unique_key, scan_features, write_table
+from polymask.sources.tables import check_roles, check_unique_key, scan_features, write_table
 
 CFG = CleanConfig()
 TARGETS = ("published_alerts", "mask_layer_alerts")
@@ -174,6 +174,8 @@ def validate_alert_view(spark: SparkSession, data_dir: str) -> DataFrame:
     run, and the list is written beside the working table."""
     _setup(spark)
     alerts = _alerts(spark, data_dir)
+    check_roles(alerts, {"key": CFG.key, "date": CFG.date_col, "class": CFG.class_col, "uuid": CFG.uuid_col,
+                         "geometry": CFG.geom_col}, CFG.geom_col)
     check_unique_key(alerts, "object_id")
     path = fresh_dir(spark, "stage") + "/alerts_quarantine"
     write_table(quality.alert_problems(alerts), path)

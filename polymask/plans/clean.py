@@ -36,6 +36,7 @@ from polymask.operators.filters import current_condition, expired_flag, repair_g
 from polymask.operators.keys import not_in_survivors
 from polymask.plans.mask import prepare_mask
 from polymask.plans.overlay import measure_alerts
+from polymask.plans.quality import alert_problems, mask_problems
 from polymask.session import checkpoint_dir, ensure
 from polymask.sources.tables import check_roles, check_unique_key, write_table
 
@@ -176,8 +177,10 @@ def clean_by_mask(spark: SparkSession, alerts: DataFrame, raw_mask: DataFrame, t
                   staged: DataFrame | None = None) -> CleanResult:
     """Runs the yearly clean and writes its outputs under ``out_dir/year=<year>/``.
 
-    Tables written into a fresh ``attempt=<id>`` folder: the prepared ``mask``, the working
-    table ``staged`` (alerts with invalid shapes repaired), ``measured`` (overlay measurements),
+    Tables written into a fresh ``attempt=<id>`` folder: the prepared ``mask`` with the
+    ``mask_quarantine`` list of raw features it drops or repairs, the working table ``staged``
+    (alerts with invalid shapes repaired) with ``staged_quarantine`` (alert data problems),
+    ``measured`` (overlay measurements),
     ``routed`` (all
     alert columns, reason, destination; partitioned by destination), ``routing`` (key, reason,
     destination), ``removed`` and ``kept`` (alert columns plus reason), ``masked`` (alert
@@ -207,6 +210,8 @@ def clean_by_mask(spark: SparkSession, alerts: DataFrame, raw_mask: DataFrame, t
         check_unique_key(alerts, cfg.key)
     mask = prepare_mask(raw_mask, cfg.year, cfg.mask_geom, cfg.mask_class, cfg.mask_key, cfg.min_part_m2)
     write_table(mask, f"{adir}/mask")
+    write_table(mask_problems(raw_mask, cfg.year, cfg.mask_key, cfg.mask_geom, cfg.mask_class, cfg.min_part_m2),
+                f"{adir}/mask_quarantine")
     mask = spark.read.parquet(f"{adir}/mask")
 
     # The working table is written once: every later step reads repaired shapes from it
@@ -214,6 +219,8 @@ def clean_by_mask(spark: SparkSession, alerts: DataFrame, raw_mask: DataFrame, t
     if staged is None:
         write_table(stage_alerts(alerts, cfg), f"{adir}/staged")
         staged = spark.read.parquet(f"{adir}/staged")
+        write_table(alert_problems(alerts, cfg.key, cfg.geom_col, cfg.date_col, cfg.class_col, cfg.uuid_col),
+                    f"{adir}/staged_quarantine")
     measured = measure_current(staged, mask, cfg)
     write_table(measured, f"{adir}/measured")
     measured = spark.read.parquet(f"{adir}/measured")

@@ -23,17 +23,18 @@ def _problems(checks: dict[str, Column]) -> Column:
     return F.filter(F.array(*[F.when(c, F.lit(name)) for name, c in checks.items()]), lambda x: x.isNotNull())
 
 
-def alert_problems(alerts: DataFrame, key: str = "object_id", geom_col: str = "ogr_geometry") -> DataFrame:
+def alert_problems(alerts: DataFrame, key: str = "object_id", geom_col: str = "ogr_geometry",
+                   date_col: str = "data_img", class_col: str = "class_name", uuid_col: str = "uuid") -> DataFrame:
     """``(object_id, problem)`` for every problem of every alert row.
 
     Shape checks run only on readable shapes; a repeated uuid lists every row holding it
     (counted per uuid with map-side partial counts, so a hot uuid costs nothing extra).
     """
     g = F.col(geom_col)
-    base = alerts.select(key, geom_col, "data_img", "class_name", "uuid").withColumn("_ok", G.readable(geom_col))
-    reps = (alerts.filter(F.col("uuid").isNotNull()).groupBy("uuid").agg(F.count(F.lit(1)).alias("_n"))
-                  .filter(F.col("_n") > 1).select(F.col("uuid").alias("_ru")))
-    j = base.join(reps, F.col("uuid") == F.col("_ru"), "left")
+    base = alerts.select(key, geom_col, date_col, class_col, uuid_col).withColumn("_ok", G.readable(geom_col))
+    reps = (alerts.filter(F.col(uuid_col).isNotNull()).groupBy(uuid_col).agg(F.count(F.lit(1)).alias("_n"))
+                  .filter(F.col("_n") > 1).select(F.col(uuid_col).alias("_ru")))
+    j = base.join(reps, F.col(uuid_col) == F.col("_ru"), "left")
     readable = g.isNotNull() & F.col("_ok")
     empty = F.when(readable, G.is_empty(geom_col))
     checks = {
@@ -42,9 +43,9 @@ def alert_problems(alerts: DataFrame, key: str = "object_id", geom_col: str = "o
         "empty_shape": F.coalesce(empty, F.lit(False)),
         "zero_area": F.coalesce(readable & ~empty & (G.planar_area(geom_col) == 0), F.lit(False)),
         "invalid_shape": F.coalesce(readable & ~G.is_valid(geom_col), F.lit(False)),
-        "null_date": F.col("data_img").isNull(),
-        "null_class": F.col("class_name").isNull(),
-        "null_uuid": F.col("uuid").isNull(),
+        "null_date": F.col(date_col).isNull(),
+        "null_class": F.col(class_col).isNull(),
+        "null_uuid": F.col(uuid_col).isNull(),
         "repeated_uuid": F.col("_ru").isNotNull(),
     }
     return j.select(key, F.explode(_problems(checks)).alias("problem"))
