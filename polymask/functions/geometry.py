@@ -144,7 +144,8 @@ def clip_piece(alert, mask_polygon, eps: float) -> Column:
 
 
 def erase(alert, pieces, eps: float) -> Column:
-    """Polygons of (alert grown by eps) minus (union of ``pieces`` grown by eps)."""
+    """Polygons of (alert grown by eps) minus (union of ``pieces`` grown by eps), without
+    rounding slivers thinner than eps/10."""
     return _call("pm_erase", alert, pieces, F.lit(float(eps)))
 
 
