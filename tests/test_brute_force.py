@@ -124,3 +124,26 @@ def test_mask_components_equal_brute_force(spark):
         c = find(pid)
         first[c] = min(first.get(c, gid), gid)
     assert got == sorted({(gid, first[find(pid)]) for pid, gid in rows})
+
+
+def test_overlay_does_not_depend_on_cell_size_or_partitions(spark):
+    from polymask.plans.overlay import measure_alerts
+
+    staged = stage_alerts(jobs.table(spark, D, "alerts"), CFG).checkpoint()
+    mask = jobs._prepared(spark, D)
+    cur = staged.filter(F.col("data_img").isNull() | (F.to_date("data_img") > F.lit("2023-07-31").cast("date")))
+    cur = cur.select("object_id", "ogr_geometry")
+
+    def run(cell):
+        rows = measure_alerts(cur, mask, "object_id", "ogr_geometry", CFG.eps, cell_size=cell).collect()
+        return {r["object_id"]: (r["candidate"], r["num_fractions"], round(r["outside_ha"] or 0, 9)) for r in rows}
+
+    base = run(None)
+    assert run(0.003) == base
+    assert run(0.2) == base
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        assert run(None) == base
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
