@@ -537,9 +537,9 @@ def duplicate_alert_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
 def _ingest(spark: SparkSession, archives: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Writes the features of readable archives and the quarantine list; returns both."""
     base = fresh_dir(spark, "ingest")
-    inv = shapefile.archive_inventory(archives)
-    write_table(shapefile.quarantine(inv), base + "/mask_archive_quarantine")
-    write_table(shapefile.read_mask_archives(archives), base + "/mask_features")
+    features, failures = shapefile.decode_archives(archives)
+    write_table(failures, base + "/mask_archive_quarantine")
+    write_table(features, base + "/mask_features")
     return spark.read.parquet(base + "/mask_features"), spark.read.parquet(base + "/mask_archive_quarantine")
 
 

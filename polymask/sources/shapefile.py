@@ -245,7 +245,7 @@ def _features(batches: Iterator[pd.DataFrame], fields: dict[str, str]) -> Iterat
         for path, content in zip(pdf["path"], pdf["content"]):
             feats, _ = decode_archive(path, bytes(content), fields)
             rows.extend(feats)
-        yield pd.DataFrame(rows, columns=cols)
+        yield pd.DataFrame(rows, columns=cols, dtype=object)
 
 
 def _inventory(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -272,3 +272,30 @@ def archive_inventory(archives: DataFrame) -> DataFrame:
 def quarantine(inventory: DataFrame) -> DataFrame:
     """Archives that cannot be loaded, with path and cause."""
     return inventory.filter(F.col("problem").isNotNull()).select("path", F.col("problem").alias("cause"))
+
+
+def _features_and_failures(batches: Iterator[pd.DataFrame], fields: dict[str, str]) -> Iterator[pd.DataFrame]:
+    cols = ["path", "record_no", *fields, "geom", "problem"]
+    for pdf in batches:
+        rows = []
+        for path, content in zip(pdf["path"], pdf["content"]):
+            feats, inv = decode_archive(path, bytes(content), fields)
+            if inv["problem"] is not None:
+                rows.append({"path": path, "problem": inv["problem"]})
+            rows.extend({**f, "problem": None} for f in feats)
+        # object columns keep None as NULL whatever mix of rows a batch holds
+        yield pd.DataFrame(rows, columns=cols, dtype=object)
+
+
+def decode_archives(archives: DataFrame, fields: dict[str, str] = MASK_FIELDS) -> tuple[DataFrame, DataFrame]:
+    """(features, quarantine) from one decoding pass over the archives.
+
+    Each archive is unzipped once; the combined rows are checkpointed (so neither output
+    decodes again) and split into the features of readable archives and the ``(path, cause)``
+    rows of archives that cannot be loaded.
+    """
+    both = archives.select("path", "content").mapInPandas(
+        lambda it: _features_and_failures(it, fields), feature_schema(fields) + ", problem string").checkpoint()
+    features = both.filter(F.col("problem").isNull()).drop("problem")
+    failures = both.filter(F.col("problem").isNotNull()).select("path", F.col("problem").alias("cause"))
+    return features, failures

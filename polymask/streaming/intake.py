@@ -122,11 +122,9 @@ def archive_batches(archives: DataFrame, path: str, checkpoint: str) -> None:
     """Decodes each micro-batch of arriving archives into ``path/features`` and quarantines
     unreadable ones in ``path/quarantine``; every file is processed once across restarts."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        shapefile.read_mask_archives(batch).write.mode("overwrite").parquet(f"{path}/features/batch_id={batch_id}")
-        shapefile.quarantine(shapefile.archive_inventory(batch)).write.mode("overwrite").parquet(
-            f"{path}/quarantine/batch_id={batch_id}")
-        batch.unpersist()
+        features, failures = shapefile.decode_archives(batch)
+        features.write.mode("overwrite").parquet(f"{path}/features/batch_id={batch_id}")
+        failures.write.mode("overwrite").parquet(f"{path}/quarantine/batch_id={batch_id}")
     q = (archives.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
                  .trigger(availableNow=True).start())
     run_to_end(q)

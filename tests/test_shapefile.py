@@ -101,3 +101,12 @@ def test_broken_archives_are_quarantined(spark):
     assert inv["nodbf.zip"]["num_records"] is None
     q = {r["path"]: r["cause"] for r in shapefile.quarantine(shapefile.archive_inventory(df)).collect()}
     assert q == {"cut.zip": "unreadable_zip", "nodbf.zip": "missing_dbf"}
+
+
+def test_one_pass_decode_splits_features_and_failures(spark):
+    good = make_archive([shp_polygon([CW_SHELL]), None], [(False, ["d2023", "AM", "20230105", "1", "x"]),
+                                                          (False, ["d2023", "AM", "20230105", "1", "y"])])
+    df = spark.createDataFrame([("good.zip", good), ("cut.zip", good[:40])], "path string, content binary")
+    feats, fails = shapefile.decode_archives(df)
+    assert sorted((r["path"], r["record_no"]) for r in feats.collect()) == [("good.zip", 1), ("good.zip", 2)]
+    assert [tuple(r) for r in fails.collect()] == [("cut.zip", "unreadable_zip")]
