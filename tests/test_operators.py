@@ -66,3 +66,22 @@ def test_date_filters_reach_the_scan_and_columns_are_pruned(spark):
     p = _plan(measure_current(st, mask, CleanConfig()))
     assert "Or(GreaterThanOrEqual(data_img,2023-08-01T00:00),IsNull(data_img))" in p
     assert "ReadSchema: struct<object_id:bigint,data_img:timestamp_ntz,ogr_geometry:binary>" in p
+
+
+def test_dissolve_by_class_laws(spark):
+    from polymask import jobs
+    from polymask.plans.spatial_reports import dissolve_by_class, mask_area_by_class_state
+    from tests.conftest import data_dir
+
+    raw = jobs.table(spark, data_dir("sf0.001"), "mask_polygons")
+    base = {r["class_name"]: r for r in dissolve_by_class(raw).collect()}
+    summed = {}
+    for r in mask_area_by_class_state(raw).collect():
+        summed[r["class_name"]] = summed.get(r["class_name"], 0.0) + r["area_km2"] * 1e6
+    for cls, r in base.items():
+        assert r["area_m2"] <= summed[cls] * (1 + 1e-9) + 1e-6
+    one = raw.filter(F.col("class_name") == "d2023").limit(1)
+    again = {r["class_name"]: r for r in dissolve_by_class(raw.unionByName(one)).collect()}
+    assert again["d2023"]["num_features"] == base["d2023"]["num_features"] + 1
+    assert again["d2023"]["num_polygons"] == base["d2023"]["num_polygons"]
+    assert again["d2023"]["area_m2"] == pytest.approx(base["d2023"]["area_m2"], rel=1e-9)
