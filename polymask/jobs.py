@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from polymask.functions import geometry as G
 from polymask.operators.aggregates import fragment_stats
 from polymask.operators.filters import current_condition, filter_mask_year
-from polymask.operators.keys import ratio_condition
+from polymask.operators.keys import attach_by_key, ratio_condition
 from polymask.operators.ordering import global_position
+from polymask.operators.spatial_join import spatial_anti_join, spatial_semi_join
 from polymask.plans import quality, reports, spatial_reports
 from polymask.plans.clean import CleanConfig, candidate_reason, clean_by_mask, destination_of, measure_current, stage_alerts
 from polymask.plans.mask import prepare_mask
@@ -289,17 +290,23 @@ def alert_mask_pair_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return spatial_reports.pair_overlap(_alerts(spark, data_dir), filter_mask_year(_mask(spark, data_dir), 2023))
 
 
+def _current(spark, data_dir) -> DataFrame:
+    """Current alerts with repaired shapes: (object_id, ogr_geometry)."""
+    _setup(spark)
+    current = _alerts(spark, data_dir).filter(current_condition("data_img", CFG.cutoff_date))
+    return stage_alerts(current, CFG).select("object_id", CFG.geom_col)
+
+
 def candidate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current alerts that genuinely overlap the prepared mask: (object_id)."""
-    _, c = _candidates(spark, data_dir)
-    return c.select("object_id")
+    current = _current(spark, data_dir)
+    return spatial_semi_join(current, _prepared(spark, data_dir), "object_id", CFG.geom_col, eps=CFG.eps).select("object_id")
 
 
 def alerts_clear_of_mask(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current alerts that are not candidates (kept without measurement): (object_id)."""
-    staged, m = _measured(spark, data_dir)
-    current = staged.filter(current_condition("data_img", CFG.cutoff_date)).select("object_id")
-    return current.join(m.filter(F.col("candidate")), "object_id", "left_anti")
+    current = _current(spark, data_dir)
+    return spatial_anti_join(current, _prepared(spark, data_dir), "object_id", CFG.geom_col, eps=CFG.eps).select("object_id")
 
 
 def clip_alerts_to_mask(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -315,19 +322,21 @@ def erase_mask_from_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.coalesce(F.col("num_fractions"), F.lit(0)).cast("long").alias("num_fractions"))
 
 
-def _fragments(spark, data_dir) -> DataFrame:
-    _, c = _candidates(spark, data_dir)
+def _fragments(candidates: DataFrame) -> DataFrame:
+    c = candidates
     return fragment_stats(c.filter(F.col("num_fractions") > 0).select("object_id", "outside"), "object_id", "outside")
 
 
 def alert_fragment_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per candidate with a non-empty outside part: fragment count and area."""
-    return _fragments(spark, data_dir).select("object_id", "num_fractions", "area_ha")
+    _, c = _candidates(spark, data_dir)
+    return _fragments(c).select("object_id", "num_fractions", "area_ha")
 
 
 def fragment_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fragment rows ordered by fragment count (most first), then key, with their position."""
-    f = _fragments(spark, data_dir).select("object_id", "num_fractions")
+    _, c = _candidates(spark, data_dir)
+    f = _fragments(c).select("object_id", "num_fractions")
     return global_position(f, [F.col("num_fractions").desc(), F.col("object_id").asc()])
 
 
@@ -343,8 +352,7 @@ def mostly_outside_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidates whose fragment area is at least 0.95 of their own area (the first keep rule
     alone); candidates without fragments never match."""
     _, c = _candidates(spark, data_dir)
-    frag = _fragments(spark, data_dir)
-    j = frag.join(c.select("object_id", "total_ha"), "object_id")
+    j = attach_by_key(_fragments(c), c.select("object_id", "total_ha"), "object_id")
     return j.filter(ratio_condition(F.col("area_ha"), F.col("total_ha"), ">=", CFG.keep_ratio)).select(
         "object_id", "area_ha", "total_ha")
 
@@ -545,7 +553,7 @@ def _ingest(spark: SparkSession, archives: DataFrame) -> tuple[DataFrame, DataFr
 
 def ingest_mask_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Features of every readable zipped shapefile delivery, written as a mask table."""
-    _setup(spark)
+    checkpoint_dir(spark)
     feats, _ = _ingest(spark, table(spark, data_dir, "mask_archives"))
     return feats
 
@@ -575,7 +583,7 @@ def _alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_late_alert_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts flagged as they arrive when published more than 30 days after their image."""
-    _setup(spark)
+    checkpoint_dir(spark)
     base = fresh_dir(spark, "stream-late")
     intake.append_to_parquet(intake.late_alerts(_alert_stream(spark, data_dir)), base + "/late", base + "/_checkpoint")
     return spark.read.parquet(base + "/late")
@@ -583,7 +591,7 @@ def stream_late_alert_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_alert_intake_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """First arrival of each uuid (rows without uuid always pass), deduplicated at intake."""
-    _setup(spark)
+    checkpoint_dir(spark)
     base = fresh_dir(spark, "stream-dedup")
     intake.append_to_parquet(intake.first_arrivals(_alert_stream(spark, data_dir)), base + "/passed", base + "/_checkpoint")
     return spark.read.parquet(base + "/passed")
@@ -591,7 +599,7 @@ def stream_alert_intake_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_daily_alert_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running alert counts and stored area per state and image day, updated by late rows."""
-    _setup(spark)
+    checkpoint_dir(spark)
     base = fresh_dir(spark, "stream-daily")
     intake.upsert_batches(intake.daily_area(_alert_stream(spark, data_dir)), base + "/totals", base + "/_checkpoint")
     return intake.latest_rows(spark, base + "/totals", ["uf", "image_day"])
@@ -599,7 +607,7 @@ def stream_daily_alert_area(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_mask_archive_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Features of mask deliveries decoded as the archives arrive, each file once."""
-    _setup(spark)
+    checkpoint_dir(spark)
     base = fresh_dir(spark, "stream-archives")
     archives = intake.stream_parquet(spark, data_dir, "mask_archives.parquet")
     intake.archive_batches(archives, base, base + "/_checkpoint")

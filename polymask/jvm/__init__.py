@@ -66,13 +66,32 @@ def _source_hash() -> str:
         return hashlib.sha256(f.read()).hexdigest()[:16]
 
 
-def _spark_jars_dir() -> str:
+def class_path(spark: SparkSession) -> str:
+    """Class path of the Spark that runs ``spark``, for the compiler.
+
+    The driver JVM's own class path comes first: it lists the jars Spark was really started with,
+    wherever the installation keeps them. ``SPARK_HOME/jars`` and the jars beside the Python
+    package follow. Raises if none of them holds the JTS library.
+    """
     import pyspark
 
-    return os.path.join(os.path.dirname(pyspark.__file__), "jars")
+    running = spark.sparkContext._jvm.java.lang.System.getProperty("java.class.path") or ""
+    folders = [os.path.join(home, "jars") for home in (os.environ.get("SPARK_HOME"), os.path.dirname(pyspark.__file__)) if home]
+    entries = [e for e in running.split(os.pathsep) if e]
+    for folder in folders:
+        entries += sorted(glob.glob(os.path.join(folder, "*.jar")))
+    if not any(e.endswith(("*", ".jar")) for e in entries):
+        raise RuntimeError(f"no Spark jars found to compile against; searched the JVM's class path ({running!r}) and {folders}")
+    return os.pathsep.join(dict.fromkeys(entries))
+
+
+def _run(command: list[str]) -> None:
+    done = subprocess.run(command, capture_output=True, text=True)
+    if done.returncode:
+        raise RuntimeError(f"{os.path.basename(command[0])} failed: {(done.stderr or done.stdout).strip()[:2000]}")
 
 
-def build_jar() -> str:
+def build_jar(spark: SparkSession) -> str:
     """Compiles the geometry functions into a jar, reusing a cached build of the same source."""
     prebuilt = os.environ.get("POLYMASK_JAR")
     if prebuilt:
@@ -99,10 +118,9 @@ def build_jar() -> str:
     work = tempfile.mkdtemp(prefix="build-", dir=cache)
     classes = os.path.join(work, "classes")
     os.makedirs(classes)
-    cp = os.pathsep.join(glob.glob(os.path.join(_spark_jars_dir(), "*.jar")))
-    subprocess.run([javac, "-proc:none", "-nowarn", "-cp", cp, "-d", classes, _SOURCE], check=True)
+    _run([javac, "-proc:none", "-nowarn", "-cp", class_path(spark), "-d", classes, _SOURCE])
     staged = os.path.join(work, "geom.jar")
-    subprocess.run([jar_tool, "cf", staged, "-C", classes, "."], check=True)
+    _run([jar_tool, "cf", staged, "-C", classes, "."])
     os.replace(staged, jar)
     shutil.rmtree(work, ignore_errors=True)
     return jar
@@ -113,7 +131,7 @@ def register(spark: SparkSession) -> None:
     with _LOCK:
         if spark.catalog.functionExists("pm_erase"):
             return
-        jar = build_jar()
+        jar = build_jar(spark)
         spark.sql(f"ADD JAR '{jar}'")
         for name, (cls, rtype) in FUNCTIONS.items():
             spark.udf.registerJavaFunction(name, f"polymask.GeomUdfs${cls}", rtype)

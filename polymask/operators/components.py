@@ -53,7 +53,7 @@ def local_stars(edges: DataFrame, group_col: str) -> DataFrame:
 
 
 def connected_components(vertices: DataFrame, edges: DataFrame, id_col: str = "id",
-                         src: str = "src", dst: str = "dst", max_rounds: int = 100,
+                         src: str = "src", dst: str = "dst",
                          group_col: str | None = None) -> DataFrame:
     """Returns ``(id, component)`` for every vertex, ``component`` being the smallest id among
     the vertices connected to it (itself included) through ``edges`` in either direction."""
@@ -70,7 +70,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, id_col: str = "i
         labels = (labels.join(first, labels["id"] == first["u"], "left")
                         .select("id", F.least(F.col("label"), F.coalesce(F.col("_m"), F.col("label"))).alias("label")))
     labels = labels.checkpoint()
-    for _ in range(max_rounds):
+    while True:
         from_neighbours = e.join(labels.withColumnRenamed("id", "u"), "u").select(F.col("v").alias("id"), "label")
         own = labels.select("id", "label", F.col("label").alias("old"))
         cand = own.unionByName(from_neighbours.withColumn("old", F.lit(None).cast(labels.schema["label"].dataType)))
@@ -84,6 +84,4 @@ def connected_components(vertices: DataFrame, edges: DataFrame, id_col: str = "i
         labels = jumped.select("id", "label")
         if changed == 0:
             break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     return labels.select(F.col("id").alias(id_col), F.col("label").alias("component"))

@@ -164,12 +164,16 @@ class CleanResult:
 
 
 def completed_attempt(spark: SparkSession, year_dir: str) -> str | None:
-    """The attempt folder published by the year's completion marker, or None."""
+    """The attempt folder published by the year's completion marker, or None.
+
+    A marker folder without a committed row, left by a run that stopped while writing it, counts
+    as no marker."""
     try:
-        rows = spark.read.json(f"{year_dir}/_COMPLETE").collect()
+        rows = spark.read.schema("attempt string, finished string").json(f"{year_dir}/_COMPLETE").filter("attempt IS NOT NULL")
+        first = rows.orderBy("finished", "attempt").first()
     except AnalysisException:
         return None
-    return rows[0]["attempt"] if rows else None
+    return first["attempt"] if first else None
 
 
 def clean_by_mask(spark: SparkSession, alerts: DataFrame, raw_mask: DataFrame, targets: dict[str, DataFrame],
@@ -239,5 +243,6 @@ def clean_by_mask(spark: SparkSession, alerts: DataFrame, raw_mask: DataFrame, t
         write_table(not_in_survivors(target, kept, cfg.uuid_col), f"{adir}/targets/{name}")
 
     marker = spark.createDataFrame([(attempt, dt.datetime.now(dt.timezone.utc).isoformat())], "attempt string, finished string")
-    marker.coalesce(1).write.mode("errorifexists").json(f"{year_dir}/_COMPLETE")
+    # append: a folder left by a stopped run stays and gains the committed row
+    marker.coalesce(1).write.mode("append").json(f"{year_dir}/_COMPLETE")
     return CleanResult(spark, year_dir, adir)

@@ -6,9 +6,7 @@ inside *piece*: the whole alert when that one polygon covers it, else the polygo
 merged. The alert is a *candidate* when its shape shrunk by eps still meets some mask polygon;
 touching alone does not count. The outside part is the polygons of (alert grown by eps) minus
 (the union of its pieces grown by eps), so overlapping mask classes are subtracted as shapes
-and never double-counted. Parts of it thinner than eps/10 are rounding slivers along boundaries
-the alert shares with the mask and are dropped; an alert that one polygon covers has an empty
-outside part outright.
+and never double-counted. An alert that one polygon covers has an empty outside part outright.
 
 All geometry runs per pair or per alert in the executors; the only grouping is by alert key,
 whose group size is the number of mask polygons touching that one alert.

@@ -57,7 +57,8 @@ def open_members(content: bytes) -> tuple[dict[str, bytes], str | None]:
         zf = zipfile.ZipFile(io.BytesIO(content))
         names = {n.lower().rsplit(".", 1)[-1]: n for n in zf.namelist() if "." in n and not n.endswith("/")}
         members = {ext: zf.read(names[ext]) for ext in ("shp", "shx", "dbf", "cpg") if ext in names}
-    except (zipfile.BadZipFile, EOFError, OSError, ValueError, zlib.error) as e:
+    except (zipfile.BadZipFile, EOFError, OSError, ValueError, zlib.error, RuntimeError) as e:
+        # RuntimeError: an encrypted member; its subclass NotImplementedError: an unknown compression
         raise ArchiveError("unreadable_zip", str(e)) from e
     cpg = members.pop("cpg", None)
     encoding = cpg.decode("ascii", errors="replace").strip() if cpg is not None else None
@@ -107,6 +108,23 @@ def _inside(pt: np.ndarray, ring: np.ndarray) -> bool:
     return bool(np.count_nonzero(crosses & (x < xi)) % 2)
 
 
+def _on_boundary(pt: np.ndarray, ring: np.ndarray) -> bool:
+    """Whether a point lies on an edge of a closed ring."""
+    a, b = ring[:-1], ring[1:]
+    cross = (b[:, 0] - a[:, 0]) * (pt[1] - a[:, 1]) - (b[:, 1] - a[:, 1]) * (pt[0] - a[:, 0])
+    within = np.all((np.minimum(a, b) <= pt) & (pt <= np.maximum(a, b)), axis=1)
+    return bool(np.any((cross == 0) & within))
+
+
+def _hole_inside(hole: np.ndarray, shell: np.ndarray) -> bool:
+    """Whether a hole lies in a shell it may touch: decided by its first vertex or edge midpoint
+    off the shell's boundary; a hole that runs along the boundary throughout is inside."""
+    for pt in np.concatenate([hole[:-1], (hole[:-1] + hole[1:]) / 2]):
+        if not _on_boundary(pt, shell):
+            return _inside(pt, shell)
+    return True
+
+
 def polygon_rings(content: bytes) -> list[list[np.ndarray]]:
     """Polygons (shell first, then holes) of one polygon record."""
     stype = struct.unpack("<i", content[:4])[0]
@@ -125,7 +143,7 @@ def polygon_rings(content: bytes) -> list[list[np.ndarray]]:
     for h in holes:
         best = None
         for i, s in enumerate(shells):
-            if _inside(h[0], s) and (best is None or areas[i] < areas[best]):
+            if _hole_inside(h, s) and (best is None or areas[i] < areas[best]):
                 best = i
         if best is None:
             polys.append([h])
@@ -277,14 +295,14 @@ def quarantine(inventory: DataFrame) -> DataFrame:
 def _features_and_failures(batches: Iterator[pd.DataFrame], fields: dict[str, str]) -> Iterator[pd.DataFrame]:
     cols = ["path", "record_no", *fields, "geom", "problem"]
     for pdf in batches:
-        rows = []
         for path, content in zip(pdf["path"], pdf["content"]):
+            rows = []
             feats, inv = decode_archive(path, bytes(content), fields)
             if inv["problem"] is not None:
                 rows.append({"path": path, "problem": inv["problem"]})
             rows.extend({**f, "problem": None} for f in feats)
-        # object columns keep None as NULL whatever mix of rows a batch holds
-        yield pd.DataFrame(rows, columns=cols, dtype=object)
+            # object columns keep None as NULL whatever mix of rows a batch holds
+            yield pd.DataFrame(rows, columns=cols, dtype=object)
 
 
 def decode_archives(archives: DataFrame, fields: dict[str, str] = MASK_FIELDS) -> tuple[DataFrame, DataFrame]:

@@ -62,11 +62,7 @@ DEDUP_STATE = "published_at timestamp_ntz, object_id long"
 
 def _first_arrival(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Per uuid: pass the earliest row (published_at, then object_id) unless the uuid was seen
-    before; rows without uuid all pass. Remembers the passed row in the state."""
-    if key[0] is None:
-        for pdf in batches:
-            yield pdf[["object_id", "uuid", "published_at"]]
-        return
+    before. Remembers the passed row in the state."""
     best = None
     for pdf in batches:
         top = pdf.sort_values(["published_at", "object_id"]).head(1)
@@ -81,11 +77,13 @@ def _first_arrival(key: tuple, batches: Iterator[pd.DataFrame], state: GroupStat
 
 def first_arrivals(alerts: DataFrame) -> DataFrame:
     """Streaming dedup of re-published alerts: the first arrival of each uuid passes; the
-    seen-uuid state lives in the query's checkpoint, so it survives restarts."""
-    return (alerts.select("object_id", "uuid", "published_at")
-                  .groupBy("uuid")
-                  .applyInPandasWithState(_first_arrival, DEDUP_SCHEMA, DEDUP_STATE, "append",
-                                          GroupStateTimeout.NoTimeout))
+    seen-uuid state lives in the query's checkpoint, so it survives restarts. Rows without uuid
+    all pass and take no part in the state."""
+    rows = alerts.select("object_id", "uuid", "published_at")
+    first = (rows.filter(F.col("uuid").isNotNull()).groupBy("uuid")
+                 .applyInPandasWithState(_first_arrival, DEDUP_SCHEMA, DEDUP_STATE, "append",
+                                         GroupStateTimeout.NoTimeout))
+    return first.unionByName(rows.filter(F.col("uuid").isNull()))
 
 
 # ---------------------------------------------------------------------------- running totals

@@ -90,3 +90,13 @@ def test_backlog_year_2023_equals_the_clean(spark, result):
     assert b.groupBy("year").count().filter(F.col("count") != result.routing.count()).count() == 0
     y = b.filter(F.col("year") == 2023).drop("year")
     assert y.join(result.routing, ["object_id", "reason", "destination"], "left_anti").count() == 0
+
+
+def test_year_with_a_half_written_marker_is_finished_once(spark):
+    args = [jobs.table(spark, D, "alerts"), jobs.table(spark, D, "mask_polygons"), jobs._targets(spark, D), fresh_dir(spark, "stopped")]
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{args[3]}/year=2023/_COMPLETE/_temporary/0")
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(path)
+    first = clean_by_mask(spark, *args, resume=True)
+    assert clean_by_mask(spark, *args, resume=True).attempt_dir == first.attempt_dir
+    with pytest.raises(FileExistsError):
+        clean_by_mask(spark, *args)

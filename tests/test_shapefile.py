@@ -2,6 +2,7 @@ import io
 import struct
 import zipfile
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -110,3 +111,40 @@ def test_one_pass_decode_splits_features_and_failures(spark):
     feats, fails = shapefile.decode_archives(df)
     assert sorted((r["path"], r["record_no"]) for r in feats.collect()) == [("good.zip", 1), ("good.zip", 2)]
     assert [tuple(r) for r in fails.collect()] == [("cut.zip", "unreadable_zip")]
+
+
+def _square(x0, y0, size, clockwise=True):
+    ring = np.array([(x0, y0), (x0, y0 + size), (x0 + size, y0 + size), (x0 + size, y0), (x0, y0)], dtype="<f8")
+    return ring if clockwise else ring[::-1]
+
+
+def _record(rings):
+    counts = [len(r) for r in rings]
+    starts = np.concatenate([[0], np.cumsum(counts)[:-1]]).astype("<i4")
+    pts = np.concatenate(rings)
+    box = struct.pack("<4d", pts[:, 0].min(), pts[:, 1].min(), pts[:, 0].max(), pts[:, 1].max())
+    return struct.pack("<i", 5) + box + struct.pack("<ii", len(rings), len(pts)) + starts.tobytes() + pts.astype("<f8").tobytes()
+
+
+@pytest.mark.parametrize("x,y", [(0, 4), (8, 4), (4, 0), (4, 8), (8, 8), (0, 0)])
+def test_hole_touching_a_side_of_its_shell_stays_a_hole(x, y):
+    shell = _square(0, 0, 10)
+    for start in range(4):  # whichever vertex comes first
+        ring = _square(x, y, 2, clockwise=False)[:-1]
+        ring = np.roll(ring, start, axis=0)
+        polys = shapefile.polygon_rings(_record([shell, np.concatenate([ring, ring[:1]])]))
+        assert [len(p) for p in polys] == [2]
+
+
+def test_encrypted_and_oddly_compressed_archives_are_quarantined():
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as z:
+        z.writestr("a.shp", b"x" * 200)
+    plain = buf.getvalue()
+    central = plain.index(b"PK\x01\x02")
+    encrypted, packed = bytearray(plain), bytearray(plain)
+    encrypted[6] |= 1  # made-up damage: the flag bits of both headers say "encrypted"
+    encrypted[central + 8] |= 1
+    packed[8] = packed[central + 10] = 97  # an unknown compression method
+    for content in (encrypted, packed):
+        assert shapefile.decode_archive("p", bytes(content))[1]["problem"] == "unreadable_zip"
