@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from polymask.llm import exact_dedup, packing, personal_data
+from polymask.llm import exact_dedup, language, packing, personal_data, repeats, toxicity
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -28,3 +28,28 @@ def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the copy that stays and the size of its group of equal texts."""
     return exact_dedup.exact_duplicates(table(spark, data_dir, "documents"))
+
+
+def _remainder(n: int):
+    """The fold of a document: the CRC-32 of its id as text, modulo ``n``."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % n
+
+
+def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learnt from four fifths of the labelled ones."""
+    docs = table(spark, data_dir, "documents")
+    held_out = _remainder(5) == 0
+    known = language.learn(docs.filter(~held_out), order=F.xxhash64("doc_id"))
+    return language.predict(docs, known).withColumn("held_out", held_out)
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of every document, learnt from two thirds of the labelled ones."""
+    docs, held_out = table(spark, data_dir, "documents"), _remainder(3) == 1
+    field = toxicity.train(toxicity.sample(docs, table(spark, data_dir, "labels"), ~held_out).persist())
+    return toxicity.score(docs, field).withColumn("held_out", held_out)
+
+
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What stays of every document when runs of 20 words that stand earlier are removed."""
+    return repeats.digest_repeats(table(spark, data_dir, "documents"))
