@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from polymask.llm import exact_dedup, language, packing, personal_data, repeats, toxicity
+from polymask.llm import exact_dedup, language, ngram, packing, personal_data, repeats, toxicity
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -53,3 +53,10 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What stays of every document when runs of 20 words that stand earlier are removed."""
     return repeats.digest_repeats(table(spark, data_dir, "documents"))
+
+
+def score_by_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probabilities of every document under a bigram model of six sevenths of them."""
+    docs, held_out = table(spark, data_dir, "documents"), _remainder(7) == 2
+    model = ngram.train(docs.filter(~held_out))
+    return ngram.score(docs, model).withColumns({"held_out": held_out, "train_tokens": F.lit(model.tokens).cast("long")})

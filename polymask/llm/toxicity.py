@@ -26,6 +26,8 @@ from polymask.llm import words as W
 
 #: Bytes of the word beginnings that are features, besides the whole word.
 BEGINNINGS = (4, 5, 6)
+#: So large a part of the documents with a telling feature must be toxic.
+LEAST_PRECISION = 0.9
 #: A feature can be the reason for a document's label if it is in so large a part of the toxic
 #: documents that its most frequent one is in.
 EXPLAINS = 0.3
@@ -97,46 +99,68 @@ class Field:
         return float(np.clip(-np.expm1(clean - scale), 0.0, 1.0)), each
 
 
-def telling_features(labelled: DataFrame, least_docs: int = 3, least_odds: float = 40.0, most: int = 5000) -> np.ndarray:
+def _per_text(w: W.Words, keys: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of text and feature, each once; with ``keys``, features are places in it and others
+    are left out."""
+    text, found = np.tile(w.texts(), 1 + len(BEGINNINGS)), np.concatenate(features(w))
+    if keys is not None:
+        at = np.minimum(np.searchsorted(keys, found), len(keys) - 1)
+        text, found = text[keys[at] == found], at[keys[at] == found]
+    order = np.lexsort((text, found))
+    text, found = text[order], found[order]
+    new = np.concatenate([[True], (text[1:] != text[:-1]) | (found[1:] != found[:-1])])[:len(text)]
+    return text[new], found[new]
+
+
+def telling_features(labelled: DataFrame, least_docs: int = 3, least_odds: float = 40.0, most: int = 20_000) -> np.ndarray:
     """Hashes of features that toxic documents have at least ``least_odds`` times as often.
 
-    ``labelled`` has ``text`` and ``toxic``. Features are counted once per document; those in
-    fewer than ``least_docs`` toxic documents are left out, and of more than ``most`` the most
-    frequent are looked at. Copies of a toxic document also share its harmless words. These are
-    recognised by their documents having far more frequent candidates, and left out too."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    ``labelled`` has ``text`` and ``toxic``. Features are counted once per document. Looks at the
+    ``most`` features that are in the most toxic documents, and in no fewer than ``least_docs``.
+    Copies of a toxic document also share its harmless words. These are recognised by their
+    documents having far more frequent candidates, and left out too."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            toxic = batch.column("toxic").to_numpy(zero_copy_only=False) == 1
-            for start, stop, w in W.chunks(batch.column("text"), fold_case=True):
-                text = w.texts()
-                pairs = np.unique(np.stack([np.concatenate([text.astype(np.uint64)] * (1 + len(BEGINNINGS))), np.concatenate(features(w))]), axis=1) if len(text) else np.zeros((2, 0), np.uint64)
-                found, inverse = np.unique(pairs[1], return_inverse=True)
-                bad = np.bincount(inverse, toxic[start:stop][pairs[0].astype(np.int64)], len(found)).astype(np.int64)
-                n = np.bincount(inverse, minlength=len(found))
-                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(bad), pa.array(n - bad)], ["feature", "bad", "good"])
+            for _, _, w in W.chunks(batch.column("text"), fold_case=True):
+                found, n = np.unique(_per_text(w)[1], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["feature", "n"])
 
     size = {r["toxic"]: r["count"] for r in labelled.groupBy((F.col("toxic") == 1).alias("toxic")).count().collect()}
-    counts = labelled.select("text", "toxic").mapInArrow(run, "feature long, bad long, good long").groupBy("feature").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
-    odds = (F.col("bad") / max(size.get(True, 0), 1)) / ((F.col("good") + 0.5) / max(size.get(False, 0), 1))
-    rows = counts.filter((F.col("bad") >= least_docs) & (odds >= least_odds)).orderBy(F.desc("bad"), "feature").limit(most).collect()
-    found = np.array([(r["feature"], r["bad"]) for r in rows], np.int64).reshape(-1, 2)
-    found = found[np.argsort(found[:, 0].copy().view(np.uint64))]
-    keys, bad = found[:, 0].copy().view(np.uint64), found[:, 1]
+    toxic, clean = labelled.filter("toxic = 1").select("text"), labelled.filter("toxic = 0").select("text")
+    rows = (toxic.mapInArrow(count, "feature long, n long").groupBy("feature").agg(F.sum("n").alias("n"))
+                 .filter(F.col("n") >= least_docs).orderBy(F.desc("n"), "feature").limit(most).collect())
+    if not rows:
+        return np.zeros(0, np.uint64)
+    keys, bad = np.array([r["feature"] for r in rows], np.int64).view(np.uint64), np.array([r["n"] for r in rows])
+    keys, bad = keys[np.argsort(keys)], bad[np.argsort(keys)]
+
+    def count_known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        good = np.zeros(len(keys), np.int64)
+        for batch in batches:
+            for _, _, w in W.chunks(batch.column("text"), fold_case=True):
+                good += np.bincount(_per_text(w, keys)[1], minlength=len(keys))
+        at = np.flatnonzero(good)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(good[at])], ["at", "n"])
+
+    good = np.zeros(len(keys))
+    for r in clean.mapInArrow(count_known, "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).collect():
+        good[r["at"]] = r["n"]
+    odds = (bad / max(size.get(True, 0), 1)) / ((good + 0.5) / max(size.get(False, 0), 1))
+    sure = (odds >= least_odds) & (bad >= LEAST_PRECISION * (bad + good))
+    keys, bad = keys[sure], bad[sure]
+    if not len(keys):
+        return keys
 
     def explain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, _, w in W.chunks(batch.column("text"), fold_case=True):
-                text, h = np.tile(w.texts(), 1 + len(BEGINNINGS)), np.concatenate(features(w))
-                at = np.minimum(np.searchsorted(keys, h), len(keys) - 1)
-                text, at = np.unique(np.stack([text, at])[:, keys[at] == h], axis=1)
+                text, at = _per_text(w, keys)
                 best = np.zeros(len(w.bounds), np.int64)
                 np.maximum.at(best, text, bad[at])
                 yield pa.RecordBatch.from_arrays([pa.array(at[bad[at] >= EXPLAINS * best[text]])], ["at"])
 
-    if not len(keys):
-        return keys
-    main = labelled.filter("toxic = 1").select("text").mapInArrow(explain, "at long").groupBy("at").count().collect()
-    return keys[np.sort([r["at"] for r in main if 2 * r["count"] >= bad[r["at"]]]).astype(np.int64)]
+    main = toxic.mapInArrow(explain, "at long").groupBy("at").count().collect()
+    return keys[np.sort(np.array([r["at"] for r in main if 2 * r["count"] >= bad[r["at"]]], np.int64))]
 
 
 def train(labelled: DataFrame, least_docs: int = 3, least_odds: float = 40.0, prior: float = 1.0) -> Field:
