@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from polymask.llm import exact_dedup, language, ngram, packing, personal_data, repeats, toxicity
+from polymask.llm import exact_dedup, language, near_dedup, ngram, packing, personal_data, repeats, toxicity
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -60,3 +60,8 @@ def score_by_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = table(spark, data_dir, "documents"), _remainder(7) == 2
     model = ngram.train(docs.filter(~held_out))
     return ngram.score(docs, model).withColumns({"held_out": held_out, "train_tokens": F.lit(model.tokens).cast("long")})
+
+
+def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, its group of texts that share 85 percent of their five-word shingles."""
+    return near_dedup.near_duplicates(table(spark, data_dir, "documents"))
