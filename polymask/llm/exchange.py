@@ -29,7 +29,7 @@ def to_bytes(columns: list[np.ndarray]) -> bytes:
     """Packs equally long arrays. Bytes of one significance stand together, so that the high bytes
     of sorted or small numbers are compressed away by the shuffle."""
     head = np.array([len(columns), len(columns[0])], np.int64).tobytes() + "".join(c.dtype.str.ljust(8) for c in columns).encode()
-    return head + b"".join(np.ascontiguousarray(c.view(np.uint8).reshape(len(c), c.itemsize).T).tobytes() for c in columns)
+    return head + b"".join(np.ascontiguousarray(np.ascontiguousarray(c).view(np.uint8).reshape(len(c), c.itemsize).T).tobytes() for c in columns)
 
 
 def from_bytes(data: bytes) -> list[np.ndarray]:

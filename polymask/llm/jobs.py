@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from polymask.llm import exact_dedup, language, near_dedup, ngram, packing, personal_data, repeats, toxicity
+from polymask.llm import contamination, exact_dedup, language, near_dedup, ngram, packing, page_text, personal_data, repeats, toxicity
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -65,3 +65,13 @@ def score_by_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, its group of texts that share 85 percent of their five-word shingles."""
     return near_dedup.near_duplicates(table(spark, data_dir, "documents"))
+
+
+def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document that holds a benchmark passage, with the passage and how much of it."""
+    return contamination.find_leaks(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def extract_page_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The visible text of every web page, with its layout."""
+    return page_text.extract(table(spark, data_dir, "pages"))

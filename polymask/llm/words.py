@@ -23,6 +23,7 @@ _FOLDED = _BYTES.copy()
 _FOLDED[65:91] = _BYTES[97:123]
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[list(SPACES)] = True
+_IS_MARK = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _powers: list[np.ndarray] = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
@@ -52,9 +53,9 @@ class Words:
     ``first`` and ``last`` are byte positions in ``data`` (last exclusive); ``offsets[i]`` is the
     number of words before text ``i``, with the total at the end."""
 
-    def __init__(self, data: np.ndarray, bounds: np.ndarray, fold_case: bool):
+    def __init__(self, data: np.ndarray, bounds: np.ndarray, fold_case: bool, marks: bool = True):
         self.data, self.bounds = data, bounds
-        inside = ~_IS_SPACE[data]
+        inside = ~(_IS_SPACE if marks else _IS_MARK)[data]
         begins = inside.copy()
         begins[1:] &= ~inside[:-1]
         ends = inside.copy()
@@ -91,8 +92,10 @@ def shingles(hashes: np.ndarray, n: int) -> np.ndarray:
     return mix(out)
 
 
-def chunks(texts: pa.Array, fold_case: bool = False) -> Iterator[tuple[int, int, Words]]:
-    """``(start, stop, words)`` for consecutive slices of a string column; nulls have no words."""
+def chunks(texts: pa.Array, fold_case: bool = False, marks: bool = True) -> Iterator[tuple[int, int, Words]]:
+    """``(start, stop, words)`` for consecutive slices of a string column; nulls have no words.
+
+    Without ``marks``, ASCII marks separate words as spaces do."""
     texts = (texts.combine_chunks() if isinstance(texts, pa.ChunkedArray) else texts).cast(pa.large_string())
     if texts.null_count:
         texts = texts.fill_null("")
@@ -102,5 +105,5 @@ def chunks(texts: pa.Array, fold_case: bool = False) -> Iterator[tuple[int, int,
     while start < len(texts):
         stop = max(start + 1, int(np.searchsorted(bounds, bounds[start] + CHUNK_BYTES, "right")) - 1)
         part = bounds[start:stop + 1]
-        yield start, stop, Words(data[part[0]:part[-1]], part - part[0], fold_case)
+        yield start, stop, Words(data[part[0]:part[-1]], part - part[0], fold_case, marks)
         start = stop
