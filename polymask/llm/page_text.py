@@ -154,9 +154,10 @@ def _render(node: Node, page: Page, as_is: bool) -> None:
             mark = f"{number}. " if node.tag == "ol" else "- "
             _add(page, _lines(child, as_is), mark, " " * len(mark))
         elif child.tag in BLOCKS:
-            page.new_line(child.tag in APART)
+            apart = child.tag in APART and not (node.tag == "li" and child.tag in ("ul", "ol"))
+            page.new_line(apart)
             _render(child, page, as_is or child.tag == "pre")
-            page.new_line(child.tag in APART)
+            page.new_line(apart)
         else:
             _render(child, page, as_is or child.tag == "textarea")
 
