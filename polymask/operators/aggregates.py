@@ -39,17 +39,8 @@ def _union_groups(df: DataFrame, keys: list[str], geom_col: str) -> DataFrame:
     return g.select(*keys, F.when(F.size("_gs") == 1, F.col("_gs")[0]).otherwise(G.union_all("_gs")).alias(geom_col))
 
 
-def meeting_cell(lp: str, rp: str, size: float):
-    """Grid cell (of ``size`` degrees) holding the corner where two overlapping boxes meet:
-    groups the edges of a spatial self-join for local connected-component passes."""
-    x = F.floor(F.greatest(F.col(lp + "xmin"), F.col(rp + "xmin")) / F.lit(size))
-    y = F.floor(F.greatest(F.col(lp + "ymin"), F.col(rp + "ymin")) / F.lit(size))
-    return F.struct(x.alias("x"), y.alias("y")).alias("cell")
-
-
 def dissolve_parts(pieces: DataFrame, by: str, geom_col: str, id_col: str,
-                   cell_size: float | None = None, coarse_cell: float = 1.0,
-                   local_cell: float = 0.25) -> DataFrame:
+                   cell_size: float | None = None, coarse_cell: float = 1.0) -> DataFrame:
     """Union of valid single-polygon ``pieces`` per value of ``by`` (NULL one group), returned
     as one row per polygon of the union: ``(by, component, geom)``.
 
@@ -71,9 +62,8 @@ def dissolve_parts(pieces: DataFrame, by: str, geom_col: str, id_col: str,
                  *[F.col(c).alias("b_" + c) for c in ("xmin", "ymin", "xmax", "ymax")])
     same = (F.col("a_id") < F.col("b_id")) & F.col("a_by").eqNullSafe(F.col("b_by"))
     pairs = bbox_join(a, b, "a_", "b_", cell_size, predicate=same & G.intersects("a_g", "b_g"))
-    edges = pairs.select(F.col("a_id").alias("src"), F.col("b_id").alias("dst"), meeting_cell("a_", "b_", local_cell))
-    comp = connected_components(pieces.select(F.col(id_col).alias("id")), edges, "id", "src", "dst",
-                                group_col="cell")
+    edges = pairs.select(F.col("a_id").alias("src"), F.col("b_id").alias("dst"))
+    comp = connected_components(pieces.select(F.col(id_col).alias("id")), edges)
     tagged = pieces.select(id_col, by, geom_col).join(comp.withColumnRenamed("id", id_col), id_col)
     # Two-level union: per (component, coarse cell of the piece's box corner), then per component.
     coarse = coarse_cell

@@ -1,87 +1,93 @@
-"""Connected components of an edge list, by min-label propagation with pointer jumping.
-
-Every vertex starts with its own id as label. Each round takes, per vertex, the minimum label
-over itself and its neighbours (a partial aggregation, so hub vertices cost no more than any
-other key), then jumps each label to its label's label, which shortens long chains
-geometrically. Labels only ever decrease and always name a vertex of the same component, so the
-fixpoint labels every vertex with the smallest id of its component. Each round's labels are
-checkpointed to the session's checkpoint folder to cut lineage.
-
-Ids may be of any orderable type, structs included. With ``group_col`` (say, the grid cell
-where two shapes meet), a local pass first runs union-find inside each group of edges (bounded
-by the density of one cell) and replaces the edges by stars around each group's smallest id;
-components lying inside one cell are then settled before the first round. Local passes need
-integer ids.
+"""Connected components of an edge list, by hooking and pointer jumping over minimum labels.
+
+Every vertex starts with the smallest id among itself and its neighbours as label. In each round a
+vertex takes the minimum over the labels of its neighbours, the label of its label, and what
+vertices that have just left its label for a smaller one report. The last two shorten chains
+geometrically, whatever the order of ids along them. Labels only ever decrease and always name a
+vertex of the same component, so the fixpoint labels every vertex with the smallest id of its
+component. All messages are merged by a partial aggregation, so hub vertices cost no more than any
+other key. Each round's labels are checkpointed to the session's checkpoint folder to cut lineage.
+
+Ids may be of any orderable type, structs included. Edges between long ids first pass through a local step:
+each task replaces bounded batches of its edges by stars around the smallest id they connect, which
+settles components that lie inside one task's batch.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from polymask.session import checkpoint_dir
 
+#: Edges that a task joins into stars at a time.
+BATCH_EDGES = 1_000_000
+
+
+def smallest_connected(u: np.ndarray, v: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ids in ``u`` and ``v``, and for each the smallest id connected with it."""
+    ids, at = np.unique(np.concatenate([u, v]), return_inverse=True)
+    a, b = np.split(at, 2)
+    group = np.arange(len(ids))
+    while True:
+        low = np.minimum(group[a], group[b])
+        new = group.copy()
+        np.minimum.at(new, group[a], low)
+        np.minimum.at(new, group[b], low)
+        new = new[new]
+        if np.array_equal(new, group):
+            return ids, ids[group]
+        group = new
+
+
+def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held, size = [], 0
 
-def _local_stars(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Union-find over one group's edges: each vertex with the smallest id of its local tree."""
-    ids, inv = np.unique(np.concatenate([pdf["u"].to_numpy(), pdf["v"].to_numpy()]), return_inverse=True)
-    parent = np.arange(len(ids))
+    def joined() -> pa.RecordBatch:
+        rows = pa.Table.from_batches(held)
+        ids, low = smallest_connected(rows.column("u").to_numpy(), rows.column("v").to_numpy())
+        ids, low = ids[ids != low], low[ids != low]
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate([ids, low])), pa.array(np.concatenate([low, ids]))], ["u", "v"])
 
-    def find(x: int) -> int:
-        while parent[x] != x:
-            parent[x] = parent[parent[x]]
-            x = parent[x]
-        return x
-    n = len(pdf)
-    for a, b in zip(inv[:n], inv[n:]):
-        ra, rb = find(a), find(b)
-        if ra != rb:
-            parent[max(ra, rb)] = min(ra, rb)
-    roots = np.array([find(i) for i in range(len(ids))])
-    # ids are sorted, so a root (the smallest index of its tree) is also its smallest id
-    return pd.DataFrame({"u": ids, "v": ids[roots]})
+    for batch in batches:
+        held.append(batch)
+        size += batch.num_rows
+        if size >= BATCH_EDGES:
+            yield joined()
+            held, size = [], 0
+    if size:
+        yield joined()
 
 
-def local_stars(edges: DataFrame, group_col: str) -> DataFrame:
-    """Edges (u, v) replaced by (vertex, smallest id of its tree) per group: same components."""
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        return _local_stars(pdf)
-    stars = edges.groupBy(group_col).applyInPandas(run, "u long, v long")
-    return stars.filter(F.col("u") != F.col("v"))
+def _both_ways(edges: DataFrame) -> DataFrame:
+    """Every edge in both directions, once."""
+    if {kind for _, kind in edges.dtypes} == {"bigint"}:
+        return edges.mapInArrow(_stars, "u long, v long").distinct()
+    ways = F.array(F.struct("u", "v"), F.struct(F.col("v").alias("u"), F.col("u").alias("v")))
+    return edges.select(F.explode(ways).alias("e")).select("e.u", "e.v").distinct()
 
 
 def connected_components(vertices: DataFrame, edges: DataFrame, id_col: str = "id",
-                         src: str = "src", dst: str = "dst",
-                         group_col: str | None = None) -> DataFrame:
+                         src: str = "src", dst: str = "dst") -> DataFrame:
     """Returns ``(id, component)`` for every vertex, ``component`` being the smallest id among
     the vertices connected to it (itself included) through ``edges`` in either direction."""
     checkpoint_dir(vertices.sparkSession)
-    if group_col:
-        edges = local_stars(edges.select(F.col(group_col), F.col(src).alias("u"), F.col(dst).alias("v")), group_col)
-        src, dst = "u", "v"
     e = edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).filter(F.col("u") != F.col("v"))
-    e = e.union(e.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct().checkpoint()
-    labels = vertices.select(F.col(id_col).alias("id")).distinct().withColumn("label", F.col("id"))
-    if group_col:
-        # start from the local trees' smallest ids: components inside one group are settled
-        first = e.groupBy("u").agg(F.min("v").alias("_m"))
-        labels = (labels.join(first, labels["id"] == first["u"], "left")
-                        .select("id", F.least(F.col("label"), F.coalesce(F.col("_m"), F.col("label"))).alias("label")))
-    labels = labels.checkpoint()
+    e = _both_ways(e).checkpoint()
+    own = vertices.select(F.col(id_col).alias("id"), F.col(id_col).alias("label"))
+    labels = (own.unionByName(e.select(F.col("u").alias("id"), F.col("v").alias("label")))
+                 .groupBy("id").agg(F.min(F.least("id", "label")).alias("label")).withColumn("old", F.col("id")).checkpoint())
+    none = F.lit(None).cast(labels.schema["label"].dataType).alias("old")
     while True:
-        from_neighbours = e.join(labels.withColumnRenamed("id", "u"), "u").select(F.col("v").alias("id"), "label")
-        own = labels.select("id", "label", F.col("label").alias("old"))
-        cand = own.unionByName(from_neighbours.withColumn("old", F.lit(None).cast(labels.schema["label"].dataType)))
-        step = cand.groupBy("id").agg(F.min("label").alias("label"), F.min("old").alias("old"))
-        hop = step.select(F.col("id").alias("hid"), F.col("label").alias("hlabel"))
-        jumped = (step.join(hop, step["label"] == hop["hid"], "left")
-                      .select("id", F.least(F.col("label"), F.coalesce(F.col("hlabel"), F.col("label"))).alias("label"),
-                              "old"))
-        jumped = jumped.checkpoint()
-        changed = jumped.filter(F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped.select("id", "label")
-        if changed == 0:
-            break
-    return labels.select(F.col("id").alias(id_col), F.col("label").alias("component"))
+        asks = e.unionByName(labels.filter("label != id").select(F.col("label").alias("u"), F.col("id").alias("v")))
+        told = asks.join(labels.select(F.col("id").alias("u"), "label"), "u").select(F.col("v").alias("id"), "label", none)
+        left = labels.filter("label != old").select(F.col("old").alias("id"), "label", none)
+        kept = labels.select("id", "label", F.col("label").alias("old"))
+        labels = (kept.unionByName(told).unionByName(left)
+                      .groupBy("id").agg(F.min("label").alias("label"), F.min("old").alias("old")).checkpoint())
+        if labels.filter("label != old").isEmpty():
+            return labels.select(F.col("id").alias(id_col), F.col("label").alias("component"))

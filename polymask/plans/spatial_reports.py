@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from polymask.functions import geometry as G
-from polymask.operators.aggregates import dissolve_parts, explode_parts, meeting_cell
+from polymask.operators.aggregates import dissolve_parts, explode_parts
 from polymask.operators.components import connected_components
 from polymask.operators.spatial_join import bbox_join, with_bbox
 from polymask.plans.mask import mask_pieces
@@ -60,7 +60,7 @@ def overlapping_alert_pairs(alerts: DataFrame) -> DataFrame:
     return out.filter(F.col("overlap_m2") > 0)
 
 
-def alert_clusters(alerts: DataFrame, local_cell: float = 0.25) -> DataFrame:
+def alert_clusters(alerts: DataFrame) -> DataFrame:
     """Connected groups of alerts whose repaired shapes touch or overlap, transitively:
     (object_id, cluster_id = smallest object_id, cluster_size).
 
@@ -78,14 +78,14 @@ def alert_clusters(alerts: DataFrame, local_cell: float = 0.25) -> DataFrame:
     right = shapes.select(F.col("object_id").alias("ib"), F.col("g").alias("gb"),
                           *[F.col(c).alias("b_" + c) for c in ("xmin", "ymin", "xmax", "ymax")])
     edges = (bbox_join(left, right, "a_", "b_", predicate=(F.col("ia") < F.col("ib")) & G.intersects("ga", "gb"))
-             .select(F.col("ia").alias("src"), F.col("ib").alias("dst"), meeting_cell("a_", "b_", local_cell)))
-    comp = connected_components(shapes.select(F.col("object_id").alias("id")), edges, group_col="cell")
+             .select(F.col("ia").alias("src"), F.col("ib").alias("dst")))
+    comp = connected_components(shapes.select(F.col("object_id").alias("id")), edges)
     labelled = member.join(comp.withColumnRenamed("id", "rep"), "rep").select("object_id", F.col("component").alias("cluster_id"))
     sizes = labelled.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labelled.join(sizes, "cluster_id").select("object_id", "cluster_id", "cluster_size")
 
 
-def mask_components(raw: DataFrame, year: int = 2023, local_cell: float = 0.25) -> DataFrame:
+def mask_components(raw: DataFrame, year: int = 2023) -> DataFrame:
     """(gid, component_id): connected groups of same-class mask pieces that the dissolve merges,
     component_id being the smallest gid among the component's pieces.
 
@@ -104,8 +104,8 @@ def mask_components(raw: DataFrame, year: int = 2023, local_cell: float = 0.25)
                      *[F.col(c).alias("b_" + c) for c in ("xmin", "ymin", "xmax", "ymax")])
     same = (F.col("ia") < F.col("ib")) & F.col("ca").eqNullSafe(F.col("cb"))
     edges = (bbox_join(left, right, "a_", "b_", predicate=same & G.intersects("ga", "gb"))
-             .select(F.col("ia").alias("src"), F.col("ib").alias("dst"), meeting_cell("a_", "b_", local_cell)))
-    comp = connected_components(p.select(F.col("_pid").alias("id")), edges, group_col="cell")
+             .select(F.col("ia").alias("src"), F.col("ib").alias("dst")))
+    comp = connected_components(p.select(F.col("_pid").alias("id")), edges)
     tagged = member.join(comp.select(F.col("id").alias("_rep"), "component"), "_rep")
     first_gid = tagged.groupBy("component").agg(F.min("gid").alias("component_id"))
     return tagged.join(first_gid, "component").select("gid", "component_id").distinct()

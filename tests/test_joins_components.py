@@ -78,12 +78,16 @@ def test_components_on_struct_ids(spark):
     assert got == {(3, 1): (1, 2), (1, 2): (1, 2), (2, 0): (2, 0)}
 
 
-def test_local_pass_gives_the_same_components(spark):
+def test_chain_with_ids_in_any_order(spark, monkeypatch):
+    """Rounds grow with the logarithm of a chain's length, also when ids jump up and down along it."""
     rng = random.Random(5)
-    ids = list(range(1, 300))
-    edges = [(rng.choice(ids), rng.choice(ids), rng.randrange(4)) for _ in range(200)]
-    edges += [(i, i + 1, i % 7) for i in range(200, 290)]  # a chain crossing groups
-    v = spark.createDataFrame([(i,) for i in ids], "id long")
-    e = spark.createDataFrame(edges, "src long, dst long, cell int")
-    got = {r["id"]: r["component"] for r in connected_components(v, e, group_col="cell").collect()}
-    assert got == union_find(ids, [(a, b) for a, b, _ in edges])
+    ids = [f"{i:04d}" for i in range(400)]
+    rng.shuffle(ids)
+    rounds = []
+    checkpoint = type(spark.range(1)).checkpoint
+    monkeypatch.setattr(type(spark.range(1)), "checkpoint", lambda self, *a: rounds.append(1) or checkpoint(self, *a))
+    v = spark.createDataFrame([(i,) for i in [*ids, "alone"]], "id string")
+    e = spark.createDataFrame(list(zip(ids, ids[1:])), "src string, dst string")
+    got = {r["id"]: r["component"] for r in connected_components(v, e).collect()}
+    assert got == {i: "0000" for i in ids} | {"alone": "alone"}
+    assert len(rounds) < 25
