@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from polymask.llm import words as W
-from polymask.operators.components import connected_components
+from polymask.operators.components import connected_components, smallest_connected
 from polymask.session import fresh_dir
 
 COORDINATES = 96
@@ -151,6 +151,18 @@ def _combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(W.mix(keys).view(np.int64))], ["id", "post"])
 
 
+def joined_by_source(links: DataFrame) -> DataFrame:
+    """Fewer links that connect the same sets. A set has a link for each posting or block it was
+    linked in; side by side in one task, these shrink to one link per set and a few between the
+    sets they lead to."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _whole_groups(batches, "src", 1_000_000):
+            ids, low = smallest_connected(rows.column("src").to_numpy(), rows.column("dst").to_numpy())
+            yield pa.RecordBatch.from_arrays([pa.array(ids[ids != low]), pa.array(low[ids != low])], ["src", "dst"])
+
+    return links.repartition("src").sortWithinPartitions("src").mapInArrow(run, "src long, dst long").distinct()
+
+
 def families(sets: DataFrame) -> DataFrame:
     """``id, family`` for sets that may be similar to another; ``sets`` has one row per set."""
     posts = sets.select("id", F.explode("posts").alias("post"))
@@ -162,7 +174,8 @@ def families(sets: DataFrame) -> DataFrame:
     long = signs.join(met.filter(F.col("length") > LONG_POSTING).select("id").distinct(), "id", "left_semi")
     again = long.mapInArrow(_combine, "id long, post long").checkpoint()
     first = again.groupBy("post").agg(F.min("id").alias("dst"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
-    links = links.unionByName(again.join(first, "post").filter("id != dst").select(F.col("id").alias("src"), "dst")).distinct().checkpoint()
+    links = links.unionByName(again.join(first, "post").filter("id != dst").select(F.col("id").alias("src"), "dst"))
+    links = joined_by_source(links).checkpoint()
     members = links.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
     return connected_components(members, links).withColumnRenamed("component", "family")
 
@@ -241,7 +254,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, shingle_words: int = 5,
     signed = spark.read.parquet(path)
     firsts = signed.filter("set_id IS NOT NULL").groupBy("set_id").agg(F.min("id").alias("first")).checkpoint()
     sets = signed.join(firsts.select(F.col("first").alias("id")), "id", "left_semi")
-    links = similar_sets(rows, families(sets), shingle_words, percent).distinct().checkpoint()
+    links = joined_by_source(similar_sets(rows, families(sets), shingle_words, percent)).checkpoint()
     members = links.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
     groups = connected_components(members, links).withColumnRenamed("id", "first")
     known = signed.select("id", "n_shingles", "set_id").join(firsts, "set_id", "left").join(groups, "first", "left")
