@@ -1,10 +1,13 @@
 """Benchmark passages in documents, also reworded ones, found by latent semantic retrieval.
 
 The passages' TF-IDF matrix is reduced by a randomised singular value decomposition; its products
-are summed over Spark tasks. Documents are read in overlapping windows of words. A window whose
-latent vector points the same way as that of a passage makes the two a candidate. It is confirmed
-when enough of the passage's words stand near the window in the same order, among them most of the
-passage's rarest words, without which its answer cannot be told.
+are summed over Spark tasks. Documents are read in overlapping windows of words, and passages are
+cut into pieces as long as a window, so that the two can be compared however long a passage is. A
+window whose latent vector points the same way as that of a piece makes document and passage a
+candidate. It is confirmed when enough of the whole passage's words stand near the window in the
+same order, among them most of the passage's rarest words, without which its answer cannot be told.
+
+Passages of a few words leave nothing to reword. They are found by their exact word sequence.
 
 Only the passages' own vocabulary is kept, as 2**19 hashed features at most, and passages are
 compared in blocks, so a task's memory does not grow with the benchmark or the corpus.
@@ -26,14 +29,15 @@ from polymask.llm import words as W
 FEATURE_BITS = 19
 #: Directions of the latent space, and extra ones while it is sought.
 RANK, EXTRA = 64, 8
-#: Words in a window, and from one window to the next.
-WINDOW, STEP = 24, 8
-#: Shorter passages are too common to tell a leak.
+#: Words in a window, from one window to the next, and in the shortest passage sought with it: a
+#: passage much shorter than the window would be drowned by its neighbours.
+WINDOWS = ((24, 8, 16), (12, 4, 8))
+#: Shorter passages are found by their exact words.
 LEAST_WORDS = 8
 #: Windows with fewer words that are among the rarest of some passage cannot hold most of one.
 LEAST_RARE = 2
-#: Passages in one block of the search.
-ITEM_BLOCK = 20_000
+#: Bytes of passages in one block of the search, and cosines that are held at a time.
+BLOCK_BYTES, COSINES = 4 << 20, 1 << 23
 
 
 def _features(w: W.Words) -> np.ndarray:
@@ -124,55 +128,92 @@ def find_leaks(docs: DataFrame, passages: DataFrame, id_col: str = "doc_id", tex
     """``id_col, item_col, similarity`` for every document and benchmark passage found in it.
 
     ``similarity`` is the part of the passage's words that stand in the document in order. Documents
-    without a passage have no row. Null and empty texts hold nothing and passages under eight words
-    are not sought. Repeated passages are each reported; a null id is passed on."""
+    without a passage have no row. Null and empty texts hold nothing. Passages under eight words
+    must stand in the document word for word. Repeated passages are each reported; a null id is
+    passed on."""
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     items = passages.select(F.col(item_col).alias("item"), F.coalesce(F.col(item_text_col), F.lit("")).alias("text")).filter("trim(text) != ''")
     schema = f"id {rows.schema['id'].dataType.simpleString()}, item {items.schema['item'].dataType.simpleString()}, similarity double"
     space = fit(items.select("text"))
     out = docs.sparkSession.createDataFrame([], schema)
     if space is not None:
-        blocks = max(1, -(-items.count() // ITEM_BLOCK))
+        blocks = -(-items.agg(F.sum(F.octet_length("text"))).first()[0] // BLOCK_BYTES)
         for block in range(blocks):
             some = items.filter(F.expr(f"pmod(xxhash64(item, text), {blocks}) = {block}")).toArrow()
             out = out.unionByName(rows.mapInArrow(_search(space, some, least_cosine, least_order, least_rare), schema))
     return out.select(F.col("id").alias(id_col), F.col("item").alias(item_col), "similarity")
 
 
+def _pieces(length: int, window: int) -> list[int]:
+    """Where the pieces of a passage begin; the last one ends with the passage."""
+    return [*range(0, length - window, window), max(length - window, 0)]
+
+
+def _windows(offsets: np.ndarray, step: int) -> tuple[np.ndarray, np.ndarray]:
+    """The text and the first word of every window; each text begins with a new one."""
+    count = -(-np.diff(offsets) // step)
+    text = np.repeat(np.arange(len(count)), count)
+    return text, offsets[text] + step * (np.arange(len(text)) - np.repeat(np.cumsum(count) - count, count))
+
+
 def _search(space: Space, items: pa.Table, least_cosine: float, least_order: float, least_rare: float):
     words: list[np.ndarray] = []
-    for _, _, w in W.chunks(items.column("text"), True, marks=False):
+    exact: dict[int, dict[int, list[int]]] = {}
+    for start, _, w in W.chunks(items.column("text"), True, marks=False):
         words += np.split(_features(w), w.offsets[1:-1])
-    sought = [i for i, x in enumerate(words) if len(x) >= LEAST_WORDS]
-    names = items.column("item").take(pa.array(sought, pa.int64())).to_pylist()
-    words = [words[i] for i in sought]
-    rare = [set(x[np.argsort(-space.weights[space.row[x]], kind="stable")[:max(3, len(x) // 4)]].tolist()) for x in words]
-    latent = np.concatenate([space.project(space.row[x][None, :]) for x in words]) if words else np.zeros((0, 1), np.float32)
+        length, hashes = np.diff(w.offsets), w.hashes()
+        for n in range(1, LEAST_WORDS):
+            for i in np.flatnonzero(length == n).tolist():
+                run = int(W.shingles(hashes[w.offsets[i]:w.offsets[i + 1]], n)[0])
+                exact.setdefault(n, {}).setdefault(run, []).append(start + i)
+    names = items.column("item").to_pylist()
+    rare = {i: set(x[np.argsort(-space.weights[space.row[x]], kind="stable")[:max(3, len(x) // 4)]].tolist()) for i, x in enumerate(words) if len(x) >= LEAST_WORDS}
+    nothing = len(space.weights) - 1
     telling = np.zeros(len(space.weights), np.int64)
-    telling[[space.row[f] for some in rare for f in some]] = 1
+    telling[[space.row[f] for some in rare.values() for f in some]] = 1
+    sought, longest = [], np.inf
+    for window, step, least in WINDOWS:
+        pieces = [(i, a) for i in rare if least <= len(words[i]) < longest for a in _pieces(len(words[i]), window)]
+        if pieces:
+            rows = np.full((len(pieces), window), nothing, np.int32)
+            for k, (i, a) in enumerate(pieces):
+                part = words[i][a:a + window]
+                rows[k, :len(part)] = space.row[part]
+            sought.append((window, step, np.array([i for i, _ in pieces]), space.project(rows).T))
+        longest = least
+
+    def exactly(w: W.Words) -> Iterator[tuple[int, int]]:
+        hashes, text = w.hashes(), w.texts()
+        for n, known in exact.items():
+            runs = W.shingles(hashes, n)
+            at = np.flatnonzero(np.isin(runs, np.array(list(known), np.uint64)))
+            at = at[text[at] == text[at + n - 1]]
+            for t, run in set(zip(text[at].tolist(), runs[at].tolist())):
+                yield from ((t, k) for k in known[run])
+
+    def candidates(w: W.Words, at: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """Text, passage, first word and length of each window that resembles a piece."""
+        for window, step, owner, latent in sought:
+            text, begin = _windows(w.offsets, step)
+            end = np.minimum(begin + window, w.offsets[text + 1])
+            seen = np.concatenate([[0], np.cumsum(telling[at])])
+            some = np.flatnonzero(seen[end] - seen[begin] >= LEAST_RARE)
+            for part in np.array_split(some, len(some) * len(owner) // COSINES + 1):
+                place = begin[part, None] + np.arange(window)
+                rows = np.where(place < end[part, None], at[np.minimum(place, len(at) - 1)], nothing)
+                i, k = np.nonzero(space.project(rows) @ latent >= least_cosine)
+                yield from sorted(set(zip(text[part[i]].tolist(), owner[k].tolist(), begin[part[i]].tolist(), [window] * len(i))))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, stop, w in W.chunks(batch.column("text"), True, marks=False):
-                if not len(w.first) or not words:
+            for start, _, w in W.chunks(batch.column("text"), True, marks=False):
+                if not len(w.first):
                     continue
                 found = _features(w)
-                at = np.append(space.row[found], np.full(WINDOW, len(space.weights) - 1, np.int32))
-                seen = np.concatenate([[0], np.cumsum(telling[at])])
-                begin = np.arange(0, len(found), STEP)
-                begin = begin[seen[begin + WINDOW] - seen[begin] >= LEAST_RARE]
-                text = np.searchsorted(w.offsets, begin + STEP // 2, "right") - 1
-                pairs: set[tuple[int, int, int]] = set()
-                for a in range(0, len(begin), 4096):
-                    close = space.project(at[begin[a:a + 4096, None] + np.arange(WINDOW)]) @ latent.T
-                    for i, k in zip(*np.nonzero(close >= least_cosine)):
-                        for t in {int(text[a + i]), int(np.searchsorted(w.offsets, begin[a + i], "right") - 1)}:
-                            if t < stop - start:
-                                pairs.add((t, int(k), int(begin[a + i])))
-                best: dict[tuple[int, int], float] = {}
-                for t, k, b in sorted(pairs):
+                best: dict[tuple[int, int], float] = dict.fromkeys(exactly(w), 1.0)
+                for t, k, b, window in candidates(w, space.row[found]):
                     if best.get((t, k), 0) < 1:
-                        low, high = max(w.offsets[t], b - len(words[k])), min(w.offsets[t + 1], b + WINDOW + len(words[k]))
+                        low, high = max(w.offsets[t], b - len(words[k])), min(w.offsets[t + 1], b + window + len(words[k]))
                         near = found[low:high].tolist()
                         if len(rare[k].intersection(near)) >= least_rare * len(rare[k]):
                             share = common_subsequence(words[k].tolist(), near) / len(words[k])

@@ -183,6 +183,19 @@ def test_leaks_also_when_reworded(spark, docs, nothing, texts):
     assert contamination.find_leaks(nothing, items).count() == contamination.find_leaks(docs, items.limit(0)).count() == 0
 
 
+def test_leaks_of_any_length_in_documents_of_any_length(spark):
+    rng = random.Random(8)
+    words = ["".join(rng.choices("abdeinorst", k=rng.randint(3, 9))) for _ in range(5000)]
+    prose = lambda n: " ".join(rng.choices(words, k=n))
+    passages = {n: prose(n) for n in (1, 3, 7, 8, 11, 15, 16, 24, 60, 200, 1500)}
+    items = spark.createDataFrame([*passages.items(), *((10_000 + k, prose(30)) for k in range(200))], "item_id long, text string")
+    rows = [(n, f"{prose(rng.randint(30, 90))} {p} {prose(50)}") for n, p in passages.items()] + [(-n, p) for n, p in passages.items()]
+    found = contamination.find_leaks(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1), items).filter("item_id > 7")
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, abs(i)) for i, _ in rows if abs(i) > 7}
+    short = contamination.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), items).filter("item_id <= 7")
+    assert {(r.doc_id, r.item_id) for r in short.collect()} == {(i, n) for i, t in rows for n in (1, 3, 7) if f" {passages[n]} " in f" {t} "}
+
+
 def test_languages_and_toxicity(spark, nothing):
     rng = random.Random(5)
     words = {"aa": ["mano", "tori", "sela", "punta", "rivo"], "bb": ["strek", "gruft", "wacht", "holz", "knebt"]}
