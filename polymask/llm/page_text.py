@@ -17,7 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-HIDDEN = frozenset("head script style template noscript iframe object svg math canvas audio video datalist title".split())
+HIDDEN = frozenset("head script style template noscript iframe object canvas audio video datalist title".split())
+#: Elements that may stand in a head; anything else ends it.
+IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
+#: Further elements that are not drawn inside drawings and formulas.
+NOT_DRAWN = {"svg": frozenset("defs desc metadata symbol clippath mask pattern marker".split()), "math": frozenset(["annotation", "annotation-xml"])}
 APART = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure".split())
 BLOCKS = APART | frozenset("html body div section article aside header footer nav main address fieldset form li dt dd tr caption figcaption details summary hr legend".split())
 #: Open elements that a new one ends, and the elements that this does not reach beyond.
@@ -28,20 +32,22 @@ IMPLIED = {
     "thead": ({"caption"}, {"table"}), "option": ({"option"}, {"select"}), "body": ({"head"}, set()),
 }
 _BLANKS = re.compile(r"[ \t\n\r\f]+")
-_UNSEEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
+_UNSEEN = re.compile(r"(?<![\w-])(?:display\s*:\s*none|visibility\s*:\s*hidden)(?![\w-])", re.I)
 #: Deeper elements are treated as if they stood at this depth.
 DEEPEST = 200
 
 
 class Node:
-    __slots__ = ("tag", "attributes", "children")
+    """An element; ``within`` is "svg" or "math" inside a drawing or formula."""
 
-    def __init__(self, tag: str, attributes: dict[str, str | None]):
-        self.tag, self.attributes, self.children = tag, attributes, []
+    __slots__ = ("tag", "attributes", "children", "within")
+
+    def __init__(self, tag: str, attributes: dict[str, str | None], within: str = ""):
+        self.tag, self.attributes, self.children, self.within = tag, attributes, [], within
 
     @property
     def hidden(self) -> bool:
-        return self.tag in HIDDEN or "hidden" in self.attributes or bool(_UNSEEN.search(self.attributes.get("style") or ""))
+        return self.tag in HIDDEN or self.tag in NOT_DRAWN.get(self.within, ()) or "hidden" in self.attributes or bool(_UNSEEN.search(self.attributes.get("style") or ""))
 
 
 class Tree(HTMLParser):
@@ -55,19 +61,26 @@ class Tree(HTMLParser):
     def handle_starttag(self, tag, attrs):
         if tag == "html":
             return
+        if self.open[-1].tag == "head" and tag not in IN_HEAD:
+            self.open.pop()
         ends, bounds = ({"p"}, {"td", "th", "li", "dd", "button"}) if tag in BLOCKS and tag not in IMPLIED else IMPLIED.get(tag, (set(), set()))
         for at in range(len(self.open) - 1, 0, -1):
             if self.open[at].tag in bounds:
                 break
             if self.open[at].tag in ends:
                 del self.open[at:]
-        node = Node(tag, dict(attrs))
-        self.open[-1].children.append(node)
+        parent = self.open[-1]
+        within = parent.tag if parent.tag in NOT_DRAWN else "" if parent.tag == "foreignobject" else parent.within
+        node = Node(tag, dict(attrs), within)
+        parent.children.append(node)
         if tag not in VOID and len(self.open) < DEEPEST:
             self.open.append(node)
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
+        node = self.open[-1]
+        if node.tag == tag and (node.within or tag in NOT_DRAWN) and not node.children:  # elsewhere the slash means nothing
+            self.open.pop()
 
     def handle_endtag(self, tag):
         for at in range(len(self.open) - 1, 0, -1):
@@ -78,6 +91,8 @@ class Tree(HTMLParser):
                 break
 
     def handle_data(self, data):
+        if self.open[-1].tag == "head" and _BLANKS.sub("", data):
+            self.open.pop()
         self.open[-1].children.append(data)
 
 
@@ -158,12 +173,17 @@ def _render(node: Node, page: Page, as_is: bool) -> None:
             page.new_line(apart)
             _render(child, page, as_is or child.tag == "pre")
             page.new_line(apart)
+        elif child.within == "svg" and child.tag in ("text", "foreignobject"):
+            page.new_line()
+            _render(child, page, as_is)
+            page.new_line()
         else:
             _render(child, page, as_is or child.tag == "textarea")
 
 
 def _table(table: Node) -> list[str]:
-    """A line per row and line of its cells, in columns as wide as their widest cell."""
+    """A line per row and line of its cells, in columns as wide as their widest cell. What stands
+    in the table but in no cell comes before it."""
     above: list[str] = []
     rows: list[list[list[str]]] = []
     left = [table]
@@ -171,8 +191,10 @@ def _table(table: Node) -> list[str]:
         node = left.pop(0)
         inner = [c for c in node.children if isinstance(c, Node) and not c.hidden]
         if node.tag == "tr":
-            cells = []
-            for c in inner:
+            cells, loose = [], Node("div", {})
+            loose.children = [c for c in node.children if isinstance(c, str) or c.tag not in ("td", "th")]
+            above += _lines(loose)
+            for c in (c for c in inner if c.tag in ("td", "th")):
                 span = c.attributes.get("colspan") or "1"
                 cells += [_lines(c)] + [[]] * (min(int(span), 100) - 1 if span.isascii() and span.isdigit() and int(span) else 0)
             rows.append(cells)

@@ -238,3 +238,15 @@ def test_page_text():
     assert page_text.visible_text(html) == "Top\n\nOne two three\n\nNext\nline\n\n- a\n- b\n  1. c\n\nName       n\nLong name  1\n\nx\n  y"
     assert page_text.visible_text(None) == page_text.visible_text("") == ""
     assert page_text.visible_text("<div>" * 5000 + "deep &amp; wide") == "deep & wide"
+
+
+@pytest.mark.parametrize("html, text", [
+    ("<head><title>T</title><p>Text", "Text"),
+    ("<head>\n<meta charset=utf-8>\nText <b>too</b>", "Text too"),
+    ("<div style='backface-visibility: hidden'>seen</div><div style='color:red;Visibility:hidden'>no</div>", "seen"),
+    ("<p>If <math><mi>x</mi><mo>=</mo><mn>1</mn><annotation>no</annotation></math> then", "If x=1 then"),
+    ("<svg><defs/><title>no</title><path d='M0'/><text>North</text><text>South</text></svg>", "North\nSouth"),
+    ("<table><tr>loose <b>words</b><td>a<td>b</table>", "loose words\na  b"),
+])
+def test_page_text_keeps_what_browsers_show(html, text):
+    assert page_text.visible_text(html) == text
