@@ -33,8 +33,8 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group whose texts share at least 85 percent of their shingles."""
-    return _keep(docs, near_dedup.near_duplicates(docs), F.col("kept"))
+    """One document of each group whose texts share at least 80 percent of their shingles."""
+    return _keep(docs, near_dedup.near_duplicates(docs, percent=80), F.col("kept"))
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -32,13 +32,14 @@ COORDINATES = 96
 POSTED, LEAST_MATCHES = 10, 58
 #: Longest posting whose members are compared with each other.
 LONG_POSTING = 256
-#: For members of longer ones: the number of combinations and of coordinates in each.
-COMBINATIONS, COMBINED = 48, 7
+#: For members of longer ones: the number of coordinates in a combination, and of combinations, by
+#: the least percentage they are enough for. At it, a pair shares none in about 1 of 20,000 cases.
+COMBINED, COMBINATIONS = 7, {85: 48, 80: 96}
 #: Sets of a family that are compared as one block.
 BLOCK = 400
 _random = np.random.default_rng(7)
 _FACTORS = _random.integers(1, 1 << 63, COORDINATES, dtype=np.uint64) | np.uint64(1)
-_CHOICES = np.stack([_random.choice(COORDINATES, COMBINED, replace=False) for _ in range(COMBINATIONS)])
+_CHOICES = np.stack([_random.choice(COORDINATES, COMBINED, replace=False) for _ in range(max(COMBINATIONS.values()))])
 
 
 def shingle_sets(w: W.Words, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -141,14 +142,18 @@ def _count_matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             yield _links(some, where[np.concatenate(a)], where[np.concatenate(b)])
 
 
-def _combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        signs = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint8).reshape(-1, COORDINATES).astype(np.uint64)
-        for k, choice in enumerate(_CHOICES):
-            keys = np.full(len(signs), k, np.uint64)
-            for c in choice:
-                keys = keys << np.uint64(8) | signs[:, c]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(W.mix(keys).view(np.int64))], ["id", "post"])
+def _combine(percent: int):
+    choices = _CHOICES[:next(n for least, n in COMBINATIONS.items() if percent >= least)]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            signs = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint8).reshape(-1, COORDINATES).astype(np.uint64)
+            for k, choice in enumerate(choices):
+                keys = np.full(len(signs), k, np.uint64)
+                for c in choice:
+                    keys = keys << np.uint64(8) | signs[:, c]
+                yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(W.mix(keys).view(np.int64))], ["id", "post"])
+    return run
 
 
 def joined_by_source(links: DataFrame) -> DataFrame:
@@ -163,8 +168,8 @@ def joined_by_source(links: DataFrame) -> DataFrame:
     return links.repartition("src").sortWithinPartitions("src").mapInArrow(run, "src long, dst long").distinct()
 
 
-def families(sets: DataFrame) -> DataFrame:
-    """``id, family`` for sets that may be similar to another; ``sets`` has one row per set."""
+def families(sets: DataFrame, percent: int) -> DataFrame:
+    """``id, family`` for sets that may be as similar as ``percent`` to another; ``sets`` has one row per set."""
     posts = sets.select("id", F.explode("posts").alias("post"))
     length = posts.groupBy("post").agg(F.count(F.lit(1)).alias("length")).filter("length > 1")
     met = posts.join(length, "post").checkpoint()
@@ -172,7 +177,7 @@ def families(sets: DataFrame) -> DataFrame:
     short = met.filter(F.col("length") <= LONG_POSTING).select("id", "post").join(signs, "id").repartition("post").sortWithinPartitions("post")
     links = short.select("post", "id", "signature").mapInArrow(_count_matches, "src long, dst long")
     long = signs.join(met.filter(F.col("length") > LONG_POSTING).select("id").distinct(), "id", "left_semi")
-    again = long.mapInArrow(_combine, "id long, post long").checkpoint()
+    again = long.mapInArrow(_combine(percent), "id long, post long").checkpoint()
     first = again.groupBy("post").agg(F.min("id").alias("dst"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
     links = links.unionByName(again.join(first, "post").filter("id != dst").select(F.col("id").alias("src"), "dst"))
     links = joined_by_source(links).checkpoint()
@@ -254,7 +259,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, shingle_words: int = 5,
     signed = spark.read.parquet(path)
     firsts = signed.filter("set_id IS NOT NULL").groupBy("set_id").agg(F.min("id").alias("first")).checkpoint()
     sets = signed.join(firsts.select(F.col("first").alias("id")), "id", "left_semi")
-    links = joined_by_source(similar_sets(rows, families(sets), shingle_words, percent)).checkpoint()
+    links = joined_by_source(similar_sets(rows, families(sets, percent), shingle_words, percent)).checkpoint()
     members = links.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
     groups = connected_components(members, links).withColumnRenamed("id", "first")
     known = signed.select("id", "n_shingles", "set_id").join(firsts, "set_id", "left").join(groups, "first", "left")

@@ -250,3 +250,12 @@ def test_page_text():
 ])
 def test_page_text_keeps_what_browsers_show(html, text):
     assert page_text.visible_text(html) == text
+
+
+def test_pipeline_drops_texts_that_share_four_fifths(spark):
+    import corpus_pipeline
+
+    words = [f"w{k}" for k in range(104)]
+    near = [w if k not in (30, 60) else "other" for k, w in enumerate(words)]  # 90 of 110 shingles are shared
+    docs = spark.createDataFrame([(8, " ".join(words)), (7, " ".join(near))], "doc_id long, text string")
+    assert [r.doc_id for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()] == [7]
