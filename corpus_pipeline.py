@@ -16,31 +16,53 @@ from polymask.llm.jobs import table
 from polymask.session import fresh_dir
 
 
-def _keep(docs: DataFrame, judged: DataFrame, keep) -> DataFrame:
-    """Rows of ``docs`` whose id ``judged`` marks as kept, with the columns of ``docs``."""
-    return docs.join(judged.filter(keep).select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+#: Tells rows apart, also those without a ``doc_id`` or with the same one.
+KEY = "row_key"
+
+
+def numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with a unique ``KEY`` for every row, written so that it stays the same."""
+    if KEY in docs.columns:
+        return docs
+    path = fresh_dir(spark, "numbered")
+    docs.withColumn(KEY, F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def _one_of_each(docs: DataFrame, judged: DataFrame, group: str, best) -> DataFrame:
+    """The row of each ``group`` whose ``doc_id`` is ``best`` (the largest or smallest), by ``KEY``
+    among equal ones. A row without ``doc_id`` only stands for its group if all are."""
+    rows = judged.select(KEY, group).join(docs.select(KEY, "doc_id"), KEY)
+    known = F.col("doc_id").isNull() if best is F.min else F.col("doc_id").isNotNull()
+    chosen = rows.groupBy(group).agg(best(F.struct(known.alias("known"), "doc_id", KEY)).alias("best")).select(f"best.{KEY}")
+    return docs.join(chosen, KEY, "left_semi").select(docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose toxicity stays below the threshold, learnt from all labelled documents."""
+    docs = numbered(spark, docs)
     field = toxicity.train(toxicity.sample(docs, table(spark, sf_dir, "labels"), F.lit(True)).persist())
-    return _keep(docs, toxicity.score(docs, field), F.col("predicted") == 0)
+    clean = toxicity.score(docs, field, id_col=KEY).filter("predicted = 0").select(KEY)
+    return docs.join(clean, KEY, "left_semi").select(docs.columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of equal texts."""
-    return _keep(docs, exact_dedup.exact_duplicates(docs), F.col("kept"))
+    docs = numbered(spark, docs)
+    return _one_of_each(docs, exact_dedup.exact_duplicates(docs, id_col=KEY), "keep_id", F.max)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group whose texts share at least 80 percent of their shingles."""
-    return _keep(docs, near_dedup.near_duplicates(docs, percent=80), F.col("kept"))
+    docs = numbered(spark, docs)
+    return _one_of_each(docs, near_dedup.near_duplicates(docs, percent=80, id_col=KEY), "component_id", F.min)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without a benchmark passage."""
-    leaks = contamination.find_leaks(docs, table(spark, sf_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    docs = numbered(spark, docs)
+    leaks = contamination.find_leaks(docs, table(spark, sf_dir, "benchmark"), id_col=KEY).select(KEY).distinct()
+    return docs.join(leaks, KEY, "left_anti").select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

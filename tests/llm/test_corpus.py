@@ -259,3 +259,13 @@ def test_pipeline_drops_texts_that_share_four_fifths(spark):
     near = [w if k not in (30, 60) else "other" for k, w in enumerate(words)]  # 90 of 110 shingles are shared
     docs = spark.createDataFrame([(8, " ".join(words)), (7, " ".join(near))], "doc_id long, text string")
     assert [r.doc_id for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()] == [7]
+
+
+def test_pipeline_keeps_one_row_of_each_group_and_rows_without_id(spark):
+    import corpus_pipeline
+
+    rows = [(None, "first text without id"), (None, "second text without id"), (5, "same"), (5, "same"), (4, "SAME"), (None, "same")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    for stage in (corpus_pipeline.drop_copies, corpus_pipeline.drop_near_copies):
+        left = stage(spark, docs, "").collect()
+        assert sorted((r.doc_id or 0, r.text[:6].lower()) for r in left) == [(0, "first "), (0, "second"), (5 if stage is corpus_pipeline.drop_copies else 4, "same")]
