@@ -16,21 +16,22 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from math import lgamma
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from polymask.llm import near_dedup
 from polymask.llm import words as W
 
 #: Bytes of the word beginnings that are features, besides the whole word.
 BEGINNINGS = (4, 5, 6)
 #: So large a part of the documents with a telling feature must be toxic.
 LEAST_PRECISION = 0.9
-#: A feature can be the reason for a document's label if it is in so large a part of the toxic
-#: documents that its most frequent one is in.
-EXPLAINS = 0.3
+#: Harmless features that may be expected to look as telling by chance.
+MOST_FLUKES = 0.1
 
 
 def features(w: W.Words) -> list[np.ndarray]:
@@ -99,68 +100,101 @@ class Field:
         return float(np.clip(-np.expm1(clean - scale), 0.0, 1.0)), each
 
 
-def _per_text(w: W.Words, keys: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of text and feature, each once; with ``keys``, features are places in it and others
-    are left out."""
+def _per_text(w: W.Words) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of text and feature, each once."""
     text, found = np.tile(w.texts(), 1 + len(BEGINNINGS)), np.concatenate(features(w))
-    if keys is not None:
-        at = np.minimum(np.searchsorted(keys, found), len(keys) - 1)
-        text, found = text[keys[at] == found], at[keys[at] == found]
     order = np.lexsort((text, found))
     text, found = text[order], found[order]
     new = np.concatenate([[True], (text[1:] != text[:-1]) | (found[1:] != found[:-1])])[:len(text)]
     return text[new], found[new]
 
 
-def telling_features(labelled: DataFrame, least_docs: int = 3, least_odds: float = 40.0, most: int = 20_000) -> np.ndarray:
-    """Hashes of features that toxic documents have at least ``least_odds`` times as often.
+def distinct_texts(labelled: DataFrame) -> DataFrame:
+    """One of each group of equal or nearly equal texts with the same label."""
+    rows = labelled.filter("toxic IS NOT NULL").select(F.monotonically_increasing_id().alias("id"), "text", "toxic").checkpoint()
+    group = near_dedup.near_duplicates(rows, percent=80, id_col="id").select("id", "component_id")
+    first = rows.select("id", "toxic").join(group, "id").groupBy("component_id", "toxic").agg(F.min("id").alias("id"))
+    return rows.join(first.select("id"), "id", "left_semi")
 
-    ``labelled`` has ``text`` and ``toxic``. Features are counted once per document. Looks at the
-    ``most`` features that are in the most toxic documents, and in no fewer than ``least_docs``.
-    Copies of a toxic document also share its harmless words. These are recognised by their
-    documents having far more frequent candidates, and left out too."""
+
+def telling_features(labelled: DataFrame, least_docs: int = 3, least_odds: float = 40.0) -> np.ndarray:
+    """Hashes of features that toxic documents have at least ``least_odds`` times as often, and no
+    fewer than ``least_docs`` of them.
+
+    ``labelled`` has ``text`` and ``toxic``, and is a bounded sample. Features are counted once per
+    document, and copies of a document once altogether, since they also share its harmless words.
+    So does a passage that stands in several documents: a word between the same neighbours counts
+    once.
+
+    Among very many rare words, some harmless ones are in toxic documents only by chance. So a
+    feature must be in more of them than chance explains. Once such features are known, documents
+    without any of them still lack a reason for their label; these are few, which makes a word that
+    they share telling even if it is rare. This is repeated until no feature is added."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, _, w in W.chunks(batch.column("text"), fold_case=True):
-                found, n = np.unique(_per_text(w)[1], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["feature", "n"])
-
-    size = {r["toxic"]: r["count"] for r in labelled.groupBy((F.col("toxic") == 1).alias("toxic")).count().collect()}
-    toxic, clean = labelled.filter("toxic = 1").select("text"), labelled.filter("toxic = 0").select("text")
-    rows = (toxic.mapInArrow(count, "feature long, n long").groupBy("feature").agg(F.sum("n").alias("n"))
-                 .filter(F.col("n") >= least_docs).orderBy(F.desc("n"), "feature").limit(most).collect())
-    if not rows:
-        return np.zeros(0, np.uint64)
-    keys, bad = np.array([r["feature"] for r in rows], np.int64).view(np.uint64), np.array([r["n"] for r in rows])
-    keys, bad = keys[np.argsort(keys)], bad[np.argsort(keys)]
-
-    def count_known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        good = np.zeros(len(keys), np.int64)
-        for batch in batches:
-            for _, _, w in W.chunks(batch.column("text"), fold_case=True):
-                good += np.bincount(_per_text(w, keys)[1], minlength=len(keys))
-        at = np.flatnonzero(good)
-        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(good[at])], ["at", "n"])
-
-    good = np.zeros(len(keys))
-    for r in clean.mapInArrow(count_known, "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).collect():
-        good[r["at"]] = r["n"]
-    odds = (bad / max(size.get(True, 0), 1)) / ((good + 0.5) / max(size.get(False, 0), 1))
-    sure = (odds >= least_odds) & (bad >= LEAST_PRECISION * (bad + good))
-    keys, bad = keys[sure], bad[sure]
-    if not len(keys):
-        return keys
-
-    def explain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            toxic = batch.column("toxic").to_numpy(zero_copy_only=False) == 1
+            for start, stop, w in W.chunks(batch.column("text"), fold_case=True):
+                text, feature = _per_text(w)
+                found, at, n = np.unique(feature, return_inverse=True, return_counts=True)
+                bad = np.bincount(at, toxic[start:stop][text], len(found)).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(bad), pa.array(n - bad)], ["feature", "bad", "good"])
+
+    texts = distinct_texts(labelled).persist()
+    size = {r["toxic"]: r["count"] for r in texts.groupBy((F.col("toxic") == 1).alias("toxic")).count().collect()}
+    counts = (texts.mapInArrow(count, "feature long, bad long, good long").groupBy("feature").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
+                   .filter(F.col("bad") + F.col("good") >= least_docs).persist())
+    odds = (F.col("bad") / max(size.get(True, 0), 1)) / ((F.col("good") + 0.5) / max(size.get(False, 0), 1))
+    sure = (F.col("bad") >= least_docs) & (odds >= least_odds) & (F.col("bad") >= LEAST_PRECISION * (F.col("bad") + F.col("good")))
+    looked_at, rows = counts.count(), counts.filter(sure).orderBy("feature").collect()
+    keys, total = np.array([r["feature"] for r in rows], np.int64).view(np.uint64), np.array([r["bad"] + r["good"] for r in rows], np.int64)
+    order = np.argsort(keys)
+    keys, total = keys[order], total[order]
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, _, w in W.chunks(batch.column("text"), fold_case=True):
-                text, at = _per_text(w, keys)
-                best = np.zeros(len(w.bounds), np.int64)
-                np.maximum.at(best, text, bad[at])
-                yield pa.RecordBatch.from_arrays([pa.array(at[bad[at] >= EXPLAINS * best[text]])], ["at"])
-
-    main = toxic.mapInArrow(explain, "at long").groupBy("at").count().collect()
-    return keys[np.sort(np.array([r["at"] for r in main if 2 * r["count"] >= bad[r["at"]]], np.int64))]
+            for start, _, w in W.chunks(batch.column("text"), fold_case=True):
+                text, near = np.tile(w.texts(), 1 + len(BEGINNINGS)), np.tile(_neighbours(w), 1 + len(BEGINNINGS))
+                feature = np.concatenate(features(w))
+                at = np.minimum(np.searchsorted(keys, feature), len(keys) - 1)
+                hit = np.flatnonzero(keys[at] == feature)
+                hit = hit[np.unique(text[hit] * len(keys) + at[hit], return_index=True)[1]]
+                yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(start + text[hit])), pa.array(at[hit]), pa.array(near[hit].view(np.int64))], ["id", "at", "near"])
+
+    if len(keys):
+        held = texts.filter("toxic = 1").select("id", "text").mapInArrow(find, "id long, at long, near long").toArrow()
+        keys = keys[_beyond_chance(*(held.column(c).to_numpy() for c in ("id", "at", "near")), total, size.get(True, 0), sum(size.values()), looked_at)]
+    texts.unpersist()
+    counts.unpersist()
+    return keys
+
+
+def _neighbours(w: W.Words) -> np.ndarray:
+    """A hash of the two words before and after each word, within its text."""
+    hashes, text = np.pad(w.hashes(), 2), np.pad(w.texts(), 2, constant_values=-1)
+    out, n = np.zeros(len(w.first), np.uint64), len(w.first)
+    for k in (0, 1, 3, 4):
+        out = W.mix(out + np.where(text[k:k + n] == text[2:2 + n], hashes[k:k + n], np.uint64(k)))
+    return out
+
+
+def _beyond_chance(text: np.ndarray, at: np.ndarray, near: np.ndarray, total: np.ndarray, toxic: int, texts: int, looked_at: int) -> np.ndarray:
+    """Which features chance does not explain. Toxic ``text`` has feature ``at`` between the words
+    ``near``; ``total`` counts all texts with each feature, and ``looked_at`` the features compared."""
+    order = np.lexsort((text, near, at))
+    text, at, near = text[order], at[order], near[order]
+    new = np.ones(len(at), bool)
+    new[1:] = (at[1:] != at[:-1]) | (near[1:] != near[:-1])
+    total = total - np.bincount(at[~new], minlength=len(total))
+    telling = np.zeros(len(total), bool)
+    while True:
+        explained = np.unique(text[telling[at]])
+        here = np.bincount(at[new & ~np.isin(text, explained)], minlength=len(total))
+        ways = np.array([lgamma(n + 1) - lgamma(k + 1) - lgamma(n - k + 1) for n, k in zip(total.tolist(), here.tolist())])
+        flukes = np.log(max(looked_at, 1)) + ways + here * np.log(max(toxic - len(explained), 1) / max(texts, 1))
+        more = (here > 0) & (flukes <= np.log(MOST_FLUKES)) & ~telling
+        if not more.any():
+            return telling
+        telling |= more
 
 
 def train(labelled: DataFrame, least_docs: int = 3, least_odds: float = 40.0, prior: float = 1.0) -> Field:

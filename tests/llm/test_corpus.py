@@ -269,3 +269,14 @@ def test_pipeline_keeps_one_row_of_each_group_and_rows_without_id(spark):
     for stage in (corpus_pipeline.drop_copies, corpus_pipeline.drop_near_copies):
         left = stage(spark, docs, "").collect()
         assert sorted((r.doc_id or 0, r.text[:6].lower()) for r in left) == [(0, "first "), (0, "second"), (5 if stage is corpus_pipeline.drop_copies else 4, "same")]
+
+
+def test_rare_toxic_words_beside_frequent_ones(spark):
+    rng = random.Random(6)
+    words = ["".join(rng.choices("abdeinorst", k=6)) for _ in range(300)]
+    # "blargh" and "snorp" are made-up insults.
+    insults = [["blargh"]] * 60 + [["blargh", "snorp"]] * 7 + [["snorp"]] * 4 + [[]] * 300
+    rows = [(i, " ".join(rng.sample(words, 30) + bad + rng.sample(words, 9)), int(bool(bad))) for i, bad in enumerate(insults)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    field = toxicity.train(table.select("text", "toxic"))
+    assert [r.predicted for r in toxicity.score(table, field).orderBy("doc_id").collect()] == [r[2] for r in rows]
