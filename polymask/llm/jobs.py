@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from polymask.llm import contamination, exact_dedup, language, near_dedup, ngram, packing, page_text, personal_data, repeats, toxicity
+from polymask.llm import contamination, exact_dedup, language, lexical, manifest, near_dedup, ngram, packing, page_text, personal_data, repeats, toxicity, url_rules
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -75,3 +75,30 @@ def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_page_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visible text of every web page, with its layout."""
     return page_text.extract(table(spark, data_dir, "pages"))
+
+
+#: Rules for web addresses: host, beginning of the path, verdict.
+URL_RULES = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"), ("com", "/fr/", "allow"), ("com", "/de/", "block")]
+
+
+def judge_page_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Host, path, deciding rule and verdict for the address of every web page."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return url_rules.judge_urls(table(spark, data_dir, "pages"), rules)
+
+
+def certify_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A Merkle proof for every document, and whether a received copy, in which a fifth of the texts
+    have lost their capitals A-Z, agrees with it."""
+    docs = table(spark, data_dir, "documents")
+    lost = (_remainder(5) == 0) & F.col("text").isNotNull()
+    copy = {"text": F.when(lost, exact_dedup.lower_ascii(F.col("text"))).otherwise(F.col("text"))}
+    proofs = manifest.prove(manifest.write_manifest(docs, ["doc_id", "source", "lang", "n_chars", "text"], received=copy))
+    found = proofs.select(F.col("id").alias("doc_id"), "leaf", "subroot", "root", manifest.proof_digest(F.col("path")).alias("proof_sha256"),
+                          manifest.fold(F.col("received"), F.col("path")).alias("folded_root"))
+    return found.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def search_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, by the words they share."""
+    return lexical.search(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
