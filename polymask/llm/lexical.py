@@ -27,6 +27,8 @@ from polymask.session import checkpoint_dir, fresh_dir
 #: Postings and documents in one slice, and items in one bundle: bounds of what a task holds.
 SLICE_ROWS = 4_000_000
 BUNDLE_ITEMS = 250
+#: Slices, on average, whose postings of one term may come to one task.
+GROUP_SLICES = 8
 #: Share of the documents above which a term belongs to the next owner.
 OWNER_SHARES = (1 / 256, 1 / 32, 1 / 4)
 #: The terms of the items are marked in this many bits, so that other terms are not indexed.
@@ -177,7 +179,10 @@ def search(docs: DataFrame, items: DataFrame, top: int = 10, id_col: str = "doc_
     weight = F.floor(1000 * F.log((2.0 * documents + 2) / (2 * F.col("df") + 1))).cast("long")
     weighed = asked.join(known, "term").select("item", "term", owner.alias("owner"), (weight * F.col("repeats")).alias("weight"), "tf")
     weighed = weighed.withColumn("most", F.col("weight") * F.expr("(1000000000 * tf) DIV (1000 * tf + 8 * 25)")).checkpoint()
-    owned = index.join(weighed.select("term", "owner").distinct(), "term")
+    # A common term has postings in every slice: groups of slices meet their own copy of the terms.
+    groups = -(-listing.count() // GROUP_SLICES) or 1
+    terms = weighed.select("term", "owner").distinct().withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
+    owned = index.withColumn("group", F.pmod(F.xxhash64("slice"), F.lit(groups)).cast("int")).join(terms, ["term", "group"]).drop("group")
     owned = owned.unionByName(listing.withColumn("owner", F.explode(F.array(*[F.lit(n).cast("long") for n in range(len(OWNER_SHARES) + 1)]))))
     owned.write.partitionBy("owner").parquet(path + "/owned")
 

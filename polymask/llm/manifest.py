@@ -18,7 +18,7 @@ import dataclasses
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from polymask.session import fresh_dir
+from polymask.session import checkpoint_dir, fresh_dir
 
 #: The nodes that a request has passed, from the root down: the place of the chosen child and the
 #: digests of the others.
@@ -111,6 +111,7 @@ def write_manifest(docs: DataFrame, columns: list[str], id_col: str = "doc_id",
     ``received`` gives some of the columns as they have arrived elsewhere, to be checked against the
     manifest later. Groups are ordered by their bytes, with null first; rows with one id, null
     included, by their digest. Other columns of ``docs`` are not looked at."""
+    checkpoint_dir(docs.sparkSession)
     manifest = Manifest(docs.sparkSession, fresh_dir(docs.sparkSession, "manifest"))
     group = F.coalesce(F.concat(F.lit("="), F.col(group_col).cast("string")), F.lit("-"))  # in the order of the groups
     arrived = [(received or {}).get(c, F.col(c)) for c in columns]
@@ -124,9 +125,9 @@ def prove(manifest: Manifest) -> DataFrame:
     no root and gives no rows."""
     subroots = _grow(manifest, "groups", manifest.leaves())
     tops = _ranked(subroots.select(F.lit("").alias("tree"), F.col("tree").alias("id"), "digest", F.col("height").alias("below")), manifest.path + "/subroots")
-    root = _grow(manifest, "top", tops).withColumns({"path": F.array().cast(PATH), "root": F.col("digest")})
+    root = _grow(manifest, "top", tops).withColumns({"path": F.array().cast(PATH), "root": F.col("digest")}).checkpoint()
     found = _descend(manifest, "top", root, tops)
-    starts = found.select(F.col("id").alias("tree"), F.col("below").alias("height"), "digest", F.col("digest").alias("subroot"), "root", "path")
+    starts = found.select(F.col("id").alias("tree"), F.col("below").alias("height"), "digest", F.col("digest").alias("subroot"), "root", "path").checkpoint()
     leaves = _descend(manifest, "groups", starts, manifest.leaves())
     return leaves.select("id", F.col("digest").alias("leaf"), "received", "subroot", "root", "path")
 
