@@ -14,7 +14,7 @@ __all__ = [
     "readable", "geom_type", "is_empty", "is_valid", "make_valid", "buffer", "intersects",
     "covered_by", "intersection", "difference", "extract_polygons", "to_multi", "planar_area",
     "geodesic_area", "dump", "bbox", "union_all", "collect_polygons", "num_rings", "num_points",
-    "num_polygons", "shape_key", "clip_piece", "erase", "overlap_area", "SRID",
+    "num_polygons", "shape_key", "clip_piece", "erase", "overlap_area", "tiles", "distance", "new_ground", "inner_point", "without_cuts", "SRID",
 ]
 
 #: Spatial reference of every shape: SIRGAS 2000 longitude/latitude.
@@ -152,3 +152,29 @@ def erase(alert, pieces, eps: float) -> Column:
 def overlap_area(a, b) -> Column:
     """Geodesic area in m2 of the polygonal part of the intersection of two shapes."""
     return _call("pm_overlap_area", a, b)
+
+
+def tiles(g, size: float) -> Column:
+    """A valid shape cut along the lines of a grid of ``size`` degrees: an array of
+    ``(cell_x, cell_y, geom)`` with one polygon each. Neighbouring pieces share their cut exactly."""
+    return _call("pm_tiles", g, F.lit(float(size)))
+
+
+def distance(a, b) -> Column:
+    """Smallest planar distance in degrees between two shapes, interiors included."""
+    return _call("pm_distance", a, b)
+
+
+def new_ground(gs) -> Column:
+    """For each shape of an ``array<binary>``, the part that no earlier one covers."""
+    return _call("pm_new_ground", gs)
+
+
+def inner_point(g) -> Column:
+    """A point inside a polygonal shape, away from its edges; NULL if the shape has no area."""
+    return _call("pm_inner_point", g)
+
+
+def without_cuts(g, size: float) -> Column:
+    """Polygons joined from :func:`tiles`, without the points that the grid has put on their edges."""
+    return _call("pm_without_cuts", g, F.lit(float(size)))

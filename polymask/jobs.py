@@ -19,9 +19,10 @@ from polymask.functions import geometry as G
 from polymask.operators.aggregates import fragment_stats
 from polymask.operators.filters import current_condition, filter_mask_year
 from polymask.operators.keys import attach_by_key, ratio_condition
+from polymask.operators.nearest import nearest_distance
 from polymask.operators.ordering import global_position
 from polymask.operators.spatial_join import spatial_anti_join, spatial_semi_join
-from polymask.plans import quality, reports, spatial_reports
+from polymask.plans import ground, quality, reports, spatial_reports
 from polymask.plans.clean import CleanConfig, candidate_reason, clean_by_mask, destination_of, measure_current, stage_alerts
 from polymask.plans.mask import prepare_mask
 from polymask.session import checkpoint_dir, ensure, fresh_dir
@@ -392,6 +393,57 @@ def alert_area_by_mask_class(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.filter(F.col("area_m2") > 0)
 
 
+def alert_mask_distance_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(object_id, distance_deg) from each alert clear of the mask to the nearest mask polygon."""
+    current, mask = _current(spark, data_dir).checkpoint(), _prepared(spark, data_dir)
+    clear = spatial_anti_join(current, mask, "object_id", CFG.geom_col, eps=CFG.eps).checkpoint()
+    near = nearest_distance(clear, "object_id", CFG.geom_col, mask)
+    return near.select("object_id", F.when(F.col("distance") < 1e-12, 0.0).otherwise(F.col("distance")).alias("distance_deg"))
+
+
+# ---------------------------------------------------------------------------- ground counted once
+
+def merge_production_mask(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mask for the next season: the year's prepared mask and the alerts set aside as mask, merged
+    into polygons that share no ground and written as a table of their own."""
+    r = _clean(spark, data_dir)
+    path = fresh_dir(spark, "production-mask") + "/merged"
+    write_table(ground.merge_masks(r.table("mask"), r.masked, CFG.geom_col), path)
+    return spark.read.parquet(path)
+
+
+def first_alerted_area_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deforested ground per state and month, counted in the month alerts first reported it."""
+    _setup(spark)
+    return ground.first_alerted_by_month(_alerts(spark, data_dir))
+
+
+def mask_alerted_beforehand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feature of the 2023 mask, the area that expired deforestation alerts had reported."""
+    _setup(spark)
+    return ground.alerted_beforehand(_alerts(spark, data_dir), _mask(spark, data_dir), CFG.year, CFG.cutoff_date)
+
+
+def degradation_turned_clearing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Degradation alerts whose ground was reported as cleared later: when first and how much."""
+    _setup(spark)
+    return ground.turned_clearing(_alerts(spark, data_dir))
+
+
+def alert_confirmation_by_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per satellite and sensor, the ground its expired alerts reported and the 2023 mask confirms."""
+    _setup(spark)
+    return ground.confirmed_by_sensor(_alerts(spark, data_dir), _mask(spark, data_dir), CFG.year, CFG.cutoff_date)
+
+
+def first_cleared_year_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All deforested ground once, under the first year that mapped it, written as a table."""
+    _setup(spark)
+    path = fresh_dir(spark, "cleared") + "/first_year"
+    write_table(ground.first_cleared_map(_mask(spark, data_dir)), path)
+    return spark.read.parquet(path)
+
+
 # ---------------------------------------------------------------------------- production tables
 
 def retain_published_by_view_uuid(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,6 +30,7 @@ _BIN = T.BinaryType()
 _BOOL = T.BooleanType()
 _DBL = T.DoubleType()
 _INT = T.IntegerType()
+_TILE = T.StructType([T.StructField("cell_x", T.LongType()), T.StructField("cell_y", T.LongType()), T.StructField("geom", _BIN)])
 
 # SQL name -> (nested class, return type)
 FUNCTIONS: dict[str, tuple[str, T.DataType]] = {
@@ -58,6 +59,11 @@ FUNCTIONS: dict[str, tuple[str, T.DataType]] = {
     "pm_clip_piece": ("ClipPiece", _BIN),
     "pm_erase": ("Erase", _BIN),
     "pm_overlap_area": ("OverlapArea", _DBL),
+    "pm_tiles": ("Tiles", T.ArrayType(_TILE)),
+    "pm_distance": ("Distance", _DBL),
+    "pm_inner_point": ("InnerPoint", _BIN),
+    "pm_without_cuts": ("WithoutCuts", _BIN),
+    "pm_new_ground": ("NewGround", T.ArrayType(_BIN)),
 }
 
 
@@ -129,7 +135,7 @@ def build_jar(spark: SparkSession) -> str:
 def register(spark: SparkSession) -> None:
     """Makes the ``pm_*`` geometry functions available in ``spark`` (idempotent)."""
     with _LOCK:
-        if spark.catalog.functionExists("pm_erase"):
+        if spark.catalog.functionExists("pm_new_ground"):
             return
         jar = build_jar(spark)
         spark.sql(f"ADD JAR '{jar}'")

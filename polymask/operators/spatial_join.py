@@ -85,7 +85,7 @@ def _replicate(df: DataFrame, prefix: str, base: float, other_levels: list[int])
 
 def bbox_join(left: DataFrame, right: DataFrame, left_prefix: str = "l_", right_prefix: str = "r_",
               cell_size: float | None = None, partitions: int | None = None,
-              predicate: Column | None = None) -> DataFrame:
+              predicate: Column | None = None, equal: tuple[tuple[str, str], ...] = ()) -> DataFrame:
     """All (left, right) row pairs whose boxes overlap as closed intervals on both axes, and
     that satisfy ``predicate`` when given.
 
@@ -96,6 +96,8 @@ def bbox_join(left: DataFrame, right: DataFrame, left_prefix: str = "l_", right_
     and otherwise disjoint column names. Each overlapping pair is returned once, with all
     columns of both sides. ``predicate`` (an exact geometry test, say) is evaluated inside the
     join, after the cheap box and cell tests, so it runs once per distinct overlapping pair.
+    ``equal`` names pairs of columns that must also be equal; they are part of the join key, so they
+    spread a crowded cell over more tasks.
     ``partitions`` (default ``spark.sql.shuffle.partitions``) sets how many tasks the pairs are
     spread over.
     """
@@ -121,8 +123,8 @@ def bbox_join(left: DataFrame, right: DataFrame, left_prefix: str = "l_", right_
     # execution does not coalesce): the join needs no further exchange and its pairs spread
     # over that many tasks whatever the input file layout.
     n = partitions or int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    lkey = [lp + c for c in ("clvl", "cx", "cy", "role")]
-    rkey = [rp + c for c in ("clvl", "cx", "cy", "role")]
+    lkey = [lp + c for c in ("clvl", "cx", "cy", "role")] + [a for a, _ in equal]
+    rkey = [rp + c for c in ("clvl", "cx", "cy", "role")] + [b for _, b in equal]
     lc = lc.repartition(n, *lkey)
     rc = rc.repartition(n, *rkey)
     lvl = F.greatest(lc[lp + "lvl"], rc[rp + "lvl"])
