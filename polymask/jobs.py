@@ -23,8 +23,9 @@ from polymask.operators.nearest import nearest_distance
 from polymask.operators.ordering import global_position
 from polymask.operators.spatial_join import spatial_anti_join, spatial_semi_join
 from polymask.plans import ground, quality, reports, spatial_reports
-from polymask.plans.clean import CleanConfig, candidate_reason, clean_by_mask, destination_of, measure_current, stage_alerts
-from polymask.plans.mask import prepare_mask
+from polymask.plans.clean import CleanConfig, candidate_reason, clean_by_mask, destination_of, measure_current, reclean, stage_alerts
+from polymask.plans.mask import prepare_mask, prepare_masks
+from polymask.plans.overlay import measure_alerts_by_year, touching_pairs
 from polymask.session import checkpoint_dir, ensure, fresh_dir
 from polymask.sources import shapefile
 from polymask.sources.tables import check_roles, check_unique_key, scan_features, write_table
@@ -33,6 +34,7 @@ from polymask.streaming.routing import route_stream, routed_so_far
 
 CFG = CleanConfig()
 TARGETS = ("published_alerts", "mask_layer_alerts")
+BACKLOG_YEARS = (2019, 2020, 2021, 2022, 2023)
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -141,13 +143,28 @@ def backlog_clean_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     write_table(stage_alerts(alerts, CFG), out_dir + "/staged")
     staged = spark.read.parquet(out_dir + "/staged")
     out = None
-    for year in (2019, 2020, 2021, 2022, 2023):
+    for year in BACKLOG_YEARS:
         r = clean_by_mask(spark, alerts, raw, targets, out_dir, CleanConfig(year=year), staged=staged)
         y = r.routing.select(F.lit(year).alias("year"), "object_id", "reason", "destination")
         out = y if out is None else out.unionByName(y)
     return out
 
 
+def mask_backlog_by_year_single_pass(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every candidate measured against each of the masks of 2019-2023: (year, object_id, total_ha,
+    outside_ha, num_fractions). The masks are written as one table, and the alerts are joined once."""
+    _setup(spark)
+    path = fresh_dir(spark, "backlog-masks") + "/masks"
+    masks = prepare_masks(_mask(spark, data_dir), BACKLOG_YEARS).checkpoint()
+    write_table(masks.withColumn("year", F.explode("years")).drop("years"), path)
+    day = F.to_date(CFG.date_col)  # an alert is too old for the masks from its own season on
+    last = F.when(day.isNull(), max(BACKLOG_YEARS)).otherwise(F.year(F.add_months(day, -7)))
+    alerts = _alerts(spark, data_dir).filter(day.isNull() | (last >= min(BACKLOG_YEARS)))
+    measured = measure_alerts_by_year(stage_alerts(alerts, CFG), masks, CFG.key, CFG.geom_col, last, CFG.eps)
+    return measured.filter("candidate").select("year", "object_id", "total_ha", F.coalesce("outside_ha", F.lit(0.0)).alias("outside_ha"),
+                                               F.coalesce("num_fractions", F.lit(0)).cast("long").alias("num_fractions"))
+
+
 def prepare_yearly_mask(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2023 mask, written as its own table: (class_name, geom, area_m2)."""
     _setup(spark)
@@ -380,8 +397,6 @@ def alert_area_by_mask_class(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Polygons of one class never overlap, so the area under the class's union is the sum of the
     per-polygon overlaps; classes may overlap one another, which this report exposes."""
-    from polymask.plans.overlay import touching_pairs
-
     _setup(spark)
     staged = stage_alerts(_alerts(spark, data_dir), CFG).checkpoint()
     mask = _prepared(spark, data_dir)
@@ -596,10 +611,12 @@ def duplicate_alert_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _ingest(spark: SparkSession, archives: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Writes the features of readable archives and the quarantine list; returns both."""
+    if archives.isEmpty():
+        raise FileNotFoundError("no mask archive is present")
     base = fresh_dir(spark, "ingest")
     features, failures = shapefile.decode_archives(archives)
     write_table(failures, base + "/mask_archive_quarantine")
-    write_table(features, base + "/mask_features")
+    write_table(features.withColumn("gid", F.monotonically_increasing_id()), base + "/mask_features")
     return spark.read.parquet(base + "/mask_features"), spark.read.parquet(base + "/mask_archive_quarantine")
 
 
@@ -607,7 +624,16 @@ def ingest_mask_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Features of every readable zipped shapefile delivery, written as a mask table."""
     checkpoint_dir(spark)
     feats, _ = _ingest(spark, table(spark, data_dir, "mask_archives"))
-    return feats
+    return feats.drop("gid")
+
+
+def import_yearly_mask(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2023 mask from the shapefile deliveries: imports them and writes the prepared mask."""
+    _setup(spark)
+    feats, _ = _ingest(spark, table(spark, data_dir, "mask_archives"))
+    path = fresh_dir(spark, "mask") + "/mask_2023"
+    write_table(prepare_mask(feats, CFG.year), path)
+    return spark.read.parquet(path)
 
 
 def mask_archive_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -618,15 +644,20 @@ def mask_archive_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_from_shapefile_mask(spark: SparkSession, data_dir: str) -> DataFrame:
     """The annual clean with the raw mask loaded from the shapefile deliveries."""
     _setup(spark)
-    archives = table(spark, data_dir, "mask_archives")
-    if archives.limit(1).count() == 0:
-        raise FileNotFoundError("no mask archive is present")
-    feats, _ = _ingest(spark, archives)
-    raw = feats.select(F.struct("path", "record_no").alias("gid"), "class_name", "geom")
-    r = clean_by_mask(spark, _alerts(spark, data_dir), raw, _targets(spark, data_dir), fresh_dir(spark, "clean"), CFG)
+    feats, _ = _ingest(spark, table(spark, data_dir, "mask_archives"))
+    r = clean_by_mask(spark, _alerts(spark, data_dir), feats, _targets(spark, data_dir), fresh_dir(spark, "clean"), CFG)
     return r.routing
 
 
+def reclean_after_mask_revision(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts whose outcome changes when the imported deliveries replace the year's mask, after
+    bringing the year's outputs up to date."""
+    _setup(spark)
+    feats, _ = _ingest(spark, table(spark, data_dir, "mask_archives"))
+    _, changes = reclean(_clean(spark, data_dir), feats, _targets(spark, data_dir), CFG)
+    return changes
+
+
 # ---------------------------------------------------------------------------- streams
 
 def _alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from polymask.functions import geometry as G
-from polymask.operators.components import connected_components
-from polymask.operators.spatial_join import bbox_join, with_bbox
+from polymask.operators.tiles import union_polygons
 
 
 def explode_parts(df: DataFrame, geom_col: str, part_col: str | None = None) -> DataFrame:
@@ -33,55 +32,12 @@ def fragment_stats(df: DataFrame, key: str, geom_col: str) -> DataFrame:
                       (F.sum(G.geodesic_area(geom_col)) / 10000.0).alias("area_ha")))
 
 
-def _union_groups(df: DataFrame, keys: list[str], geom_col: str) -> DataFrame:
-    """Union per group; a group of one shape passes through without overlay work."""
-    g = df.groupBy(*keys).agg(F.collect_list(geom_col).alias("_gs"))
-    return g.select(*keys, F.when(F.size("_gs") == 1, F.col("_gs")[0]).otherwise(G.union_all("_gs")).alias(geom_col))
-
-
-def dissolve_parts(pieces: DataFrame, by: str, geom_col: str, id_col: str,
-                   cell_size: float | None = None, coarse_cell: float = 1.0) -> DataFrame:
-    """Union of valid single-polygon ``pieces`` per value of ``by`` (NULL one group), returned
-    as one row per polygon of the union: ``(by, component, geom)``.
-
-    Rather than one group per class, pieces of the same class that share a point are linked
-    and the union runs per connected component, so the work spreads over as many tasks as
-    there are components. A large component is first unioned per coarse grid cell and the
-    partial results are unioned after, keeping each union's input bounded.
-    ``pieces`` should be materialised (it is read several times) and ``id_col`` an integer id.
-    """
-    # Identical pieces of one class (repeated features) change nothing in the union: only one
-    # of each enters the spatial join and the union, however often it is repeated.
-    keyed = pieces.select(id_col, by, geom_col, G.shape_key(geom_col).alias("_k"))
-    firsts = keyed.groupBy(by, "_k").agg(F.min(id_col).alias(id_col))
-    pieces = keyed.join(firsts.select(id_col), id_col, "left_semi").select(id_col, by, geom_col).checkpoint()
-    p = with_bbox(pieces.select(id_col, by, geom_col), geom_col, "")
-    a = p.select(F.col(id_col).alias("a_id"), F.col(by).alias("a_by"), F.col(geom_col).alias("a_g"),
-                 *[F.col(c).alias("a_" + c) for c in ("xmin", "ymin", "xmax", "ymax")])
-    b = p.select(F.col(id_col).alias("b_id"), F.col(by).alias("b_by"), F.col(geom_col).alias("b_g"),
-                 *[F.col(c).alias("b_" + c) for c in ("xmin", "ymin", "xmax", "ymax")])
-    same = (F.col("a_id") < F.col("b_id")) & F.col("a_by").eqNullSafe(F.col("b_by"))
-    pairs = bbox_join(a, b, "a_", "b_", cell_size, predicate=same & G.intersects("a_g", "b_g"))
-    edges = pairs.select(F.col("a_id").alias("src"), F.col("b_id").alias("dst"))
-    comp = connected_components(pieces.select(F.col(id_col).alias("id")), edges)
-    tagged = pieces.select(id_col, by, geom_col).join(comp.withColumnRenamed("id", id_col), id_col)
-    # Two-level union: per (component, coarse cell of the piece's box corner), then per component.
-    coarse = coarse_cell
-    bb = G.bbox(geom_col)
-    tagged = tagged.withColumn("_cx", F.floor(bb[0] / coarse)).withColumn("_cy", F.floor(bb[1] / coarse))
-    partial = _union_groups(tagged, [by, "component", "_cx", "_cy"], geom_col)
-    whole = _union_groups(partial, [by, "component"], geom_col)
-    return whole.select(by, "component", F.explode(G.dump(geom_col)).alias(geom_col))
-
-
-def dissolve(df: DataFrame, by: str, geom_col: str, id_col: str, cell_size: float | None = None) -> DataFrame:
+def dissolve(df: DataFrame, by: str, geom_col: str) -> DataFrame:
     """Geometric union per value of ``by`` (NULL one group), one row per group with the union
     as a multipolygon; other attributes are dropped.
 
-    The union itself runs per connected component (:func:`dissolve_parts`); only the final
-    gathering of a group's disjoint polygons into one value happens per group. When the caller
-    needs polygons, counts or areas rather than one value per group, use
-    :func:`dissolve_parts` and aggregate its rows instead.
+    Only the final gathering of a group's disjoint polygons into one value happens per group. When
+    the caller needs polygons, counts or areas, use
+    :func:`polymask.operators.tiles.union_polygons` and aggregate its rows instead.
     """
-    parts = dissolve_parts(explode_parts(df.select(id_col, by, geom_col), geom_col), by, geom_col, id_col, cell_size)
-    return parts.groupBy(by).agg(G.collect_polygons(F.collect_list(geom_col)).alias(geom_col))
+    return collect_geometries(union_polygons(df, [by], geom_col), by, geom_col)

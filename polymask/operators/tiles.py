@@ -14,8 +14,9 @@ from polymask.functions import geometry as G
 from polymask.session import checkpoint_dir
 
 #: Default cell size in degrees, some 27 km: much larger than an alert, so that few edges are cut. A cut
-#: edge follows the straight line in degrees more closely than the shortest way on the ellipsoid does.
-CELL = 0.25
+#: edge follows the straight line in degrees more closely than the shortest way on the ellipsoid does. Not
+#: a round number, so that no line runs along the edges of shapes that were made on a grid themselves.
+CELL = 0.25170837
 #: Shapes that one call unites.
 UNION_BATCH = 500
 
@@ -49,7 +50,7 @@ def union_polygons(df: DataFrame, keys: list[str], geom_col: str = "geom", size:
     ``(*keys, geom_col)``. Polygons of one group share no area and no edge.
 
     Shapes are united per cell. A polygon that stays clear of its cell's edge is finished; the others
-    meet in the next coarser cell, four at a time, and so on. What lies inside is never touched
+    meet in the next coarser cell, sixteen to one, and so on. What lies inside is never touched
     again, and separate polygons of one group are united in separate tasks."""
     checkpoint_dir(df.sparkSession)
     pieces = union_in_levels(tile(df.select(*keys, geom_col), geom_col, size), [*keys, "cell_x", "cell_y"], geom_col)
@@ -58,14 +59,14 @@ def union_polygons(df: DataFrame, keys: list[str], geom_col: str = "geom", size:
     if x0 is None:
         return pieces.select(*keys, geom_col)
     finished = []
-    for level in range(max(x1 - x0, y1 - y0).bit_length()):
+    for level in range(0, max(x1 - x0, y1 - y0).bit_length(), 2):
         box, edges = F.col("_box"), []
         for axis, first, low, high in (("cell_x", x0, 0, 2), ("cell_y", y0, 1, 3)):
             cell = F.shiftright(F.col(axis) - first, level)
             edges += [box[low] <= (F.shiftleft(cell, level) + first) * F.lit(size), box[high] >= (F.shiftleft(cell + 1, level) + first) * F.lit(size)]
         judged = pieces.withColumn("_box", G.bbox(geom_col)).withColumn("_open", edges[0] | edges[1] | edges[2] | edges[3]).checkpoint()
         finished.append(judged.filter("NOT _open").select(*keys, geom_col))
-        parents = [(F.shiftleft(F.shiftright(F.col(c) - first, level + 1), level + 1) + first).alias(c) for c, first in (("cell_x", x0), ("cell_y", y0))]
+        parents = [(F.shiftleft(F.shiftright(F.col(c) - first, level + 2), level + 2) + first).alias(c) for c, first in (("cell_x", x0), ("cell_y", y0))]
         met = judged.filter("_open").groupBy(*keys, *parents).agg(F.collect_list(geom_col).alias("_gs"))
         pieces = met.select(*keys, "cell_x", "cell_y", F.explode(G.dump(G.union_all("_gs"))).alias(geom_col))
     out = pieces.select(*keys, geom_col)

@@ -32,10 +32,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from polymask.functions import geometry as G
 from polymask.operators.filters import current_condition, expired_flag, repair_geometries
 from polymask.operators.keys import not_in_survivors
 from polymask.plans.mask import prepare_mask
-from polymask.plans.overlay import measure_alerts
+from polymask.plans.overlay import measure_alerts, touching_pairs
 from polymask.plans.quality import alert_problems, mask_problems
 from polymask.session import checkpoint_dir, ensure
 from polymask.sources.tables import check_roles, check_unique_key, write_table
@@ -139,38 +140,44 @@ class CleanResult:
     spark: SparkSession
     year_dir: str
     attempt_dir: str
+    key: str = "object_id"
 
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.attempt_dir}/{name}")
 
+    def output(self, destination: str) -> DataFrame:
+        """The alerts of one destination with all their columns and the reason, read from their own folder."""
+        return self.table("routed").filter(F.col("destination") == destination).drop("destination")
+
     @property
     def routing(self) -> DataFrame:
-        return self.table("routing")
+        return self.table("routed").select(self.key, "reason", "destination")
 
     @property
     def removed(self) -> DataFrame:
-        return self.table("removed")
+        return self.output("removed")
 
     @property
     def masked(self) -> DataFrame:
-        return self.table("masked")
+        return self.output("masked").drop("reason")
 
     @property
     def kept(self) -> DataFrame:
-        return self.table("kept")
+        return self.output("kept")
 
     def target(self, name: str) -> DataFrame:
         return self.table(f"targets/{name}")
 
 
 def completed_attempt(spark: SparkSession, year_dir: str) -> str | None:
-    """The attempt folder published by the year's completion marker, or None.
+    """The attempt folder published by the year's completion marker, or None: of the latest revision, the
+    attempt that was finished first.
 
     A marker folder without a committed row, left by a run that stopped while writing it, counts
     as no marker."""
     try:
-        rows = spark.read.schema("attempt string, finished string").json(f"{year_dir}/_COMPLETE").filter("attempt IS NOT NULL")
-        first = rows.orderBy("finished", "attempt").first()
+        rows = spark.read.schema("attempt string, finished string, revision int").json(f"{year_dir}/_COMPLETE").filter("attempt IS NOT NULL")
+        first = rows.orderBy(F.desc("revision"), "finished", "attempt").first()
     except AnalysisException:
         return None
     return first["attempt"] if first else None
@@ -184,12 +191,9 @@ def clean_by_mask(spark: SparkSession, alerts: DataFrame, raw_mask: DataFrame, t
     Tables written into a fresh ``attempt=<id>`` folder: the prepared ``mask`` with the
     ``mask_quarantine`` list of raw features it drops or repairs, the working table ``staged``
     (alerts with invalid shapes repaired) with ``staged_quarantine`` (alert data problems),
-    ``measured`` (overlay measurements),
-    ``routed`` (all
-    alert columns, reason, destination; partitioned by destination), ``routing`` (key, reason,
-    destination), ``removed`` and ``kept`` (alert columns plus reason), ``masked`` (alert
-    columns), and ``targets/<name>`` for each pruned production table. The year's
-    ``_COMPLETE`` marker, naming the attempt, is written last.
+    ``measured`` (overlay measurements), ``routed`` (all alert columns and the reason, with one folder
+    for each of the outputs ``removed``, ``kept`` and ``masked``), and ``targets/<name>`` for each
+    pruned production table. The year's ``_COMPLETE`` marker, naming the attempt, is written last.
 
     A year already marked complete raises, unless ``resume`` is set, in which case the
     completed outputs are returned untouched. Folders of attempts that never completed are
@@ -205,18 +209,12 @@ def clean_by_mask(spark: SparkSession, alerts: DataFrame, raw_mask: DataFrame, t
     done = completed_attempt(spark, year_dir)
     if done is not None:
         if resume:
-            return CleanResult(spark, year_dir, f"{year_dir}/attempt={done}")
+            return CleanResult(spark, year_dir, f"{year_dir}/attempt={done}", cfg.key)
         raise FileExistsError(f"outputs for {cfg.year} are already published in {year_dir}")
-    attempt = uuidlib.uuid4().hex[:12]
-    adir = f"{year_dir}/attempt={attempt}"
-
+    adir = new_attempt(year_dir)
     if staged is None:
         check_unique_key(alerts, cfg.key)
-    mask = prepare_mask(raw_mask, cfg.year, cfg.mask_geom, cfg.mask_class, cfg.mask_key, cfg.min_part_m2)
-    write_table(mask, f"{adir}/mask")
-    write_table(mask_problems(raw_mask, cfg.year, cfg.mask_key, cfg.mask_geom, cfg.mask_class, cfg.min_part_m2),
-                f"{adir}/mask_quarantine")
-    mask = spark.read.parquet(f"{adir}/mask")
+    mask = write_mask(raw_mask, adir, cfg)
 
     # The working table is written once: every later step reads repaired shapes from it
     # instead of repairing again on each scan.
@@ -225,24 +223,63 @@ def clean_by_mask(spark: SparkSession, alerts: DataFrame, raw_mask: DataFrame, t
         staged = spark.read.parquet(f"{adir}/staged")
         write_table(alert_problems(alerts, cfg.key, cfg.geom_col, cfg.date_col, cfg.class_col, cfg.uuid_col),
                     f"{adir}/staged_quarantine")
-    measured = measure_current(staged, mask, cfg)
-    write_table(measured, f"{adir}/measured")
-    measured = spark.read.parquet(f"{adir}/measured")
-    routed = route(staged, measured, cfg)
-    write_table(routed, f"{adir}/routed", partition_by=["destination"])
-    routed = spark.read.parquet(f"{adir}/routed")
-    cols = staged.columns
-
-    write_table(routed.select(cfg.key, "reason", "destination"), f"{adir}/routing")
-    write_table(routed.filter(F.col("destination") == "removed").select(*cols, "reason"), f"{adir}/removed")
-    write_table(routed.filter(F.col("destination") == "masked").select(*cols), f"{adir}/masked")
-    kept = routed.filter(F.col("destination") == "kept").select(*cols, "reason")
-    write_table(kept, f"{adir}/kept")
-    kept = spark.read.parquet(f"{adir}/kept")
-    for name, target in targets.items():
-        write_table(not_in_survivors(target, kept, cfg.uuid_col), f"{adir}/targets/{name}")
+    return publish(staged, measure_current(staged, mask, cfg), targets, year_dir, adir, cfg)
+
+
+def new_attempt(year_dir: str) -> str:
+    """An unused attempt folder of the year."""
+    return f"{year_dir}/attempt={uuidlib.uuid4().hex[:12]}"
+
+
+def write_mask(raw_mask: DataFrame, attempt_dir: str, cfg: CleanConfig) -> DataFrame:
+    """Writes the prepared mask and the list of raw features that it drops or repairs."""
+    write_table(prepare_mask(raw_mask, cfg.year, cfg.mask_geom, cfg.mask_class, cfg.min_part_m2), f"{attempt_dir}/mask")
+    write_table(mask_problems(raw_mask, cfg.year, cfg.mask_key, cfg.mask_geom, cfg.mask_class, cfg.min_part_m2),
+                f"{attempt_dir}/mask_quarantine")
+    return raw_mask.sparkSession.read.parquet(f"{attempt_dir}/mask")
+
 
-    marker = spark.createDataFrame([(attempt, dt.datetime.now(dt.timezone.utc).isoformat())], "attempt string, finished string")
+def publish(staged: DataFrame, measured: DataFrame, targets: dict[str, DataFrame], year_dir: str, attempt_dir: str,
+            cfg: CleanConfig, revision: int = 0) -> CleanResult:
+    """Routes the alerts by their measurements, writes all outputs and marks the attempt complete."""
+    spark = staged.sparkSession
+    result = CleanResult(spark, year_dir, attempt_dir, cfg.key)
+    write_table(measured, f"{attempt_dir}/measured")
+    write_table(route(staged, result.table("measured"), cfg), f"{attempt_dir}/routed", partition_by=["destination"])
+    for name, target in targets.items():
+        write_table(not_in_survivors(target, result.kept, cfg.uuid_col), f"{attempt_dir}/targets/{name}")
+    done = (attempt_dir.rpartition("=")[2], dt.datetime.now(dt.timezone.utc).isoformat(), revision)
+    marker = spark.createDataFrame([done], "attempt string, finished string, revision int")
     # append: a folder left by a stopped run stays and gains the committed row
     marker.coalesce(1).write.mode("append").json(f"{year_dir}/_COMPLETE")
-    return CleanResult(spark, year_dir, adir)
+    return result
+
+
+def changed_ground(old: DataFrame, new: DataFrame, class_col: str = "class_name", geom_col: str = "geom") -> DataFrame:
+    """Polygons (``geom_col``) that only one of two prepared masks has."""
+    both = old.select(class_col, geom_col, F.lit(0).alias("_side")).unionByName(new.select(class_col, geom_col, F.lit(1).alias("_side")))
+    sides = both.groupBy(class_col, G.shape_key(geom_col)).agg(F.first(geom_col).alias(geom_col), F.count_distinct("_side").alias("_sides"))
+    return sides.filter("_sides = 1").select(geom_col)
+
+
+def reclean(previous: CleanResult, raw_mask: DataFrame, targets: dict[str, DataFrame],
+            cfg: CleanConfig = CleanConfig()) -> tuple[CleanResult, DataFrame]:
+    """Brings a completed year in line with a revised mask; returns the new outputs and the changes.
+
+    An alert's outcome depends on the mask polygons that it touches, so only alerts that touch ground
+    where the masks differ are measured again; the others keep their measurements. The outputs are
+    written beside the old ones and replace them once complete. Changes: ``(key, old_reason,
+    old_destination, new_reason, new_destination)`` of the alerts whose reason differs."""
+    spark, adir = previous.spark, new_attempt(previous.year_dir)
+    mask = write_mask(raw_mask, adir, cfg)
+    staged = previous.table("routed").drop("reason", "destination")
+    current = staged.filter(current_condition(cfg.date_col, cfg.cutoff_date)).select(cfg.key, cfg.geom_col)
+    changed = changed_ground(previous.table("mask"), mask, cfg.mask_class, cfg.mask_geom).checkpoint()
+    touched = touching_pairs(current, changed, cfg.key, cfg.geom_col, cfg.mask_geom).select(cfg.key).distinct().checkpoint()
+    again = measure_alerts(current.join(touched, cfg.key, "left_semi"), mask, cfg.key, cfg.geom_col, cfg.eps, cfg.mask_geom)
+    measured = previous.table("measured").join(touched, cfg.key, "left_anti").unionByName(again)
+    marks = spark.read.schema("revision int").json(f"{previous.year_dir}/_COMPLETE")
+    result = publish(staged, measured, targets, previous.year_dir, adir, cfg, (marks.agg(F.max("revision")).first()[0] or 0) + 1)
+    old = previous.routing.select(cfg.key, F.col("reason").alias("old_reason"), F.col("destination").alias("old_destination"))
+    new = result.routing.select(cfg.key, F.col("reason").alias("new_reason"), F.col("destination").alias("new_destination"))
+    return result, old.join(touched, cfg.key, "left_semi").join(new, cfg.key).filter("old_reason != new_reason")

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from polymask.functions import geometry as G
-from polymask.operators.aggregates import dissolve_parts, explode_parts
-from polymask.operators.filters import drop_zero_area, filter_mask_year
+from polymask.operators.aggregates import explode_parts
+from polymask.operators.filters import drop_small_parts, drop_zero_area, filter_mask_year, year_class
+from polymask.operators.tiles import union_polygons
 
 
 def mask_pieces(raw: DataFrame, year: int, geom_col: str = "geom", class_col: str = "class_name",
@@ -24,25 +25,42 @@ def mask_pieces(raw: DataFrame, year: int, geom_col: str = "geom", class_col: st
     Year filter, positive stored planar area, split into parts, each part repaired (which may
     split it further), parts of more than ``min_part_m2`` kept.
     """
-    m = drop_zero_area(filter_mask_year(raw.select(key, class_col, geom_col), year, class_col), geom_col)
+    return single_parts(filter_mask_year(raw.select(key, class_col, geom_col), year, class_col), geom_col, min_part_m2)
+
+
+def single_parts(features: DataFrame, geom_col: str = "geom", min_part_m2: float = 1.0) -> DataFrame:
+    """The repaired single polygons of ``features`` that are not too small, with ``part_no`` and
+    ``sub_no`` beside the other columns."""
+    m = drop_zero_area(features, geom_col)
     parts = explode_parts(m, geom_col, "part_no")
     parts = parts.withColumn(geom_col, G.make_valid(geom_col))
     parts = explode_parts(parts, geom_col, "sub_no")
-    return (parts.filter(G.geodesic_area(geom_col) > F.lit(float(min_part_m2)))
-                 .select(key, "part_no", "sub_no", class_col, geom_col))
+    return drop_small_parts(parts, geom_col, min_part_m2)
 
 
 def prepare_mask(raw: DataFrame, year: int, geom_col: str = "geom", class_col: str = "class_name",
-                 key: str = "gid", min_part_m2: float = 1.0, cell_size: float | None = None) -> DataFrame:
+                 min_part_m2: float = 1.0) -> DataFrame:
     """The prepared mask: one row per single valid polygon, ``(class_name, geom, area_m2)``.
 
-    Polygons of one class neither overlap nor share an edge; other columns are dropped. The
-    pieces are checkpointed once, since the dissolve reads them several times.
+    Polygons of one class neither overlap nor share an edge; other columns are dropped.
     """
-    pieces = mask_pieces(raw, year, geom_col, class_col, key, min_part_m2)
-    # ids are fixed by the checkpoint, so a recomputed task cannot renumber pieces
-    pieces = pieces.withColumn("_pid", F.monotonically_increasing_id()).select("_pid", class_col, geom_col).checkpoint()
-    merged = dissolve_parts(pieces, class_col, geom_col, "_pid", cell_size)
-    repaired = merged.withColumn(geom_col, G.make_valid(geom_col))
-    single = explode_parts(repaired.select(class_col, geom_col), geom_col)
-    return single.select(class_col, geom_col, G.geodesic_area(geom_col).alias("area_m2"))
+    pieces = single_parts(filter_mask_year(raw.select(class_col, geom_col), year, class_col), geom_col, min_part_m2)
+    return _finished(union_polygons(pieces, [class_col], geom_col), geom_col)
+
+
+def _finished(merged: DataFrame, geom_col: str) -> DataFrame:
+    """Merged polygons, repaired where rounding has spoilt one, with their geodesic ``area_m2``."""
+    single = explode_parts(merged.withColumn(geom_col, G.make_valid(geom_col)), geom_col)
+    return single.withColumn("area_m2", G.geodesic_area(geom_col))
+
+
+def prepare_masks(raw: DataFrame, years: tuple[int, ...], geom_col: str = "geom", class_col: str = "class_name",
+                  min_part_m2: float = 1.0) -> DataFrame:
+    """The prepared masks of several years from one union: ``(class_name, geom, area_m2, years)``.
+
+    Classes are merged separately and belong to the year they end with, so a polygon is the same in
+    every year's mask. Features without a class are part of each year's and are merged once."""
+    found = F.filter(F.array(*[F.when(year_class(class_col, y), F.lit(y)) for y in years]), lambda y: y.isNotNull())
+    features = raw.select(class_col, geom_col).filter(F.size(found) > 0)
+    merged = union_polygons(single_parts(features, geom_col, min_part_m2), [class_col], geom_col)
+    return _finished(merged, geom_col).withColumn("years", found)

@@ -14,7 +14,7 @@ whose group size is the number of mask polygons touching that one alert.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from polymask.functions import geometry as G
@@ -45,20 +45,40 @@ def measure_alerts(alerts: DataFrame, mask: DataFrame, key: str, geom_col: str,
     polygon have no row. The result should be materialised by the caller: it feeds several
     outputs.
     """
-    a = alerts.select(key, geom_col).withColumn("_shrunk", G.buffer(geom_col, -eps))
-    pairs = touching_pairs(a, mask, key, geom_col, mask_geom, cell_size=cell_size)
-    pairs = pairs.select(key, "_ag", G.intersects("_shrunk", "_mg").alias("_hit"),
-                         G.clip_piece("_ag", "_mg", eps).alias("_piece"))
-    per = (pairs.groupBy(key)
+    return _measure(_pieces(alerts, mask, key, geom_col, eps, mask_geom, cell_size=cell_size), [key], eps)
+
+
+def measure_alerts_by_year(alerts: DataFrame, masks: DataFrame, key: str, geom_col: str, last_year: Column, eps: float = 1e-9,
+                           mask_geom: str = "geom") -> DataFrame:
+    """:func:`measure_alerts` against the masks of several years at once, per ``year`` and alert.
+
+    ``masks`` has the array column ``years`` (see :func:`polymask.plans.mask.prepare_masks`), and
+    ``last_year`` is the last year whose mask an alert is not too old for. Alerts are joined once, and
+    a pair is clipped once for all years that share it."""
+    pairs = _pieces(alerts.withColumn("_last", last_year), masks, key, geom_col, eps, mask_geom, ("years",), ("_last",))
+    years = F.explode(F.filter("years", lambda y: y <= F.col("_last"))).alias("year")
+    return _measure(pairs.select(key, "_ag", "_hit", "_piece", years), ["year", key], eps)
+
+
+def _pieces(alerts: DataFrame, mask: DataFrame, key: str, geom_col: str, eps: float, mask_geom: str,
+            mask_cols: tuple[str, ...] = (), alert_cols: tuple[str, ...] = (), cell_size: float | None = None) -> DataFrame:
+    """Per touching pair: whether it is a genuine overlap, and the inside piece."""
+    a = alerts.select(key, geom_col, *alert_cols).withColumn("_shrunk", G.buffer(geom_col, -eps))
+    pairs = touching_pairs(a, mask, key, geom_col, mask_geom, mask_cols, cell_size)
+    return pairs.select(key, "_ag", G.intersects("_shrunk", "_mg").alias("_hit"), G.clip_piece("_ag", "_mg", eps).alias("_piece"), *mask_cols, *alert_cols)
+
+
+def _measure(pairs: DataFrame, keys: list[str], eps: float) -> DataFrame:
+    per = (pairs.groupBy(*keys)
                 .agg(F.max("_hit").alias("candidate"),
                      F.first("_ag").alias("_ag"),
                      F.collect_list("_piece").alias("_pieces"),
                      (F.sum(G.geodesic_area("_piece")) / 10000.0).alias("inside_ha"),
                      F.sum(G.num_polygons("_piece")).cast("long").alias("num_pieces")))
-    per = per.select(key, "candidate", "inside_ha", "num_pieces",
+    per = per.select(*keys, "candidate", "inside_ha", "num_pieces",
                      (G.geodesic_area("_ag") / 10000.0).alias("total_ha"),
                      F.when(F.col("candidate"), G.erase("_ag", "_pieces", eps)).alias("outside"))
-    return per.select(key, "candidate", "inside_ha", "num_pieces", "total_ha", "outside",
+    return per.select(*keys, "candidate", "inside_ha", "num_pieces", "total_ha", "outside",
                       (G.geodesic_area("outside") / 10000.0).alias("outside_ha"),
                       G.num_polygons("outside").cast("long").alias("num_fractions"))
 

@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from polymask.functions import geometry as G
-from polymask.operators.aggregates import dissolve_parts, explode_parts
+from polymask.operators.aggregates import explode_parts
 from polymask.operators.components import connected_components
 from polymask.operators.spatial_join import bbox_join, with_bbox
+from polymask.operators.tiles import union_polygons
 from polymask.plans.mask import mask_pieces
 
 
@@ -115,12 +116,9 @@ def dissolve_by_class(raw: DataFrame) -> DataFrame:
     """Per class as stored (NULL one class, no year filter): number of features, number of
     polygons in the union of their repaired shapes, and the union's geodesic area in m2.
 
-    The union is computed per connected component, and per class only counts and areas are
-    summed, so no class is ever gathered into one task."""
+    Per class only counts and areas are summed, so no class is ever gathered into one task."""
     feats = raw.groupBy("class_name").agg(F.count(F.lit(1)).alias("num_features"))
-    pieces = explode_parts(raw.select("gid", "class_name", G.make_valid("geom").alias("geom")), "geom", "part_no")
-    pieces = pieces.withColumn("_pid", F.monotonically_increasing_id()).checkpoint()
-    merged = dissolve_parts(pieces.select("_pid", "class_name", "geom"), "class_name", "geom", "_pid")
+    merged = union_polygons(raw.select("class_name", G.make_valid("geom").alias("geom")), ["class_name"])
     stats = merged.groupBy("class_name").agg(F.count(F.lit(1)).alias("num_polygons"),
                                              F.sum(G.geodesic_area("geom")).alias("area_m2"))
     j = feats.join(stats, feats["class_name"].eqNullSafe(stats["class_name"]), "left")

@@ -312,7 +312,9 @@ def decode_archives(archives: DataFrame, fields: dict[str, str] = MASK_FIELDS) -
     decodes again) and split into the features of readable archives and the ``(path, cause)``
     rows of archives that cannot be loaded.
     """
-    both = archives.select("path", "content").mapInPandas(
+    # Decoding costs far more than moving the bytes: one input file's archives go to many tasks.
+    tasks = int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    both = archives.select("path", "content").repartition(tasks, "path").mapInPandas(
         lambda it: _features_and_failures(it, fields), feature_schema(fields) + ", problem string").checkpoint()
     features = both.filter(F.col("problem").isNull()).drop("problem")
     failures = both.filter(F.col("problem").isNotNull()).select("path", F.col("problem").alias("cause"))

@@ -14,7 +14,7 @@ def test_dissolve_merges_shared_edges_and_keeps_null_class(spark):
             (3, "a", polygon([box(5, 5, 6, 6)])), (4, None, polygon([box(0, 0, 1, 1)])),
             (5, None, polygon([box(0.5, 0, 1.5, 1)]))]
     df = spark.createDataFrame(rows, "id long, cls string, geom binary")
-    got = {r["cls"]: (r["n"], r["a"]) for r in dissolve(df, "cls", "geom", "id").select(
+    got = {r["cls"]: (r["n"], r["a"]) for r in dissolve(df, "cls", "geom").select(
         "cls", G.num_polygons("geom").alias("n"), G.planar_area("geom").alias("a")).collect()}
     assert got["a"][0] == 2 and got["a"][1] == pytest.approx(3)
     assert got[None][0] == 1 and got[None][1] == pytest.approx(1.5)
