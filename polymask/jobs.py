@@ -24,6 +24,7 @@ from polymask.operators.ordering import global_position
 from polymask.operators.spatial_join import spatial_anti_join, spatial_semi_join
 from polymask.plans import ground, quality, reports, spatial_reports
 from polymask.plans.clean import CleanConfig, candidate_reason, clean_by_mask, destination_of, measure_current, reclean, stage_alerts
+from polymask.plans.history import ProductionTables
 from polymask.plans.mask import prepare_mask, prepare_masks
 from polymask.plans.overlay import measure_alerts_by_year, touching_pairs
 from polymask.session import checkpoint_dir, ensure, fresh_dir
@@ -466,6 +467,13 @@ def retain_published_by_view_uuid(spark: SparkSession, data_dir: str) -> DataFra
     return reports.retain_by_view(_alerts(spark, data_dir), table(spark, data_dir, "published_alerts"))
 
 
+def move_production_to_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history table after production alerts up to the cut-off have moved into it."""
+    checkpoint_dir(spark)
+    tables = ProductionTables(spark, fresh_dir(spark, "production")).start(table(spark, data_dir, "published_alerts"))
+    return tables.move_to_history(_alerts(spark, data_dir), CFG.cutoff_date).history
+
+
 def orphan_target_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Production rows whose uuid the alert view does not expose."""
     return reports.orphan_rows(_alerts(spark, data_dir), _targets(spark, data_dir))
