@@ -28,7 +28,7 @@ from polymask.plans.history import ProductionTables
 from polymask.plans.mask import prepare_mask, prepare_masks
 from polymask.plans.overlay import measure_alerts_by_year, touching_pairs
 from polymask.session import checkpoint_dir, ensure, fresh_dir
-from polymask.sources import shapefile
+from polymask.sources import shapefile, split_delivery
 from polymask.sources.tables import check_roles, check_unique_key, scan_features, write_table
 from polymask.streaming import intake
 from polymask.streaming.routing import route_stream, routed_so_far
@@ -644,6 +644,17 @@ def import_yearly_mask(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def import_split_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Features of mask deliveries that arrive in blocks of bytes, stored as a raw mask; incomplete or
+    contradictory deliveries are quarantined."""
+    checkpoint_dir(spark)
+    base = fresh_dir(spark, "split-delivery")
+    features, failures = split_delivery.decode_deliveries(table(spark, data_dir, "mask_delivery_blocks"))
+    write_table(failures, base + "/delivery_quarantine")
+    write_table(features.withColumn("gid", F.monotonically_increasing_id()), base + "/mask_features")
+    return spark.read.parquet(base + "/mask_features").drop("gid")
+
+
 def mask_archive_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivered archive: problem, encoding and record counts."""
     return shapefile.archive_inventory(table(spark, data_dir, "mask_archives"))
