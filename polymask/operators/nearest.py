@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from polymask.functions import geometry as G
-from polymask.operators.spatial_join import BOX, with_bbox
+from polymask.operators.spatial_join import BOX, estimate_cell_size, with_bbox
 from polymask.operators.tiles import CELL, tile
 from polymask.session import checkpoint_dir
 
@@ -30,11 +30,13 @@ def _gap(low: Column, high: Column, box_low: Column, box_high: Column) -> Column
     return F.greatest(box_low - high, low - box_high, F.lit(0.0))
 
 
-def nearest_distance(df: DataFrame, key: str, geom_col: str, targets: DataFrame, target_geom: str = "geom", size: float = CELL) -> DataFrame:
+def nearest_distance(df: DataFrame, key: str, geom_col: str, targets: DataFrame, target_geom: str = "geom", size: float | None = None) -> DataFrame:
     """``(key, distance)`` in degrees from each shape of ``df`` to the nearest of the valid polygons
     in ``targets``; 0 where they share a point. ``key`` is unique. Shapes that are NULL or have no
-    area, and all shapes if there is no target, have a NULL distance."""
+    area, and all shapes if there is no target, have a NULL distance. ``size`` is that of the fine cells, by
+    default such that a cell holds a few targets."""
     checkpoint_dir(df.sparkSession)
+    size = size or min(CELL, 2 * estimate_cell_size((with_bbox(targets, target_geom), "")))
     pieces = with_bbox(tile(targets.select(F.col(target_geom).alias("_tg")), "_tg", size), "_tg").checkpoint()
     around = [F.min("xmin"), F.min("ymin"), F.max("xmax"), F.max("ymax")]
     levels = [pieces.groupBy("cell_x", "cell_y").agg(_cell(around).alias("cell")).select("cell.*").checkpoint()]
@@ -60,6 +62,9 @@ def nearest_distance(df: DataFrame, key: str, geom_col: str, targets: DataFrame,
     asked = closest(boxes.withColumn("c", F.explode(top)))
     for level in reversed(levels[1:]):
         asked = closest(asked.join(level.select("cell_x", "cell_y", "children"), ["cell_x", "cell_y"]).withColumn("c", F.explode("children")))
-    met = asked.select(key, "cell_x", "cell_y").join(shapes.select(key, "_g"), key).join(pieces.select("cell_x", "cell_y", "_tg"), ["cell_x", "cell_y"])
+    # Measuring costs far more than moving the shapes: spread them over all tasks first.
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    left = asked.select(key, "cell_x", "cell_y").join(shapes.select(key, "_g"), key).repartition(tasks, "cell_x", "cell_y")
+    met = left.join(pieces.select("cell_x", "cell_y", "_tg"), ["cell_x", "cell_y"])
     nearest = met.groupBy(key).agg(F.min(G.distance("_g", "_tg")).alias("distance"))
     return df.select(key).join(nearest, key, "left")
