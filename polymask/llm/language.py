@@ -55,7 +55,7 @@ class Classifier:
     def __call__(self, text: str | None) -> tuple[str, float, bool]:
         """Language, score and whether the margin was wide enough."""
         raw = letters(text or "")
-        if not raw or not self.languages:
+        if not raw or not self.languages or not any(map(str.isalpha, text)):  # fractions and the like are no letters
             return UNKNOWN, 0.0, False
         sizes = np.array([len(c.compress(raw)) for c in self.coders], float)
         best = int(sizes.argmin())

@@ -30,7 +30,7 @@ from polymask.session import fresh_dir
 #: Distinct words whose tokens a task remembers; beyond that it starts afresh.
 CACHED_WORDS = 1_000_000
 #: Words that one array pass works on.
-PASS_WORDS = 500_000
+PASS_WORDS = 200_000
 
 
 class Tokens:
@@ -65,11 +65,13 @@ class Tokens:
 
     def _learn(self, words: set[str]) -> None:
         """Letters with one mark behind them have the tokens of both, as the tokenizer splits
-        letters from marks; where it also lower-cases, only the lower-case word is encoded."""
-        marked = {w for w in words if w[-1] in ".," and w[:-1].isalpha()}
+        letters from marks; where it also lower-cases, only the lower-case word is encoded. A letter
+        that lower-casing turns into more than letters, as a capital dotted I, joins the mark instead."""
+        marked = {w for w in words if w[-1] in ".," and w[:-1].isalpha() and w[-2].lower().isalpha()}
         stems = {w: w[:-1] if w in marked else w for w in words}
         if self.lower_cases:
-            stems = {w: (x if "\u03a3" in x else x.lower()) for w, x in stems.items()}  # capital sigma depends on its place
+            # Capital sigma depends on its place, and dotted I on the accents behind it.
+            stems = {w: (x if "\u03a3" in x or "\u0130" in x else x.lower()) for w, x in stems.items()}
         new = sorted((set(stems.values()) | {".", ","}).difference(self.known))
         self._add(new, [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)])
         marks = {m: self._of(m) for m in ".,"}

@@ -40,6 +40,10 @@ def features(w: W.Words) -> list[np.ndarray]:
     return [w.hashes(), *(w.slices(w.first, np.minimum(w.first + n, w.last)) for n in BEGINNINGS)]
 
 
+#: Log odds of a toxic token where nothing tells one.
+NEVER = -50.0
+
+
 @dataclass
 class Field:
     """Weights of the field: ``keys`` (sorted feature hashes) speak for toxic by ``weights``;
@@ -205,6 +209,8 @@ def train(labelled: DataFrame, least_docs: int = 3, least_odds: float = 40.0, pr
     likelihood follow from counts of labels, of neighbouring labels and of features with labels,
     each smoothed by ``prior``."""
     keys = telling_features(labelled, least_docs, least_odds)
+    if not len(keys):
+        return Field(keys, np.zeros(0), NEVER, np.zeros((2, 2)))
     marker = Field(keys, np.ones(len(keys)), 0.0, np.zeros((2, 2)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -14,7 +14,7 @@ import pyarrow as pa
 
 SPACES = b" \t\n\v\f\r"
 #: Bytes of text that one array pass works on; a single longer text is one pass of its own.
-CHUNK_BYTES = 1 << 21
+CHUNK_BYTES = 1 << 19
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)

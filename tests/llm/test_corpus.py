@@ -280,3 +280,40 @@ def test_rare_toxic_words_beside_frequent_ones(spark):
     table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
     field = toxicity.train(table.select("text", "toxic"))
     assert [r.predicted for r in toxicity.score(table, field).orderBy("doc_id").collect()] == [r[2] for r in rows]
+
+
+def test_toxicity_without_labels(spark, docs):
+    none = spark.createDataFrame([], "text string, toxic int")
+    scores = toxicity.score(docs, toxicity.train(none)).collect()
+    assert len(scores) == docs.count() and max(r.score for r in scores) < 1e-9
+
+
+def test_language_of_texts_without_letters(spark):
+    table = spark.createDataFrame([(n, t) for n, t in enumerate(["½ ²", "①", "12 _ !", "a½"])], "doc_id long, text string")
+    found = language.predict(table, {"en": b"the and of", "es": b"que los"}).orderBy("doc_id").collect()
+    assert [r.lang_pred == "und" for r in found] == [True, True, True, False]
+
+
+def test_tokens_equal_the_tokenizer_on_any_letters():
+    tokens = packing.Tokens(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    rng, letters = random.Random(9), "aZéİıßẞΣσςǅŉǰΐﬁ日あ한์ًा0½²_-'́̇‍"
+    texts = [" ".join("".join(rng.choices(letters, k=rng.randint(1, 5))) + rng.choice(["", ".", ",", "..", "!"]) for _ in range(30)) for _ in range(300)] + ["GELDİ. GELDİ, Σ. ΑΣ."]
+    ids, bounds = tokens.encode(texts, end_id=2)
+    for text, a, b in zip(texts, bounds, bounds[1:]):
+        assert ids[a:b].tolist() == [*tokens.tokenizer.encode(text, add_special_tokens=False).ids, 2], text
+
+
+def test_pipeline_on_odd_tables(spark):
+    import corpus_pipeline
+    from polymask.session import fresh_dir
+
+    fields = "doc_id long, text string, source string, row_key long"
+    rows = [(n, f"{n} plain words that nobody else has written about number {n * n}", "a", 7) for n in range(30)]
+    rows += [(None, None, None, None), (40, "", "b", 7), (41, "Same text", "b", 7), (41, "Same text", "b", 7), (42, "same text", None, None)]
+    for name, docs in (("some", rows), ("none", [])):
+        folder = fresh_dir(spark, name)
+        spark.createDataFrame(docs, fields).write.parquet(folder + "/documents.parquet")
+        spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(folder + "/labels.parquet")
+        spark.createDataFrame([(1, None), (2, "a passage that none of the documents holds at all")][:len(docs)], "item_id long, text string").write.parquet(folder + "/benchmark.parquet")
+        found = {r.doc_id for r in corpus_pipeline.run(spark, folder).collect()}
+        assert found == ({*range(30), 40, 42} if docs else set())
