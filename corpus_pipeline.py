@@ -16,53 +16,60 @@ from polymask.llm.jobs import table
 from polymask.session import fresh_dir
 
 
-#: Tells rows apart, also those without a ``doc_id`` or with the same one.
-KEY = "row_key"
-
-
-def numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """``docs`` with a unique ``KEY`` for every row, written so that it stays the same."""
-    if KEY in docs.columns:
-        return docs
+#: Marks the column that tells rows apart, also those without a ``doc_id`` or with the same one.
+MARK = "corpus_row"
+
+
+def numbered(spark: SparkSession, docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a column that is unique for every row, written so that it stays the same, and its
+    name. Later stages find it by its mark; a column that the documents have themselves is left alone."""
+    for field in docs.schema:
+        if MARK in field.metadata:
+            return docs, field.name
+    key = "row_key"
+    while key.lower() in [c.lower() for c in docs.columns]:
+        key += "_"
     path = fresh_dir(spark, "numbered")
-    docs.withColumn(KEY, F.monotonically_increasing_id()).write.parquet(path)
-    return spark.read.parquet(path)
+    docs.select("*", F.monotonically_increasing_id().alias(key, metadata={MARK: True})).write.parquet(path)
+    return spark.read.parquet(path), key
 
 
-def _one_of_each(docs: DataFrame, judged: DataFrame, group: str, best) -> DataFrame:
-    """The row of each ``group`` whose ``doc_id`` is ``best`` (the largest or smallest), by ``KEY``
+def _one_of_each(docs: DataFrame, key: str, judged: DataFrame, group: str, best) -> DataFrame:
+    """The row of each ``group`` whose ``doc_id`` is ``best`` (the largest or smallest), by ``key``
     among equal ones. A row without ``doc_id`` only stands for its group if all are."""
-    rows = judged.select(KEY, group).join(docs.select(KEY, "doc_id"), KEY)
+    rows = judged.select(key, F.col(group).alias("_group")).join(docs.select(key, "doc_id"), key)
     known = F.col("doc_id").isNull() if best is F.min else F.col("doc_id").isNotNull()
-    chosen = rows.groupBy(group).agg(best(F.struct(known.alias("known"), "doc_id", KEY)).alias("best")).select(f"best.{KEY}")
-    return docs.join(chosen, KEY, "left_semi").select(docs.columns)
+    chosen = rows.groupBy("_group").agg(best(F.struct(known.alias("known"), "doc_id", key)).alias("best")).select(f"best.{key}")
+    return docs.join(chosen, key, "left_semi").select(docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose toxicity stays below the threshold, learnt from all labelled documents."""
-    docs = numbered(spark, docs)
-    field = toxicity.train(toxicity.sample(docs, table(spark, sf_dir, "labels"), F.lit(True)).persist())
-    clean = toxicity.score(docs, field, id_col=KEY).filter("predicted = 0").select(KEY)
-    return docs.join(clean, KEY, "left_semi").select(docs.columns)
+    docs, key = numbered(spark, docs)
+    labelled = toxicity.sample(docs, table(spark, sf_dir, "labels"), F.lit(True)).persist()
+    field = toxicity.train(labelled)
+    labelled.unpersist()
+    clean = toxicity.score(docs, field, id_col=key).filter("predicted = 0").select(key)
+    return docs.join(clean, key, "left_semi").select(docs.columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of equal texts."""
-    docs = numbered(spark, docs)
-    return _one_of_each(docs, exact_dedup.exact_duplicates(docs, id_col=KEY), "keep_id", F.max)
+    docs, key = numbered(spark, docs)
+    return _one_of_each(docs, key, exact_dedup.exact_duplicates(docs, id_col=key), "keep_id", F.max)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group whose texts share at least 80 percent of their shingles."""
-    docs = numbered(spark, docs)
-    return _one_of_each(docs, near_dedup.near_duplicates(docs, percent=80, id_col=KEY), "component_id", F.min)
+    docs, key = numbered(spark, docs)
+    return _one_of_each(docs, key, near_dedup.near_duplicates(docs, percent=80, id_col=key), "component_id", F.min)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without a benchmark passage."""
-    docs = numbered(spark, docs)
-    leaks = contamination.find_leaks(docs, table(spark, sf_dir, "benchmark"), id_col=KEY).select(KEY).distinct()
-    return docs.join(leaks, KEY, "left_anti").select(docs.columns)
+    docs, key = numbered(spark, docs)
+    leaks = contamination.find_leaks(docs, table(spark, sf_dir, "benchmark"), id_col=key).select(key).distinct()
+    return docs.join(leaks, key, "left_anti").select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
