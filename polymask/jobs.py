@@ -28,7 +28,7 @@ from polymask.plans.history import ProductionTables
 from polymask.plans.mask import prepare_mask, prepare_masks
 from polymask.plans.overlay import measure_alerts_by_year, touching_pairs
 from polymask.session import checkpoint_dir, ensure, fresh_dir
-from polymask.sources import shapefile, split_delivery
+from polymask.sources import shapefile, shapefile_export, split_delivery
 from polymask.sources.tables import check_roles, check_unique_key, scan_features, write_table
 from polymask.streaming import intake
 from polymask.streaming.routing import route_stream, routed_so_far
@@ -677,6 +677,16 @@ def reclean_after_mask_revision(spark: SparkSession, data_dir: str) -> DataFrame
     return changes
 
 
+def export_yearly_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The year's kept, masked and removed alerts as zipped shapefiles by destination and state, for
+    other databases and desktop maps: one row per file written."""
+    routed = _clean(spark, data_dir).table("routed")
+    alerts = routed.select(
+        F.col("destination").alias("_destination"), "object_id", "uuid", "class_name", F.to_date("data_img").alias("view_date"),
+        F.col("area_total_km").alias("area_km"), "county", "uf", "reason", "ogr_geometry")
+    return shapefile_export.write_archives(alerts, fresh_dir(spark, "export"), {"_destination": "destination", "uf": "uf"}, "object_id", "ogr_geometry")
+
+
 # ---------------------------------------------------------------------------- streams
 
 def _alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,6 +64,7 @@ FUNCTIONS: dict[str, tuple[str, T.DataType]] = {
     "pm_inner_point": ("InnerPoint", _BIN),
     "pm_without_cuts": ("WithoutCuts", _BIN),
     "pm_new_ground": ("NewGround", T.ArrayType(_BIN)),
+    "pm_write_file": ("WriteFile", T.LongType()),
 }
 
 
@@ -135,7 +136,7 @@ def build_jar(spark: SparkSession) -> str:
 def register(spark: SparkSession) -> None:
     """Makes the ``pm_*`` geometry functions available in ``spark`` (idempotent)."""
     with _LOCK:
-        if spark.catalog.functionExists("pm_new_ground"):
+        if spark.catalog.functionExists("pm_write_file"):
             return
         jar = build_jar(spark)
         spark.sql(f"ADD JAR '{jar}'")
