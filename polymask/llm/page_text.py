@@ -3,13 +3,16 @@
 A tree is built from the tags, with the end tags that HTML allows to be left out. Elements that a
 browser hides (scripts, styles, heads, templates, ``hidden``, ``display: none``) are skipped. Blocks
 start new lines, paragraphs and headings are set apart by an empty line, list items get a bullet or
-their number, and the cells of a table are padded to aligned columns.
+their number, and the cells of a table are padded to aligned columns. Elements may be nested to any
+depth.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from bisect import bisect_right
+from collections import defaultdict
+from collections.abc import Generator, Iterator
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -32,67 +35,94 @@ IMPLIED = {
     "thead": ({"caption"}, {"table"}), "option": ({"option"}, {"select"}), "body": ({"head"}, set()),
 }
 _BLANKS = re.compile(r"[ \t\n\r\f]+")
-_UNSEEN = re.compile(r"(?<![\w-])(?:display\s*:\s*none|visibility\s*:\s*hidden)(?![\w-])", re.I)
-#: Deeper elements are treated as if they stood at this depth.
-DEEPEST = 200
+_NOT_SHOWN = re.compile(r"(?<![\w-])display\s*:\s*none(?![\w-])", re.I)
+_VISIBILITY = re.compile(r"(?<![\w-])visibility\s*:\s*(hidden|collapse|visible)(?![\w-])", re.I)
+_INTEGER = re.compile(r"\s*([+-]?[0-9]{1,9})(?![0-9])")
+#: The most columns and rows that a cell may span in HTML.
+MOST_COLUMNS, MOST_ROWS = 1000, 65534
+#: Lists inside more lists than this are not indented further; else a page of nested lists would grow with its square.
+INDENTED_LISTS = 100
 
 
 class Node:
-    """An element; ``within`` is "svg" or "math" inside a drawing or formula."""
+    """An element; ``within`` is "svg" or "math" inside a drawing or formula, ``seen`` tells whether its
+    own text is visible (elements in it may differ), ``lists`` counts the list items around it."""
 
-    __slots__ = ("tag", "attributes", "children", "within")
+    __slots__ = ("tag", "attributes", "children", "within", "seen", "lists")
 
-    def __init__(self, tag: str, attributes: dict[str, str | None], within: str = ""):
-        self.tag, self.attributes, self.children, self.within = tag, attributes, [], within
+    def __init__(self, tag: str, attributes: dict[str, str | None], within: str = "", seen: bool = True, lists: int = 0):
+        self.tag, self.attributes, self.children, self.within, self.lists = tag, attributes, [], within, lists
+        stated = _VISIBILITY.findall(attributes.get("style") or "")
+        self.seen = stated[-1].lower() == "visible" if stated else seen
 
     @property
     def hidden(self) -> bool:
-        return self.tag in HIDDEN or self.tag in NOT_DRAWN.get(self.within, ()) or "hidden" in self.attributes or bool(_UNSEEN.search(self.attributes.get("style") or ""))
+        """Whether nothing in the element is shown."""
+        return self.tag in HIDDEN or self.tag in NOT_DRAWN.get(self.within, ()) or "hidden" in self.attributes or bool(_NOT_SHOWN.search(self.attributes.get("style") or ""))
+
+    def number(self, name: str, default: int) -> int:
+        found = _INTEGER.match(self.attributes.get(name) or "")
+        return int(found[1]) if found else default
+
+    def loose(self, children: list) -> Node:
+        """A block with some of the children."""
+        block = Node("div", {}, seen=self.seen, lists=self.lists)
+        block.children = children
+        return block
 
 
 class Tree(HTMLParser):
+    """``open`` holds the elements that have not ended yet, ``places`` where each kind stands in it."""
+
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.root = Node("html", {})
         self.open = [self.root]
+        self.places: defaultdict[str, list[int]] = defaultdict(list)
         self.feed(html)
         self.close()
 
+    def _end(self, at: int) -> None:
+        for node in self.open[at:]:
+            self.places[node.tag].pop()
+        del self.open[at:]
+
+    def _last(self, tags) -> int:
+        return max((self.places[t][-1] for t in tags if self.places[t]), default=0)
+
     def handle_starttag(self, tag, attrs):
         if tag == "html":
             return
         if self.open[-1].tag == "head" and tag not in IN_HEAD:
-            self.open.pop()
+            self._end(len(self.open) - 1)
         ends, bounds = ({"p"}, {"td", "th", "li", "dd", "button"}) if tag in BLOCKS and tag not in IMPLIED else IMPLIED.get(tag, (set(), set()))
-        for at in range(len(self.open) - 1, 0, -1):
-            if self.open[at].tag in bounds:
-                break
-            if self.open[at].tag in ends:
-                del self.open[at:]
+        if ends:
+            bound = self._last(bounds)
+            inside = [places[k] for places in map(self.places.__getitem__, ends) if (k := bisect_right(places, bound)) < len(places)]
+            if inside:
+                self._end(min(inside))
         parent = self.open[-1]
         within = parent.tag if parent.tag in NOT_DRAWN else "" if parent.tag == "foreignobject" else parent.within
-        node = Node(tag, dict(attrs), within)
+        node = Node(tag, dict(attrs), within, parent.seen, len(self.places["li"]))
         parent.children.append(node)
-        if tag not in VOID and len(self.open) < DEEPEST:
+        if tag not in VOID:
+            self.places[tag].append(len(self.open))
             self.open.append(node)
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
         node = self.open[-1]
         if node.tag == tag and (node.within or tag in NOT_DRAWN) and not node.children:  # elsewhere the slash means nothing
-            self.open.pop()
+            self._end(len(self.open) - 1)
 
     def handle_endtag(self, tag):
-        for at in range(len(self.open) - 1, 0, -1):
-            if self.open[at].tag == tag:
-                del self.open[at:]
-                break
-            if self.open[at].tag == "table":  # an end tag in a cell closes nothing outside it
-                break
+        at = self._last([tag])
+        if at and at >= self._last(["table"]):  # an end tag in a cell closes nothing outside it
+            self._end(at)
 
     def handle_data(self, data):
         if self.open[-1].tag == "head" and _BLANKS.sub("", data):
-            self.open.pop()
+            self._end(len(self.open) - 1)
         self.open[-1].children.append(data)
 
 
@@ -135,9 +165,26 @@ class Page:
         return out
 
 
-def _lines(node: Node, as_is: bool = False) -> list[str]:
+#: A step of the layout: it yields the steps that it needs and gets their results.
+Step = Generator["Step", object, object]
+
+
+def _result(step: Step):
+    """Runs a step and all that it needs, without a nested call for nested elements."""
+    waiting, value = [step], None
+    while waiting:
+        try:
+            waiting.append(waiting[-1].send(value))
+            value = None
+        except StopIteration as done:
+            waiting.pop()
+            value = done.value
+    return value
+
+
+def _lines(node: Node, as_is: bool = False) -> Step:
     page = Page()
-    _render(node, page, as_is)
+    yield _render(node, page, as_is)
     return page.finish()
 
 
@@ -148,64 +195,82 @@ def _add(page: Page, lines: list[str], first: str = "", rest: str = "") -> None:
         page.lines.append("")
 
 
-def _render(node: Node, page: Page, as_is: bool) -> None:
+def _render(node: Node, page: Page, as_is: bool) -> Step:
+    step = -1 if node.tag == "ol" and "reversed" in node.attributes else 1
     number = 0
+    if node.tag == "ol":
+        items = sum(isinstance(c, Node) and c.tag == "li" for c in node.children) if step < 0 else 1
+        number = node.number("start", items) - step
     for child in node.children:
         if isinstance(child, str):
-            page.text(child, as_is)
+            if node.seen:
+                page.text(child, as_is)
         elif child.hidden:
             continue
         elif child.tag == "br":
             page.lines.append("")
             page.space = False
         elif child.tag == "img":
-            page.text(child.attributes.get("alt") or "", False)
+            if child.seen:
+                page.text(child.attributes.get("alt") or "", False)
         elif child.tag == "table":
             page.new_line(True)
-            _add(page, _table(child))
+            _add(page, (yield _table(child)))
             page.new_line(True)
         elif child.tag == "li":
-            number += 1
-            mark = f"{number}. " if node.tag == "ol" else "- "
-            _add(page, _lines(child, as_is), mark, " " * len(mark))
+            number = child.number("value", number + step)
+            mark = "" if not child.seen else f"{number}. " if node.tag == "ol" else "- "
+            lines = yield _lines(child, as_is)
+            if lines or child.seen:
+                _add(page, lines, mark, " " * len(mark) if child.lists < INDENTED_LISTS else "")
         elif child.tag in BLOCKS:
             apart = child.tag in APART and not (node.tag == "li" and child.tag in ("ul", "ol"))
             page.new_line(apart)
-            _render(child, page, as_is or child.tag == "pre")
+            yield _render(child, page, as_is or child.tag == "pre")
             page.new_line(apart)
         elif child.within == "svg" and child.tag in ("text", "foreignobject"):
             page.new_line()
-            _render(child, page, as_is)
+            yield _render(child, page, as_is)
             page.new_line()
         else:
-            _render(child, page, as_is or child.tag == "textarea")
+            yield _render(child, page, as_is or child.tag == "textarea")
 
 
-def _table(table: Node) -> list[str]:
-    """A line per row and line of its cells, in columns as wide as their widest cell. What stands
-    in the table but in no cell comes before it."""
+def _table(table: Node) -> Step:
+    """A line per row and line of its cells, in columns as wide as their widest cell. A cell that
+    spans rows or columns has its text in the first and leaves the others blank. What stands in the
+    table but in no cell comes before it."""
     above: list[str] = []
     rows: list[list[list[str]]] = []
+    taken: dict[int, int] = {}  # by column, the first row that is free again
     left = [table]
     while left:
-        node = left.pop(0)
+        node = left.pop()
         inner = [c for c in node.children if isinstance(c, Node) and not c.hidden]
         if node.tag == "tr":
-            cells, loose = [], Node("div", {})
-            loose.children = [c for c in node.children if isinstance(c, str) or c.tag not in ("td", "th")]
-            above += _lines(loose)
+            cells: list[list[str]] = []
+            above += yield _lines(node.loose([c for c in node.children if isinstance(c, str) or c.tag not in ("td", "th")]))
             for c in (c for c in inner if c.tag in ("td", "th")):
-                span = c.attributes.get("colspan") or "1"
-                cells += [_lines(c)] + [[]] * (min(int(span), 100) - 1 if span.isascii() and span.isdigit() and int(span) else 0)
+                while taken.get(len(cells), 0) > len(rows):
+                    cells.append([])
+                columns = min(max(c.number("colspan", 1), 1), MOST_COLUMNS)
+                down = min(c.number("rowspan", 1), MOST_ROWS)
+                if down != 1:
+                    end = len(rows) + (down if down > 0 else MOST_ROWS if down == 0 else 1)  # 0: all rows that follow
+                    taken.update(dict.fromkeys(range(len(cells), len(cells) + columns), end))
+                cells.append((yield _lines(c)))
+                cells += [[]] * (columns - 1)
             rows.append(cells)
         elif node.tag in ("table", "thead", "tbody", "tfoot"):
-            left = inner + left
-            loose = Node("div", {})
-            loose.children = [c for c in node.children if isinstance(c, str)]
-            above += _lines(loose)
+            taken.clear()  # cells end with their group of rows
+            left += reversed(inner)
+            above += yield _lines(node.loose([c for c in node.children if isinstance(c, str)]))
         else:
-            above += _lines(node)
-    widths = [max((len(line) for r in rows if k < len(r) for line in r[k]), default=0) for k in range(max(map(len, rows), default=0))]
+            above += yield _lines(node)
+    widths = [0] * max(map(len, rows), default=0)
+    for row in rows:
+        for k, cell in enumerate(row):
+            widths[k] = max(widths[k], max(map(len, cell), default=0))
     out = above
     for row in rows:
         for i in range(max(map(len, row), default=0)):
@@ -215,7 +280,7 @@ def _table(table: Node) -> list[str]:
 
 def visible_text(html: str | None) -> str:
     """The visible text of one page; empty for null."""
-    return "\n".join(_lines(Tree(html or "").root))
+    return "\n".join(_result(_lines(Tree(html or "").root)))
 
 
 def extract(pages: DataFrame, id_col: str = "page_id", html_col: str = "html") -> DataFrame:

@@ -252,6 +252,28 @@ def test_page_text_keeps_what_browsers_show(html, text):
     assert page_text.visible_text(html) == text
 
 
+@pytest.mark.parametrize("html, text", [
+    ("<div>" * 5000 + "a<script>no()</script><p hidden>no</p>b", "ab"),
+    ("<b>" * 5000 + "<table><tr><td>a<td>b<tr><td>long<td>c</table>", "a     b\nlong  c"),
+    ("<table><tr><td rowspan=2>a<td>b<td>c<tr><td>d<td>e<tr><td>f<td>g<td>h</table>", "a  b  c\n   d  e\nf  g  h"),
+    ("<table><tbody><tr><td rowspan=0>a<td>b<tr><td>c<tr><td>d<tbody><tr><td>e<td>f</table>", "a  b\n   c\n   d\ne  f"),
+    ("<table><tr><td rowspan=2 colspan=2>a<td>b<tr><td>c</table>", "a    b\n     c"),
+    ("<table><tr><td colspan=150>a<td>b<tr>" + "<td>" * 150 + "<td>c</table>", "a" + " " * 300 + "b\n" + " " * 301 + "c"),
+    ("<ol start=3><li>a<li>b<li value=9>c<li>d</ol>", "3. a\n4. b\n9. c\n10. d"),
+    ("<ol reversed><li>a<li>b</ol><ol start=x><li>c</ol>", "2. a\n1. b\n\n1. c"),
+    ("<div style='visibility:hidden'>a<b style='visibility: visible'>b</b>c</div>d", "b\nd"),
+    ("<ul style='visibility:hidden'><li>a<li style='visibility:visible'>b</ul>", "- b"),
+])
+def test_page_text_of_deep_pages_spans_numbers_and_visibility(html, text):
+    assert page_text.visible_text(html) == text
+
+
+def test_page_text_of_odd_tables(spark):
+    rows = spark.createDataFrame([(1, None, "x"), (1, "", "y"), (None, "<p>a", None), (1, "<p>a", "z")], "page_id long, html string, text string")
+    assert sorted(map(tuple, page_text.extract(rows).collect()), key=str) == [(1, ""), (1, ""), (1, "a"), (None, "a")]
+    assert page_text.extract(rows.limit(0)).count() == 0
+
+
 def test_pipeline_drops_texts_that_share_four_fifths(spark):
     import corpus_pipeline
 
