@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from urllib.parse import unquote
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -14,20 +15,19 @@ from polymask.plans.reports import lag_days
 from polymask.sources import shapefile
 
 
-def stream_parquet(spark: SparkSession, folder: str, file_glob: str | None = None,
-                   files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of the Parquet files landing in ``folder`` (optionally only names matching
-    ``file_glob``), with the schema taken from the files already there."""
-    reader = spark.read
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    schema = reader.parquet(folder).schema
-    s = spark.readStream.schema(schema)
-    if file_glob:
-        s = s.option("pathGlobFilter", file_glob)
+def stream_parquet(spark: SparkSession, table: str, files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of the Parquet files of ``table``, with the schema taken from the files already there.
+
+    ``table`` is a folder of files, or one file: Spark streams folders only, so the file's folder is
+    then watched for files of its name."""
+    stored = spark.read.parquet(table)
+    folder, _, name = table.rstrip("/").rpartition("/")
+    s = spark.readStream.schema(stored.schema)
     if files_per_trigger:
         s = s.option("maxFilesPerTrigger", files_per_trigger)
-    return s.parquet(folder)
+    if [unquote(f).rpartition("/")[2] for f in stored.inputFiles()] == [name]:
+        return s.option("pathGlobFilter", name).parquet(folder)
+    return s.parquet(table)
 
 
 def run_to_end(query: StreamingQuery) -> None:
@@ -63,16 +63,11 @@ DEDUP_STATE = "published_at timestamp_ntz, object_id long"
 def _first_arrival(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Per uuid: pass the earliest row (published_at, then object_id) unless the uuid was seen
     before. Remembers the passed row in the state."""
-    best = None
-    for pdf in batches:
-        top = pdf.sort_values(["published_at", "object_id"]).head(1)
-        if best is None or (top["published_at"].iloc[0], top["object_id"].iloc[0]) < (
-                best["published_at"].iloc[0], best["object_id"].iloc[0]):
-            best = top
-    if state.exists or best is None:
+    if state.exists:
         return
-    state.update((best["published_at"].iloc[0], int(best["object_id"].iloc[0])))
-    yield best[["object_id", "uuid", "published_at"]]
+    arrived, object_id = min(row for pdf in batches for row in zip(pdf["published_at"], pdf["object_id"]))
+    state.update((arrived, int(object_id)))
+    yield pd.DataFrame({"object_id": [object_id], "uuid": [key[0]], "published_at": [arrived]})
 
 
 def first_arrivals(alerts: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 import tempfile
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -60,3 +61,20 @@ def test_routing_stream_replay_writes_each_alert_once(spark):
     batch = jobs._clean(spark, D).routing
     assert got.count() == batch.count() == got.select("object_id").distinct().count()
     assert got.join(batch, ["object_id", "reason", "destination"], "left_anti").count() == 0
+
+
+@pytest.fixture(scope="module")
+def tables_in_folders(spark):
+    """The small tables, each stored as a folder of three files."""
+    base = tempfile.mkdtemp(prefix="stream-")
+    for name in ("alerts", "mask_polygons", "mask_archives"):
+        jobs.table(spark, D, name).repartition(3).write.parquet(f"{base}/{name}.parquet")
+    return base
+
+
+def same_rows(a, b):
+    return a.count() == b.count() and a.exceptAll(b).isEmpty()
+
+
+def test_dedup_reads_a_table_of_many_files(spark, tables_in_folders):
+    assert same_rows(jobs.stream_alert_intake_dedup(spark, tables_in_folders), jobs.stream_alert_intake_dedup(spark, D))
