@@ -78,3 +78,10 @@ def same_rows(a, b):
 
 def test_dedup_reads_a_table_of_many_files(spark, tables_in_folders):
     assert same_rows(jobs.stream_alert_intake_dedup(spark, tables_in_folders), jobs.stream_alert_intake_dedup(spark, D))
+
+
+def test_daily_totals_read_a_table_of_many_files(spark, tables_in_folders):
+    def rounded(df):
+        return df.withColumn("area_km_sum", F.round("area_km_sum", 6))
+
+    assert same_rows(rounded(jobs.stream_daily_alert_area(spark, tables_in_folders)), rounded(jobs.stream_daily_alert_area(spark, D)))
