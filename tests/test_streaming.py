@@ -85,3 +85,7 @@ def test_daily_totals_read_a_table_of_many_files(spark, tables_in_folders):
         return df.withColumn("area_km_sum", F.round("area_km_sum", 6))
 
     assert same_rows(rounded(jobs.stream_daily_alert_area(spark, tables_in_folders)), rounded(jobs.stream_daily_alert_area(spark, D)))
+
+
+def test_late_alerts_are_found_in_a_table_of_many_files(spark, tables_in_folders):
+    assert same_rows(jobs.stream_late_alert_monitor(spark, tables_in_folders), jobs.stream_late_alert_monitor(spark, D))
