@@ -93,3 +93,7 @@ def test_late_alerts_are_found_in_a_table_of_many_files(spark, tables_in_folders
 
 def test_mask_deliveries_are_read_from_a_table_of_many_files(spark, tables_in_folders):
     assert same_rows(jobs.stream_mask_archive_intake(spark, tables_in_folders), jobs.ingest_mask_archives(spark, D))
+
+
+def test_alerts_are_routed_from_a_table_of_many_files(spark, tables_in_folders):
+    assert same_rows(jobs.stream_route_alerts(spark, tables_in_folders), jobs.stream_route_alerts(spark, D))
