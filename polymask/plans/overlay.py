@@ -69,7 +69,10 @@ def _pieces(alerts: DataFrame, mask: DataFrame, key: str, geom_col: str, eps: fl
 
 
 def _measure(pairs: DataFrame, keys: list[str], eps: float) -> DataFrame:
-    per = (pairs.groupBy(*keys)
+    # Erasing costs far more time than the bytes of an alert suggest: a fixed number of partitions
+    # keeps adaptive execution from joining them into a few long tasks.
+    n = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    per = (pairs.repartition(n, *keys).groupBy(*keys)
                 .agg(F.max("_hit").alias("candidate"),
                      F.first("_ag").alias("_ag"),
                      F.collect_list("_piece").alias("_pieces"),

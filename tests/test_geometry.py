@@ -117,3 +117,13 @@ def test_validation_lists_every_problem(spark):
                    (2, "unreadable_shape"), (2, "null_date"), (2, "repeated_uuid"),
                    (3, "empty_shape"), (3, "null_date"), (3, "null_uuid"),
                    (4, "zero_area"), (4, "invalid_shape"), (4, "null_date")}
+
+
+def test_erase_leaves_the_surroundings_and_the_hole_of_a_ring(spark):
+    """Both pieces lie inside the shape, the smaller one in the hole of the other."""
+    ring = polygon([grid_box(10, 10, 60, 60), grid_box(20, 20, 50, 50)])
+    pieces = [ring, polygon([grid_box(30, 30, 40, 40)])]
+    df = spark.createDataFrame([(polygon([grid_box(0, 0, 100, 100)]), pieces)], "g binary, pieces array<binary>")
+    left = df.select(G.erase("g", "pieces", 1e-9).alias("g")).select(G.num_polygons("g"), G.planar_area("g"), G.is_valid("g")).first()
+    assert left[0] == 2 and left[2]
+    assert left[1] == pytest.approx((10000 - 2500 + 900 - 100) * 1e-8, rel=1e-3)

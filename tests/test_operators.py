@@ -1,12 +1,13 @@
 import pytest
 from pyspark.sql import functions as F
 
+from polymask import jobs
 from polymask.functions import geometry as G
 from polymask.operators.aggregates import dissolve, fragment_stats
 from polymask.operators.filters import split_by_date
 from polymask.plans.clean import CleanConfig, measure_current
 from polymask.plans.overlay import clip_to_mask, erase_mask
-from tests.conftest import box, grid_box, polygon
+from tests.conftest import box, data_dir, grid_box, polygon
 
 
 def test_dissolve_merges_shared_edges_and_keeps_null_class(spark):
@@ -85,3 +86,9 @@ def test_dissolve_by_class_laws(spark):
     assert again["d2023"]["num_features"] == base["d2023"]["num_features"] + 1
     assert again["d2023"]["num_polygons"] == base["d2023"]["num_polygons"]
     assert again["d2023"]["area_m2"] == pytest.approx(base["d2023"]["area_m2"], rel=1e-9)
+
+
+def test_measuring_is_spread_over_all_partitions(spark):
+    """Few bytes may take long to measure, so small tables are not gathered in few tasks."""
+    _, measured = jobs._measured(spark, data_dir("sf0.001"))
+    assert measured.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
