@@ -63,9 +63,8 @@ def measure_alerts_by_year(alerts: DataFrame, masks: DataFrame, key: str, geom_c
 def _pieces(alerts: DataFrame, mask: DataFrame, key: str, geom_col: str, eps: float, mask_geom: str,
             mask_cols: tuple[str, ...] = (), alert_cols: tuple[str, ...] = (), cell_size: float | None = None) -> DataFrame:
     """Per touching pair: whether it is a genuine overlap, and the inside piece."""
-    a = alerts.select(key, geom_col, *alert_cols).withColumn("_shrunk", G.buffer(geom_col, -eps))
-    pairs = touching_pairs(a, mask, key, geom_col, mask_geom, mask_cols, cell_size)
-    return pairs.select(key, "_ag", G.intersects("_shrunk", "_mg").alias("_hit"), G.clip_piece("_ag", "_mg", eps).alias("_piece"), *mask_cols, *alert_cols)
+    pairs = touching_pairs(alerts.select(key, geom_col, *alert_cols), mask, key, geom_col, mask_geom, mask_cols, cell_size)
+    return pairs.select(key, "_ag", G.intersects(G.buffer("_ag", -eps), "_mg").alias("_hit"), G.clip_piece("_ag", "_mg", eps).alias("_piece"), *mask_cols, *alert_cols)
 
 
 def _measure(pairs: DataFrame, keys: list[str], eps: float) -> DataFrame:
