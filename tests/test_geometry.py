@@ -127,3 +127,9 @@ def test_erase_leaves_the_surroundings_and_the_hole_of_a_ring(spark):
     left = df.select(G.erase("g", "pieces", 1e-9).alias("g")).select(G.num_polygons("g"), G.planar_area("g"), G.is_valid("g")).first()
     assert left[0] == 2 and left[2]
     assert left[1] == pytest.approx((10000 - 2500 + 900 - 100) * 1e-8, rel=1e-3)
+
+
+def test_growing_a_shape_by_eps_adds_no_points(spark):
+    a = polygon([grid_box(0, 0, 100, 100)])
+    left = G.erase("g0", F.array().cast("array<binary>"), 1e-9)
+    assert one(spark, G.num_points(left), a) == 5
