@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 from polymask.functions import geometry as G
 
 BOX = ("xmin", "ymin", "xmax", "ymax")
+#: Doublings of the cell size from one level in use to the next. Boxes are copied to every coarser level
+#: that the other side uses, so more levels mean more bytes to shuffle, and fewer mean more boxes in a cell.
+LEVEL_STEP = 3
 
 
 def with_bbox(df: DataFrame, geom_col: str, prefix: str = "") -> DataFrame:
@@ -49,7 +52,7 @@ def estimate_cell_size(*sides: tuple[DataFrame, str]) -> float:
 
 def _level(prefix: str, base: float) -> Column:
     ext = F.greatest(F.col(prefix + "xmax") - F.col(prefix + "xmin"), F.col(prefix + "ymax") - F.col(prefix + "ymin"))
-    return F.when(ext > base, F.ceil(F.log2(ext / F.lit(base)))).otherwise(F.lit(0)).cast("int")
+    return F.when(ext > base, F.ceil(F.log2(ext / F.lit(base)) / LEVEL_STEP) * LEVEL_STEP).otherwise(F.lit(0)).cast("int")
 
 
 def _cell_size(level: Column, base: float) -> Column:
@@ -85,7 +88,8 @@ def _replicate(df: DataFrame, prefix: str, base: float, other_levels: list[int])
 
 def bbox_join(left: DataFrame, right: DataFrame, left_prefix: str = "l_", right_prefix: str = "r_",
               cell_size: float | None = None, partitions: int | None = None,
-              predicate: Column | None = None, equal: tuple[tuple[str, str], ...] = ()) -> DataFrame:
+              predicate: Column | None = None, equal: tuple[tuple[str, str], ...] = (),
+              once: tuple[str, str] | None = None) -> DataFrame:
     """All (left, right) row pairs whose boxes overlap as closed intervals on both axes, and
     that satisfy ``predicate`` when given.
 
@@ -98,6 +102,8 @@ def bbox_join(left: DataFrame, right: DataFrame, left_prefix: str = "l_", right_
     join, after the cheap box and cell tests, so it runs once per distinct overlapping pair.
     ``equal`` names pairs of columns that must also be equal; they are part of the join key, so they
     spread a crowded cell over more tasks.
+    ``once`` names the ids of both sides when these hold the same rows: no row is paired with itself, and of
+    (a, b) and (b, a) one pair is returned, in either order. Only one side is then copied to coarser levels.
     ``partitions`` (default ``spark.sql.shuffle.partitions``) sets how many tasks the pairs are
     spread over.
     """
@@ -106,25 +112,31 @@ def bbox_join(left: DataFrame, right: DataFrame, left_prefix: str = "l_", right_
     left = left.withColumn(lp + "lvl", _level(lp, base))
     right = right.withColumn(rp + "lvl", _level(rp, base))
     # Distinct levels per side: a handful of small integers.
-    l_levels = sorted(r[0] for r in left.select(lp + "lvl").distinct().collect())
     r_levels = sorted(r[0] for r in right.select(rp + "lvl").distinct().collect())
+    l_levels = [] if once else sorted(r[0] for r in left.select(lp + "lvl").distinct().collect())
     lc = _replicate(left, lp, base, r_levels)
     rc = _replicate(right, rp, base, l_levels)
     # A pair is compared at the coarser of its two levels. Copies of a finer box at a coarser
     # level exist only to meet boxes living there, so two copies must never meet: a role key
     # lets a left box at its own level (role 0) meet every right row, and a left copy (role 1)
     # meet right boxes at their own level only (right own-level rows carry both roles).
-    l_own = F.col(lp + "clvl") == F.col(lp + "lvl")
-    r_own = F.col(rp + "clvl") == F.col(rp + "lvl")
-    lc = lc.withColumn(lp + "role", F.when(l_own, F.lit(0)).otherwise(F.lit(1)))
-    rc = rc.withColumn(rp + "role", F.explode(F.when(r_own, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))))
+    if once:  # the right side has no copies: a pair meets where the coarser box is the right one
+        a, b, finer = F.col(once[0]), F.col(once[1]), F.col(lp + "lvl") < F.col(rp + "lvl")
+        first = (finer & (a != b)) | ((F.col(lp + "lvl") == F.col(rp + "lvl")) & (a < b))
+        predicate = first if predicate is None else first & predicate
+    else:
+        l_own = F.col(lp + "clvl") == F.col(lp + "lvl")
+        r_own = F.col(rp + "clvl") == F.col(rp + "lvl")
+        lc = lc.withColumn(lp + "role", F.when(l_own, F.lit(0)).otherwise(F.lit(1)))
+        rc = rc.withColumn(rp + "role", F.explode(F.when(r_own, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))))
     # Geometry predicates on the pairs cost far more CPU than their bytes suggest, so both sides
     # are hash-partitioned on the join key into a fixed number of partitions (which adaptive
     # execution does not coalesce): the join needs no further exchange and its pairs spread
     # over that many tasks whatever the input file layout.
     n = partitions or int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    lkey = [lp + c for c in ("clvl", "cx", "cy", "role")] + [a for a, _ in equal]
-    rkey = [rp + c for c in ("clvl", "cx", "cy", "role")] + [b for _, b in equal]
+    place = ("clvl", "cx", "cy") if once else ("clvl", "cx", "cy", "role")
+    lkey = [lp + c for c in place] + [a for a, _ in equal]
+    rkey = [rp + c for c in place] + [b for _, b in equal]
     lc = lc.repartition(n, *lkey)
     rc = rc.repartition(n, *rkey)
     lvl = F.greatest(lc[lp + "lvl"], rc[rp + "lvl"])

@@ -70,7 +70,7 @@ def alert_clusters(alerts: DataFrame) -> DataFrame:
     repeated by a third of all rows thus adds no pairs. Copies are mapped back afterwards.
     """
     a = alerts.select("object_id", G.make_valid("ogr_geometry").alias("g")).filter(G.bbox("g").isNotNull())
-    a = a.withColumn("_k", G.shape_key("g")).checkpoint()
+    a = a.withColumn("_k", F.sha2(G.shape_key("g"), 256)).checkpoint()
     reps = a.groupBy("_k").agg(F.min("object_id").alias("rep"))
     member = a.select("object_id", "_k").join(reps, "_k").select("object_id", "rep")
     shapes = with_bbox(a.join(reps.select(F.col("rep").alias("object_id")), "object_id", "left_semi"), "g", "")
@@ -78,7 +78,7 @@ def alert_clusters(alerts: DataFrame) -> DataFrame:
                          *[F.col(c).alias("a_" + c) for c in ("xmin", "ymin", "xmax", "ymax")])
     right = shapes.select(F.col("object_id").alias("ib"), F.col("g").alias("gb"),
                           *[F.col(c).alias("b_" + c) for c in ("xmin", "ymin", "xmax", "ymax")])
-    edges = (bbox_join(left, right, "a_", "b_", predicate=(F.col("ia") < F.col("ib")) & G.intersects("ga", "gb"))
+    edges = (bbox_join(left, right, "a_", "b_", predicate=G.intersects("ga", "gb"), once=("ia", "ib"))
              .select(F.col("ia").alias("src"), F.col("ib").alias("dst")))
     comp = connected_components(shapes.select(F.col("object_id").alias("id")), edges)
     labelled = member.join(comp.withColumnRenamed("id", "rep"), "rep").select("object_id", F.col("component").alias("cluster_id"))
@@ -103,8 +103,8 @@ def mask_components(raw: DataFrame, year: int = 2023) -> DataFrame:
                     *[F.col(c).alias("a_" + c) for c in ("xmin", "ymin", "xmax", "ymax")])
     right = p.select(F.col("_pid").alias("ib"), F.col("class_name").alias("cb"), F.col("geom").alias("gb"),
                      *[F.col(c).alias("b_" + c) for c in ("xmin", "ymin", "xmax", "ymax")])
-    same = (F.col("ia") < F.col("ib")) & F.col("ca").eqNullSafe(F.col("cb"))
-    edges = (bbox_join(left, right, "a_", "b_", predicate=same & G.intersects("ga", "gb"))
+    same = F.col("ca").eqNullSafe(F.col("cb"))
+    edges = (bbox_join(left, right, "a_", "b_", predicate=same & G.intersects("ga", "gb"), once=("ia", "ib"))
              .select(F.col("ia").alias("src"), F.col("ib").alias("dst")))
     comp = connected_components(p.select(F.col("_pid").alias("id")), edges)
     tagged = member.join(comp.select(F.col("id").alias("_rep"), "component"), "_rep")

@@ -37,6 +37,17 @@ def test_grid_join_equals_brute_force(spark, cell):
     assert set(pairs) == expected
 
 
+def test_a_table_joined_with_itself_gives_each_pair_once(spark):
+    boxes = random_boxes(random.Random(11), 300, 0)
+    boxes.append((0, *boxes[5][1:3], *boxes[6][3:]))  # an id may occur twice; its rows are no pair
+    ldf = spark.createDataFrame(boxes, "lid long, l_xmin double, l_ymin double, l_xmax double, l_ymax double")
+    rdf = spark.createDataFrame(boxes, "rid long, r_xmin double, r_ymin double, r_xmax double, r_ymax double")
+    got = [tuple(sorted(r)) for r in bbox_join(ldf, rdf, "l_", "r_", once=("lid", "rid")).select("lid", "rid").collect()]
+    expected = [(a[0], b[0]) for a in boxes for b in boxes
+                if a[0] < b[0] and a[1] <= b[3] and b[1] <= a[3] and a[2] <= b[4] and b[2] <= a[4]]
+    assert sorted(got) == sorted(expected)
+
+
 def test_grid_join_plan_has_no_nested_loop(spark):
     ldf = spark.createDataFrame([(1, 0.0, 0.0, 1.0, 1.0)], "lid long, l_xmin double, l_ymin double, l_xmax double, l_ymax double")
     rdf = spark.createDataFrame([(2, 0.5, 0.5, 2.0, 2.0)], "rid long, r_xmin double, r_ymin double, r_xmax double, r_ymax double")
