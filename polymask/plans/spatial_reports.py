@@ -49,15 +49,18 @@ def usable_alert_shapes(alerts: DataFrame) -> DataFrame:
 
 
 def overlapping_alert_pairs(alerts: DataFrame) -> DataFrame:
-    """Unordered pairs of distinct alerts whose repaired shapes share area (> 0 m2)."""
-    a = with_bbox(usable_alert_shapes(alerts), "g", "")
+    """Unordered pairs of distinct alerts whose repaired shapes share area (> 0 m2).
+
+    The area comes from a generator over a one-element array, so that the optimizer cannot copy the overlay
+    into the filter: each pair is overlaid once."""
+    a = with_bbox(usable_alert_shapes(alerts).checkpoint(), "g", "")
     left = a.select(F.col("object_id").alias("object_id_a"), F.col("g").alias("ga"),
                     *[F.col(c).alias("a_" + c) for c in ("xmin", "ymin", "xmax", "ymax")])
     right = a.select(F.col("object_id").alias("object_id_b"), F.col("g").alias("gb"),
                      *[F.col(c).alias("b_" + c) for c in ("xmin", "ymin", "xmax", "ymax")])
-    pairs = bbox_join(left, right, "a_", "b_",
-                      predicate=(F.col("object_id_a") < F.col("object_id_b")) & G.intersects("ga", "gb"))
-    out = pairs.select("object_id_a", "object_id_b", G.overlap_area("ga", "gb").alias("overlap_m2"))
+    pairs = bbox_join(left, right, "a_", "b_", predicate=G.intersects("ga", "gb"), once=("object_id_a", "object_id_b"))
+    out = pairs.select(F.least("object_id_a", "object_id_b").alias("object_id_a"), F.greatest("object_id_a", "object_id_b").alias("object_id_b"),
+                       F.explode(F.array(G.overlap_area("ga", "gb"))).alias("overlap_m2"))
     return out.filter(F.col("overlap_m2") > 0)
 
 

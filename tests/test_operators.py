@@ -7,6 +7,7 @@ from polymask.operators.aggregates import dissolve, fragment_stats
 from polymask.operators.filters import split_by_date
 from polymask.plans.clean import CleanConfig, measure_current
 from polymask.plans.overlay import clip_to_mask, erase_mask
+from polymask.plans.spatial_reports import overlapping_alert_pairs
 from tests.conftest import box, data_dir, grid_box, polygon
 
 
@@ -92,3 +93,10 @@ def test_measuring_is_spread_over_all_partitions(spark):
     """Few bytes may take long to measure, so small tables are not gathered in few tasks."""
     _, measured = jobs._measured(spark, data_dir("sf0.001"))
     assert measured.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_each_pair_of_alerts_is_overlaid_once(spark):
+    alerts = spark.createDataFrame([(i, polygon([grid_box(i, 0, i + 2, 2)])) for i in range(3)], "object_id long, ogr_geometry binary")
+    pairs = overlapping_alert_pairs(alerts)
+    assert sorted((r[0], r[1]) for r in pairs.collect()) == [(0, 1), (1, 2)]
+    assert pairs._jdf.queryExecution().optimizedPlan().toString().count("pm_overlap_area(") == 1
