@@ -203,3 +203,9 @@ def test_nearest_distance_equals_a_comparison_with_every_target(spark):
     for n, s in enumerate(shapes):
         assert found[n] == pytest.approx(min(gap(s, t) for t in targets), abs=1e-11)
     assert {r.distance for r in nearest_distance(df, "id", "g", mask.limit(0)).collect()} == {None}
+
+
+def test_small_groups_are_united_in_several_tasks(spark):
+    shapes = spark.createDataFrame([(i, polygon([box(i, 0, i + 1, 1)])) for i in range(40)], "id long, geom binary")
+    united = union_in_levels(shapes, ["id"]).withColumn("task", F.spark_partition_id())
+    assert united.select("task").distinct().count() > 1
