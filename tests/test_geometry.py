@@ -133,3 +133,23 @@ def test_growing_a_shape_by_eps_adds_no_points(spark):
     a = polygon([grid_box(0, 0, 100, 100)])
     left = G.erase("g0", F.array().cast("array<binary>"), 1e-9)
     assert one(spark, G.num_points(left), a) == 5
+
+
+def union_of(spark, *shapes):
+    df = spark.createDataFrame([(list(shapes),)], "gs array<binary>")
+    return df.select(G.union_all("gs").alias("u"))
+
+
+def test_union_leaves_polygons_that_meet_no_other_as_they_are(spark):
+    alone = polygon([box(20, 20, 23, 21)[::-1]])  # clockwise, like every outer ring of a union
+    parts = union_of(spark, polygon([box(0, 0, 2, 2)]), alone, polygon([box(1, 1, 3, 3)])).select(G.dump("u")).first()[0]
+    assert len(parts) == 2 and alone in [bytes(p) for p in parts]
+
+
+def test_union_of_a_frame_with_many_squares(spark):
+    frame = polygon([box(0, 0, 40, 40), box(10, 10, 30, 30)[::-1]])
+    across = [polygon([box(x, 9, x + 1, 11)]) for x in range(12, 28, 2)]  # half of each reaches into the hole
+    within = [polygon([box(x, 20, x + 1, 21)]) for x in range(12, 28, 2)]  # islands in the hole
+    chain = [polygon([box(50 + x, 0, 52 + x, 1)]) for x in range(30)]
+    row = union_of(spark, *across, frame, *within, *chain).select(G.planar_area("u"), G.num_polygons("u"), G.is_valid("u")).first()
+    assert row[0] == pytest.approx(1200 + 8 + 8 + 31) and row[1:] == (10, True)
